@@ -51,6 +51,7 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
     repeated = per_key.filter(F.col("_q_n") > 1).select(key)
     rejected = (changes.filter(F.col(key).isNull()).withColumn("reason", F.lit(NULL_KEY))
                 .unionByName(changes.join(repeated, key, "left_semi")
+                                    .select(*changes.columns)
                                     .withColumn("reason", F.lit(REPEATED_KEY))))
 
     present = snapshot.withColumn("_q_old", F.lit(True))
@@ -93,9 +94,9 @@ def plan_cascading_delete(parent: DataFrame, children: dict[str, DataFrame],
     their key is requested.  Running the delete again on its output changes nothing.
     """
     delete_keys = requests.filter(F.col(key).isNotNull()).select(key).distinct()
-    kept = {parent_name: parent.join(delete_keys, key, "left_anti")}
+    kept = {parent_name: parent.join(delete_keys, key, "left_anti").select(*parent.columns)}
     for name, child in children.items():
-        kept[name] = child.join(delete_keys, key, "left_anti")
+        kept[name] = child.join(delete_keys, key, "left_anti").select(*child.columns)
 
     tagged = parent.join(delete_keys, key, "left_semi").select(
         F.lit(parent_name).alias("_q_table"))

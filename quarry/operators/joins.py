@@ -15,12 +15,12 @@ def keep_matching(df: DataFrame, other: DataFrame, key: str,
     appears once however many matches it has.
     """
     src = other if condition is None else other.filter(condition)
-    return df.join(src.select(key).distinct(), key, "left_semi")
+    return df.join(src.select(key).distinct(), key, "left_semi").select(*df.columns)
 
 
 def keep_unmatched(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs nowhere in ``other`` (NOT EXISTS)."""
-    return df.join(other.select(key).distinct(), key, "left_anti")
+    return df.join(other.select(key).distinct(), key, "left_anti").select(*df.columns)
 
 
 def presence_counts(parent: DataFrame, child: DataFrame, key: str, child_id: str,

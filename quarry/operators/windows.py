@@ -36,6 +36,14 @@ def _chunk_expr(chunk_micros: int) -> Column:
     return F.expr(f"({_T} - pmod({_T}, {chunk_micros}L)) div {chunk_micros}L")
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, group: str) -> DataFrame:
+    """Left-join per-(group, chunk) summaries; a null group matches its own summary,
+    as it forms one partition in a window."""
+    s = summary.withColumnRenamed(group, "_q_sg").withColumnRenamed(_CHUNK, "_q_sc")
+    cond = rows[group].eqNullSafe(s["_q_sg"]) & (rows[_CHUNK] == s["_q_sc"])
+    return rows.join(s, cond, "left").drop("_q_sg", "_q_sc")
+
+
 def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str,
                    horizon_micros: int, *, count_col: str = "cum_count",
                    sum_col: str = "cum_sum", trailing_col: str = "trailing_sum",
@@ -87,7 +95,7 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
              .withColumn("_q_tc", F.count(value).over(trailing))
              .filter(F.col(_OWN)))
 
-    joined = local.join(offsets, [group, _CHUNK], "left")
+    joined = _join_summary(local, offsets, group)
     total_count = F.col("_q_off_c") + F.col("_q_lc")
     total_sum = (F.coalesce(F.col("_q_off_s"), F.lit(0))
                  + F.coalesce(F.col("_q_ls"), F.lit(0)))
@@ -124,7 +132,7 @@ def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
                          F.lag("_q_last").over(across).alias("_q_before"),
                          F.lead("_q_first").over(across).alias("_q_after"))
 
-    joined = local.join(edges, [group, _CHUNK], "left")
+    joined = _join_summary(local, edges, group)
     return (joined
             .withColumn(prev_col, F.coalesce(F.col("_q_prev"), F.col("_q_before.k")))
             .withColumn(prev_ts_col, F.coalesce(F.col("_q_prev_ts"), F.col("_q_before.ts")))

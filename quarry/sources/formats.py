@@ -2,59 +2,72 @@
 with a declared schema.
 
 The options make text formats round-trip exactly: nulls stay distinct from empty
-strings, leading and trailing spaces are kept, timestamps keep microseconds and
-decimals are written as plain text.
+strings, leading and trailing spaces are kept, quotes and line breaks survive,
+timestamps keep microseconds and decimals are written as plain text.
+
+CSV writes null as an empty field and the empty string as ``""``.  The reader would
+turn both into null, so it reads a quoted empty field as a NUL character and the
+declared string columns map that back to the empty string.  (A stored value that is
+exactly one NUL character would read back as empty.)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 FORMATS = ("parquet", "csv", "json")
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EMPTY_MARK = "\u0000"
+
+# Rows per output file: keeps files of a large partition value numerous enough for
+# a parallel read even where a format is read whole per file (multi-line CSV).
+MAX_RECORDS_PER_FILE = 2_000_000
 
-# Options shared by writing and reading each text format.
-CSV_OPTIONS = {
+_CSV_COMMON = {
     "header": "true",
-    "nullValue": None,                # unquoted empty field = null
-    "emptyValue": '""',               # empty string is written quoted
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
-    "timestampNTZFormat": _TS,
-    "timestampFormat": _TS,
-}
-JSON_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": _TS,
     "timestampFormat": _TS,
 }
+_JSON_COMMON = {"timestampNTZFormat": _TS, "timestampFormat": _TS}
 
-
-def _options(fmt: str) -> dict[str, str]:
-    opts = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}.get(fmt, {})
-    return {k: v for k, v in opts.items() if v is not None}
+WRITE_OPTIONS = {"csv": _CSV_COMMON, "json": _JSON_COMMON, "parquet": {}}
+READ_OPTIONS = {
+    "csv": {**_CSV_COMMON, "multiLine": "true", "emptyValue": _EMPTY_MARK, "mode": "FAILFAST"},
+    "json": {**_JSON_COMMON, "mode": "FAILFAST"},
+    "parquet": {},
+}
 
 
 def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: list[str]) -> None:
     """Write ``df`` to a new folder, one sub-folder per value of ``partition_by``.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files instead of one file per partition value it happens to hold.
+    There is no shuffle: each task sorts its rows by the partition columns and writes
+    one file per value it holds, so a large value is still written by many tasks.
     """
-    writer = (df.repartition(*partition_by).write.mode("errorifexists")
-                .partitionBy(*partition_by).options(**_options(fmt)))
-    writer.format(fmt).save(path)
+    (df.write.mode("errorifexists").partitionBy(*partition_by)
+       .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+       .options(**WRITE_OPTIONS[fmt]).format(fmt).save(path))
 
 
 def read_declared(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_partitioned` with ``schema``, no inference.
 
     Partition folder names are not part of the declared schema and are dropped.
+    Malformed records fail the read instead of turning into nulls.
     """
-    df = (spark.read.format(fmt).schema(schema).options(**_options(fmt))
+    df = (spark.read.format(fmt).schema(schema).options(**READ_OPTIONS[fmt])
                .option("basePath", path).load(path))
-    return df.select(*schema.fieldNames())
+    columns = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if fmt == "csv" and isinstance(f.dataType, StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        columns.append(c)
+    return df.select(*columns)
