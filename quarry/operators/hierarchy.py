@@ -9,9 +9,13 @@ Phase one resolves each node's status:
 
 * ``rooted``: the walk reaches a node whose parent is null (the root);
 * ``dangling``: the walk reaches a parent id that names no node;
-* ``cycle``: neither happens - the node is on a cycle or below one.  After k jumps an
-  unresolved node has covered 2^k links without an end; once 2^k >= the number of
-  nodes, some node was visited twice.
+* ``cycle``: neither happens - the node is on a cycle or below one.
+
+After jump k every node within 2^k - 1 links of an end is resolved, and jump k
+resolves exactly those between 2^(k-1) and 2^k - 1 links away.  A chain that reaches
+an end has nodes at every distance from it, so a jump that resolves nothing proves
+that every unresolved node never reaches an end.  The loop also stops once 2^k
+reaches the number of nodes, when some node must have been visited twice.
 
 Phase two builds root-to-node paths for rooted nodes only, again by jumping, so a
 path never grows beyond the node's depth.  Each step is checkpointed to the shared
@@ -58,18 +62,15 @@ def resolve_paths(nodes: DataFrame, node: str, parent: str, *,
     n_nodes = state.count()
 
     covered = 1
-    while True:
-        pending = state.filter(F.col("status").isNull())
-        if pending.isEmpty():
-            break
+    n_pending = state.filter(F.col("status").isNull()).count()
+    while n_pending:
         if covered >= n_nodes:
-            state = _materialize(state.withColumn(
-                "status", F.coalesce(F.col("status"), F.lit(CYCLE))))
             break
         target = state.select(F.col("id").alias("t_id"), F.col("status").alias("t_status"),
                               F.col("root_id").alias("t_root"),
                               F.col("depth").alias("t_depth"),
                               F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"))
+        pending = state.filter(F.col("status").isNull())
         stepped = pending.join(target, F.col("ptr") == F.col("t_id"), "inner")
         rooted = F.col("t_status") == ROOTED
         stepped = stepped.select(
@@ -82,7 +83,12 @@ def resolve_paths(nodes: DataFrame, node: str, parent: str, *,
              .otherwise(F.col("dist")).alias("dist"))
         state = _materialize(state.filter(F.col("status").isNotNull()).unionByName(stepped))
         covered *= 2
+        still = state.filter(F.col("status").isNull()).count()
+        if still == n_pending:
+            break
+        n_pending = still
 
+    state = state.withColumn("status", F.coalesce(F.col("status"), F.lit(CYCLE)))
     return _rooted_paths(state, separator)
 
 
