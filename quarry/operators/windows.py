@@ -87,13 +87,14 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     trailing = (Window.partitionBy(group, _CHUNK).orderBy(_T)
                       .rangeBetween(-(horizon_micros - 1), Window.currentRow))
-    local = (rows
-             .withColumn("_q_ln", F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto))
-             .withColumn("_q_ls", F.sum(own_value).over(upto))
-             .withColumn("_q_lc", F.count(own_value).over(upto))
-             .withColumn("_q_ts", F.sum(value).over(trailing))
-             .withColumn("_q_tc", F.count(value).over(trailing))
-             .filter(F.col(_OWN)))
+    local = rows.select(
+        "*",
+        F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto).alias("_q_ln"),
+        F.sum(own_value).over(upto).alias("_q_ls"),
+        F.count(own_value).over(upto).alias("_q_lc"),
+        F.sum(value).over(trailing).alias("_q_ts"),
+        F.count(value).over(trailing).alias("_q_tc"),
+    ).filter(F.col(_OWN))
 
     joined = _join_summary(local, offsets, group)
     total_count = F.col("_q_off_c") + F.col("_q_lc")
@@ -119,10 +120,11 @@ def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
     """
     base = df.withColumn(_T, epoch_micros(ts)).withColumn(_CHUNK, _chunk_expr(chunk_micros))
     order = Window.partitionBy(group, _CHUNK).orderBy(_T, tiebreak)
-    local = (base
-             .withColumn("_q_prev", F.lag(tiebreak).over(order))
-             .withColumn("_q_prev_ts", F.lag(ts).over(order))
-             .withColumn("_q_next", F.lead(tiebreak).over(order)))
+    local = base.select(
+        "*",
+        F.lag(tiebreak).over(order).alias("_q_prev"),
+        F.lag(ts).over(order).alias("_q_prev_ts"),
+        F.lead(tiebreak).over(order).alias("_q_next"))
 
     edge = F.struct(F.col(_T).alias("t"), F.col(tiebreak).alias("k"), F.col(ts).alias("ts"))
     edges = base.groupBy(group, _CHUNK).agg(F.min(edge).alias("_q_first"),

@@ -21,9 +21,14 @@ def _owned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_headers").filter(F.col("account_id").isNotNull())
 
 
-def _unique_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order lines with each line id once (rows sharing a line id are copies)."""
-    return read_table(spark, base_dir, "order_lines").dropDuplicates(["line_id"])
+def _unique_lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """``line_id`` and ``columns`` of the order lines, each line id once.
+
+    Rows sharing a line id are copies, so a distinct over the needed columns keeps
+    one row per line id.  It plans as a hash aggregate that drops copies map-side
+    and shuffles only those columns.
+    """
+    return read_table(spark, base_dir, "order_lines").select("line_id", *columns).distinct()
 
 
 def top_orders_per_account(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -67,9 +72,8 @@ def lines_above_sku_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     are one row per product; adaptive execution broadcasts them when measured small,
     and otherwise splits the shuffle partition of a very common product.
     """
-    lines = (_unique_lines(spark, base_dir)
-             .filter(F.col("sku").isNotNull() & F.col("unit_price").isNotNull())
-             .select("line_id", "sku", "unit_price"))
+    lines = (_unique_lines(spark, base_dir, "sku", "unit_price")
+             .filter(F.col("sku").isNotNull() & F.col("unit_price").isNotNull()))
     stats = lines.groupBy("sku").agg(F.sum("unit_price").alias("_sum"),
                                      F.count(F.lit(1)).alias("_n"))
     joined = lines.join(stats, "sku")
@@ -104,24 +108,27 @@ def priority_counts_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and 90th percentile of line quantity per line status."""
-    lines = _unique_lines(spark, base_dir).select("line_status", "qty")
+    lines = _unique_lines(spark, base_dir, "line_status", "qty")
     return quantiles.exact_percentiles(lines, "line_status", "qty", [0.5, 0.9],
                                        names=["p50", "p90"])
 
 
 def price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of unit price per product code."""
-    lines = (_unique_lines(spark, base_dir).filter(F.col("sku").isNotNull())
-             .select("sku", "unit_price"))
+    lines = (_unique_lines(spark, base_dir, "sku", "unit_price")
+             .filter(F.col("sku").isNotNull()))
     return quantiles.approx_percentiles(lines, "sku", "unit_price", [0.5, 0.9],
                                         names=["p50", "p90"])
 
 
 def webhook_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed fields of each distinct webhook delivery, with a validity flag."""
-    p = read_table(spark, base_dir, "payloads").dropDuplicates(["payload_id"])
-    v = jf.parse_object("body")
-    parsed = p.select("payload_id", v.alias("_v"))
+    """Typed fields of each distinct webhook delivery, with a validity flag.
+
+    Bodies are parsed where they are read and re-deliveries (identical rows) are
+    removed afterwards, so only the typed fields cross the shuffle, not the bodies.
+    """
+    p = read_table(spark, base_dir, "payloads")
+    parsed = p.select("payload_id", jf.parse_object("body").alias("_v"))
     doc = F.col("_v")
     return parsed.select(
         "payload_id",
@@ -130,7 +137,7 @@ def webhook_fields(spark: SparkSession, base_dir: str) -> DataFrame:
         jf.integer_field(doc, "$.order_id").alias("order_ref"),
         jf.decimal_field(doc, "$.amount", 12, 2).alias("amount"),
         jf.array_length(doc, "$.tags").alias("n_tags"),
-        jf.string_field(doc, "$.note").alias("note"))
+        jf.string_field(doc, "$.note").alias("note")).distinct()
 
 
 def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:

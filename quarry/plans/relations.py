@@ -18,7 +18,7 @@ def order_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of eight key, reference and value rules, one row each.
 
     The line rules share one pass: distinct lines are left-joined once to their
-    order's time, and three conditional counts run over the result.
+    order's time and reduced to one row of flags per line id.
     """
     lines = read_table(spark, base_dir, "order_lines")
     headers = read_table(spark, base_dir, "order_headers")
@@ -28,20 +28,22 @@ def order_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_lines = copies.drop("_copies")
     order_times = headers.select("order_id", "order_ts", F.lit(True).alias("_known"))
-    checked = distinct_lines.join(order_times, "order_id", "left")
+    # One row per line id with its three flags, then plain counts: the flags are
+    # decided in a single shuffle by line id instead of three distinct counts.
+    flags = (distinct_lines.join(order_times, "order_id", "left")
+             .groupBy("line_id")
+             .agg(F.max(F.col("_known").isNull()).alias("orphan"),
+                  F.max(F.col("qty") <= 0).alias("bad_qty"),
+                  F.max(F.col("shipped_at") < F.col("order_ts")).alias("early")))
     key_groups = (distinct_lines.groupBy("order_id", "line_no")
                   .agg(F.count_distinct("line_id").alias("_ids")))
 
-    def line_ids(cond):
-        return F.count_distinct(F.when(cond, F.col("line_id")))
-
     report = [
         rules.rule_count("line_key_repeated", key_groups, F.count_if(F.col("_ids") > 1)),
         rules.rule_count("line_row_repeated", copies, F.sum(F.col("_copies") - 1)),
-        rules.rule_count("line_orphan_order", checked, line_ids(F.col("_known").isNull())),
-        rules.rule_count("line_bad_qty", checked, line_ids(F.col("qty") <= 0)),
-        rules.rule_count("line_shipped_before_order", checked,
-                         line_ids(F.col("shipped_at") < F.col("order_ts"))),
+        rules.rule_count("line_orphan_order", flags, F.count_if(F.col("orphan"))),
+        rules.rule_count("line_bad_qty", flags, F.count_if(F.col("bad_qty"))),
+        rules.rule_count("line_shipped_before_order", flags, F.count_if(F.col("early"))),
         rules.rule_count("order_null_account", headers, F.count_if(F.col("account_id").isNull())),
         rules.rule_count("order_orphan_account",
                          rules.keys_missing_from(headers, "account_id", accounts, "account_id"),
