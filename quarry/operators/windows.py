@@ -46,7 +46,7 @@ def _join_summary(rows: DataFrame, summary: DataFrame, group: str) -> DataFrame:
 
 def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str,
                    horizon_micros: int, *, count_col: str = "cum_count",
-                   sum_col: str = "cum_sum", trailing_col: str = "trailing_sum",
+                   sum_col: str = "cum_sum", trailing_col: str | None = "trailing_sum",
                    chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
     """Per group, in (ts, tiebreak) order, add three columns to every row.
 
@@ -56,6 +56,8 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
     (ts - horizon, ts], ties in ts included whatever their tiebreak; null if all
     such values are null.
 
+    With ``trailing_col=None`` the trailing sum and its context rows are skipped.
+
     ``tiebreak`` must be non-null and unique within a group.
     """
     if chunk_micros < horizon_micros:
@@ -75,26 +77,29 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
         F.sum("_q_s").over(before).alias("_q_off_s"),
         F.coalesce(F.sum("_q_c").over(before), F.lit(0)).alias("_q_off_c"))
 
-    # Rows near the end of a chunk are also needed, as context, by the next chunk.
-    context = (base.filter(F.col(_T) + F.lit(horizon_micros)
-                           > (F.col(_CHUNK) + 1) * F.lit(chunk_micros))
-                   .withColumn(_CHUNK, F.col(_CHUNK) + 1)
-                   .withColumn(_OWN, F.lit(False)))
-    rows = base.withColumn(_OWN, F.lit(True)).unionByName(context)
+    rows = base.withColumn(_OWN, F.lit(True))
+    if trailing_col is not None:
+        # Rows near the end of a chunk are also needed, as context, by the next chunk.
+        context = (base.filter(F.col(_T) + F.lit(horizon_micros)
+                               > (F.col(_CHUNK) + 1) * F.lit(chunk_micros))
+                       .withColumn(_CHUNK, F.col(_CHUNK) + 1)
+                       .withColumn(_OWN, F.lit(False)))
+        rows = rows.unionByName(context)
 
     own_value = F.when(F.col(_OWN), F.col(value))
     upto = (Window.partitionBy(group, _CHUNK).orderBy(_T, tiebreak)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     trailing = (Window.partitionBy(group, _CHUNK).orderBy(_T)
                       .rangeBetween(-(horizon_micros - 1), Window.currentRow))
-    local = rows.select(
-        "*",
+    window_cols = [
         F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto).alias("_q_ln"),
         F.sum(own_value).over(upto).alias("_q_ls"),
         F.count(own_value).over(upto).alias("_q_lc"),
         F.sum(value).over(trailing).alias("_q_ts"),
         F.count(value).over(trailing).alias("_q_tc"),
-    ).filter(F.col(_OWN))
+    ]
+    local = rows.select("*", *window_cols[:3 if trailing_col is None else 5]) \
+                .filter(F.col(_OWN))
 
     joined = _join_summary(local, offsets, group)
     total_count = F.col("_q_off_c") + F.col("_q_lc")
@@ -102,13 +107,15 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
                  + F.coalesce(F.col("_q_ls"), F.lit(0)))
     result = (joined
               .withColumn(count_col, (F.col("_q_off_n") + F.col("_q_ln")).cast("long"))
-              .withColumn(sum_col, F.when(total_count > 0, total_sum).cast(sum_type))
-              .withColumn(trailing_col,
-                          F.when(F.col("_q_tc") > 0, F.col("_q_ts")).cast(sum_type)))
+              .withColumn(sum_col, F.when(total_count > 0, total_sum).cast(sum_type)))
+    if trailing_col is not None:
+        result = result.withColumn(
+            trailing_col, F.when(F.col("_q_tc") > 0, F.col("_q_ts")).cast(sum_type))
     return result.drop(_T, _CHUNK, _OWN, "_q_ln", "_q_ls", "_q_lc", "_q_ts", "_q_tc",
                        "_q_off_n", "_q_off_s", "_q_off_c")
 
 
+
 def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
               prev_col: str = "prev_id", next_col: str = "next_id",
               prev_ts_col: str = "prev_ts",

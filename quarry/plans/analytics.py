@@ -106,6 +106,34 @@ def priority_counts_long(spark: SparkSession, base_dir: str) -> DataFrame:
                                   label_col="priority")
 
 
+def order_sessions(spark: SparkSession, base_dir: str, gap_days: int = 30) -> DataFrame:
+    """Each account's orders split into sessions: a session starts at the account's
+    first order and at every order placed more than ``gap_days`` after the previous
+    one (by time, then id).  One row per session with its 1-based number, first and
+    last order time, order count and stated total (null if all totals are null).
+
+    Built from the chunked neighbour and running-count operators, so a very active
+    account is spread over many tasks; the final per-session aggregation combines
+    map-side.
+    """
+    h = _owned_orders(spark, base_dir).select("account_id", "order_id", "order_ts", "total")
+    with_prev = windows.neighbors(h, "account_id", "order_ts", "order_id",
+                                  prev_col="_prev_id", next_col="_next_id",
+                                  prev_ts_col="_prev_ts")
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("order_ts"))
+    starts = with_prev.withColumn(
+        "_starts", F.when(F.col("_prev_ts").isNull() | (gap > gap_days * MICROS_PER_DAY), 1)
+                    .otherwise(0))
+    numbered = windows.running_totals(starts, "account_id", "order_ts", "order_id", "_starts",
+                                      MICROS_PER_DAY, count_col="_seq",
+                                      sum_col="session_no", trailing_col=None)
+    return (numbered.groupBy("account_id", "session_no")
+            .agg(F.min("order_ts").alias("first_order_ts"),
+                 F.max("order_ts").alias("last_order_ts"),
+                 F.count(F.lit(1)).alias("n_orders"),
+                 F.sum("total").alias("session_total")))
+
+
 def quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and 90th percentile of line quantity per line status."""
     lines = _unique_lines(spark, base_dir, "line_status", "qty")

@@ -149,3 +149,15 @@ def order_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
          .when(total >= 500, "large").alias("total_band"),
         delay.alias("delay_hours"),
         (delay > 24).alias("is_late"))
+
+
+def late_ingestion_report(spark: SparkSession, base_dir: str,
+                          late_hours: float = 24.0) -> DataFrame:
+    """Per ingestion day and stored status: orders loaded, orders loaded more than
+    ``late_hours`` after they were placed, and the late share of the day's loads."""
+    h = _headers(spark, base_dir)
+    late = hours_between("order_ts", "ingested_at") > F.lit(late_hours)
+    counts = (h.groupBy(F.to_date("ingested_at").alias("ingest_day"), "status")
+              .agg(F.count(F.lit(1)).alias("n_loaded"), F.count_if(late).alias("n_late")))
+    return counts.withColumn("late_share",
+                             F.col("n_late").cast("double") / F.col("n_loaded").cast("double"))
