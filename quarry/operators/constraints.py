@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rule_count(name: str, df: DataFrame, violations: Column) -> DataFrame:
-    """A one-row DataFrame ``(rule, violations)`` from a global aggregate.
+def rule_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """``(rule, violations)`` rows for rules that read the same input.
 
-    A global aggregate returns one row even on empty input, so every rule always
-    reports, 0 when nothing violates it.
+    All rules are evaluated in one global aggregate, which returns a row even on
+    empty input, so every rule always reports (0 when nothing violates it).  The
+    wide row is then unpivoted into one row per rule.
     """
-    return df.agg(F.coalesce(violations, F.lit(0)).cast("long").alias("violations")) \
-             .select(F.lit(name).alias("rule"), "violations")
+    wide = df.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(name)
+                    for name, expr in rules.items()])
+    return wide.unpivot([], list(rules), "rule", "violations")
 
 
-def violation_report(rules: Sequence[DataFrame]) -> DataFrame:
-    """Stack one-row rule counts into a report."""
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out
+def violation_report(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack rule counts from several inputs into one report."""
+    return reduce(DataFrame.unionByName, parts)
 
 
-def keys_missing_from(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``df`` with a non-null ``key`` that ``parent`` does not have."""
-    ref = parent.select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-    return df.filter(F.col(key).isNotNull()).join(ref, key, "left_anti")
+def with_reference_flag(df: DataFrame, key: str, parent: DataFrame, parent_key: str,
+                        flag: str = "_q_known") -> DataFrame:
+    """``df`` with ``flag`` true when its ``key`` occurs in ``parent``, null otherwise.
+
+    The parent side is reduced to distinct keys, so no row of ``df`` multiplies.
+    """
+    ref = (parent.select(F.col(parent_key).alias("_q_ref")).filter(F.col("_q_ref").isNotNull())
+                 .distinct().withColumn(flag, F.lit(True)))
+    return (df.join(ref, F.col(key) == F.col("_q_ref"), "left").drop("_q_ref"))

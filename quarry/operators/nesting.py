@@ -18,13 +18,13 @@ def nest_children(parents: DataFrame, children: DataFrame, key: str,
     the sort keys first.  Identical child rows appear once; children whose key has
     no parent are dropped; a parent without children gets an empty array, never null.
 
-    The array is built by ``collect_set``, which removes repeated rows map-side
-    before the shuffle.  One parent's children form one array, so this suits parents
-    with a bounded number of children.
+    Repeated rows are removed by a hash aggregate that combines map-side, then the
+    rows of each parent are collected and sorted.  One parent's children form one
+    array, so this suits parents with a bounded number of children.
     """
     element = F.struct(*[F.col(f) for f in fields])
-    grouped = (children.filter(F.col(key).isNotNull())
-                       .groupBy(key).agg(F.sort_array(F.collect_set(element)).alias(array_col)))
+    unique = children.filter(F.col(key).isNotNull()).select(key, *fields).distinct()
+    grouped = unique.groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(array_col))
     array_type = grouped.schema[array_col].dataType
     assert isinstance(array_type, ArrayType)
     nested = parents.join(grouped, key, "left").withColumn(

@@ -17,8 +17,9 @@ LINE_FIELDS = ["line_no", "line_id", "sku", "qty", "unit_price", "discount", "li
 def order_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of eight key, reference and value rules, one row each.
 
-    The line rules share one pass: distinct lines are left-joined once to their
-    order's time and reduced to one row of flags per line id.
+    Rules over the same input share one aggregate.  The line rules share one pass:
+    distinct lines are left-joined once to their order's time and reduced to one row
+    of flags per line id.
     """
     lines = read_table(spark, base_dir, "order_lines")
     headers = read_table(spark, base_dir, "order_headers")
@@ -37,22 +38,24 @@ def order_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
                   F.max(F.col("shipped_at") < F.col("order_ts")).alias("early")))
     key_groups = (distinct_lines.groupBy("order_id", "line_no")
                   .agg(F.count_distinct("line_id").alias("_ids")))
+    owned = rules.with_reference_flag(headers.select("account_id"), "account_id",
+                                      accounts, "account_id")
+    coded = rules.with_reference_flag(accounts.select("nation_key"), "nation_key",
+                                      nation, "n_nationkey")
+    known = F.col("_q_known").isNotNull()
 
-    report = [
-        rules.rule_count("line_key_repeated", key_groups, F.count_if(F.col("_ids") > 1)),
-        rules.rule_count("line_row_repeated", copies, F.sum(F.col("_copies") - 1)),
-        rules.rule_count("line_orphan_order", flags, F.count_if(F.col("orphan"))),
-        rules.rule_count("line_bad_qty", flags, F.count_if(F.col("bad_qty"))),
-        rules.rule_count("line_shipped_before_order", flags, F.count_if(F.col("early"))),
-        rules.rule_count("order_null_account", headers, F.count_if(F.col("account_id").isNull())),
-        rules.rule_count("order_orphan_account",
-                         rules.keys_missing_from(headers, "account_id", accounts, "account_id"),
-                         F.count(F.lit(1))),
-        rules.rule_count("account_unknown_nation",
-                         rules.keys_missing_from(accounts, "nation_key", nation, "n_nationkey"),
-                         F.count(F.lit(1))),
-    ]
-    return rules.violation_report(report)
+    return rules.violation_report([
+        rules.rule_counts(key_groups, {"line_key_repeated": F.count_if(F.col("_ids") > 1)}),
+        rules.rule_counts(copies, {"line_row_repeated": F.sum(F.col("_copies") - 1)}),
+        rules.rule_counts(flags, {"line_orphan_order": F.count_if(F.col("orphan")),
+                                  "line_bad_qty": F.count_if(F.col("bad_qty")),
+                                  "line_shipped_before_order": F.count_if(F.col("early"))}),
+        rules.rule_counts(owned, {
+            "order_null_account": F.count_if(F.col("account_id").isNull()),
+            "order_orphan_account": F.count_if(F.col("account_id").isNotNull() & ~known)}),
+        rules.rule_counts(coded, {
+            "account_unknown_nation": F.count_if(F.col("nation_key").isNotNull() & ~known)}),
+    ])
 
 
 def orders_with_lines(spark: SparkSession, base_dir: str) -> DataFrame:
