@@ -15,6 +15,7 @@ from quarry.operators import hierarchy, quantiles, ranking, reshape, windows
 from quarry.sources.tables import read_table
 
 PRIORITIES = ["urgent", "high", "normal", "low"]
+EVENT_TYPES = ["click", "error", "purchase", "signup", "view"]
 
 
 def _owned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,6 +135,31 @@ def order_sessions(spark: SparkSession, base_dir: str, gap_days: int = 30) -> Da
                  F.sum("total").alias("session_total")))
 
 
+def event_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, one column of distinct event ids for each event type, plus 'other'
+    (null or unknown type).  An id seen with two types counts under both.
+
+    (user, type, id) triples are de-duplicated map-side first; the pivot is then one
+    conditional aggregation per user.
+    """
+    events = (read_table(spark, base_dir, "events").filter(F.col("user_id").isNotNull())
+              .select("user_id", "event_type", "event_id").distinct())
+    return reshape.pivot_counts(events, "user_id", F.col("event_type"), EVENT_TYPES)
+
+
+def events_by_prop_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events grouped by the integer field ``k`` of their JSON ``props`` (null when
+    props is missing, not an object or has no integer k): distinct event ids and
+    users, and the smallest and largest value."""
+    events = read_table(spark, base_dir, "events")
+    k = jf.integer_field(jf.parse_object("props"), "$.k")
+    return (events.select(k.alias("k"), "event_id", "user_id", "value")
+            .groupBy("k")
+            .agg(F.count_distinct("event_id").alias("n_events"),
+                 F.count_distinct("user_id").alias("n_users"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+
+
 def quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and 90th percentile of line quantity per line status."""
     lines = _unique_lines(spark, base_dir, "line_status", "qty")
