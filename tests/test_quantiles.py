@@ -70,3 +70,33 @@ def test_price_percentiles_on_sample(spark, data_root):
         assert r["n"] == len(groups[r["sku"]])
         _check_rank(groups[r["sku"]], r["p50"], 0.5)
         _check_rank(groups[r["sku"]], r["p90"], 0.9)
+
+
+def test_ranged_exact_percentiles_match_brute_force(spark):
+    rnd = random.Random(21)
+    rows = [("wide", rnd.randint(-10_000, 10_000)) for _ in range(5000)]
+    rows += [("ties", rnd.choice([1, 1, 1, 2, 5])) for _ in range(300)]
+    rows += [(None, rnd.randint(0, 50)) for _ in range(200)]
+    rows += [("single", 42), ("pair", 1), ("pair", 4), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    probs, names = [0.5, 0.9, 0.0, 1.0], ["p50", "p90", "p0", "p100"]
+    ranged = exact_percentiles(df, "g", "v", probs, names=names, max_values_per_task=0,
+                               ranges=16).collect()
+    simple = exact_percentiles(df, "g", "v", probs, names=names).collect()
+    assert sorted(ranged, key=repr) == sorted(simple, key=repr)
+    got = {r["g"]: r for r in ranged}
+    assert set(got) == {"wide", "ties", None, "single", "pair"}
+    for g, r in got.items():
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert r["n"] == len(vals)
+        for p, name in zip(probs, names):
+            assert math.isclose(r[name], _exact(vals, p)), (g, name)
+
+
+def test_ranged_path_on_sample_matches_histogram_path(spark, data_root):
+    lines = (spark.read.parquet(os.path.join(data_root, "odd", "order_lines.parquet"))
+             .select("line_id", "line_status", "qty").distinct())
+    a = exact_percentiles(lines, "line_status", "qty", [0.5, 0.9], names=["p50", "p90"])
+    b = exact_percentiles(lines, "line_status", "qty", [0.5, 0.9], names=["p50", "p90"],
+                          max_values_per_task=0)
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
