@@ -194,6 +194,36 @@ def webhook_fields(spark: SparkSession, base_dir: str) -> DataFrame:
         jf.string_field(doc, "$.note").alias("note")).distinct()
 
 
+def payload_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Webhook data quality per source: rows received, distinct deliveries,
+    re-delivered copies, deliveries with an invalid body, deliveries whose order id
+    is null or names no order, and valid bodies whose order id differs from the
+    delivery's.
+
+    Bodies are parsed where they are read; copies then collapse into one row per
+    delivery with their count, and the order check joins distinct order ids only.
+    """
+    p = read_table(spark, base_dir, "payloads")
+    doc = jf.parse_object("body")
+    deliveries = (p.select("source", "payload_id", "order_id",
+                           doc.isNotNull().alias("is_valid"),
+                           jf.integer_field(doc, "$.order_id").alias("ref"))
+                  .groupBy("source", "payload_id", "order_id", "is_valid", "ref")
+                  .agg(F.count(F.lit(1)).alias("_copies")))
+    orders = (read_table(spark, base_dir, "order_headers").select("order_id").distinct()
+              .withColumn("_known", F.lit(True)))
+    checked = deliveries.join(orders, "order_id", "left")
+    n_rows = F.sum("_copies").cast("long")
+    return checked.groupBy("source").agg(
+        n_rows.alias("n_rows"),
+        F.count(F.lit(1)).alias("n_deliveries"),
+        (n_rows - F.count(F.lit(1))).alias("n_redelivered_rows"),
+        F.count_if(~F.col("is_valid")).alias("n_invalid"),
+        F.count_if(F.col("_known").isNull()).alias("n_unknown_order"),
+        F.count_if(F.col("is_valid") & ~F.col("ref").eqNullSafe(F.col("order_id")))
+         .alias("n_ref_mismatch"))
+
+
 def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Root, depth and root-to-node path of every category, or its broken state."""
     cats = read_table(spark, base_dir, "categories")

@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "quantity_percentiles": analytics.quantity_percentiles,
     "price_percentiles": analytics.price_percentiles,
     "webhook_fields": analytics.webhook_fields,
+    "payload_quality_by_source": analytics.payload_quality_by_source,
     "category_paths": analytics.category_paths,
     "accounts_by_segment": table_work.accounts_by_segment,
     "export_round_trip": table_work.export_round_trip,

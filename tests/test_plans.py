@@ -42,6 +42,7 @@ READ_ONLY_JOBS = {
     "priority_counts_long": analytics.priority_counts_long,
     "event_type_counts": analytics.event_type_counts,
     "events_by_prop_k": analytics.events_by_prop_k,
+    "payload_quality_by_source": analytics.payload_quality_by_source,
 }
 
 
