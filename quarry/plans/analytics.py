@@ -4,6 +4,8 @@ category hierarchy."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -181,17 +183,22 @@ def webhook_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     Bodies are parsed where they are read and re-deliveries (identical rows) are
     removed afterwards, so only the typed fields cross the shuffle, not the bodies.
     """
-    p = read_table(spark, base_dir, "payloads")
-    parsed = p.select("payload_id", jf.parse_object("body").alias("_v"))
+    return typed_webhook_fields(read_table(spark, base_dir, "payloads")).distinct()
+
+
+def typed_webhook_fields(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Row-by-row typed fields of webhook bodies (no de-duplication), after
+    ``payload_id`` and the ``keep`` columns."""
+    parsed = payloads.select("payload_id", *keep, jf.parse_object("body").alias("_v"))
     doc = F.col("_v")
     return parsed.select(
-        "payload_id",
+        "payload_id", *keep,
         doc.isNotNull().alias("is_valid"),
         jf.string_field(doc, "$.event").alias("event"),
         jf.integer_field(doc, "$.order_id").alias("order_ref"),
         jf.decimal_field(doc, "$.amount", 12, 2).alias("amount"),
         jf.array_length(doc, "$.tags").alias("n_tags"),
-        jf.string_field(doc, "$.note").alias("note")).distinct()
+        jf.string_field(doc, "$.note").alias("note"))
 
 
 def payload_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:

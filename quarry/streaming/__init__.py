@@ -1,5 +1,6 @@
 """Incremental jobs built on Structured Streaming."""
 
-from quarry.streaming.changes import start_account_change_stream, snapshot_version_path
+from quarry.streaming.changes import snapshot_version_path, start_account_change_stream
+from quarry.streaming.webhooks import start_webhook_stream
 
-__all__ = ["start_account_change_stream", "snapshot_version_path"]
+__all__ = ["start_account_change_stream", "snapshot_version_path", "start_webhook_stream"]

@@ -55,3 +55,31 @@ def test_stream_equals_sequential_upserts(spark):
     rejected = spark.read.parquet(f"{root}/out/rejected").select("change_id", "reason").collect()
     assert sorted(tuple(r) for r in rejected) == [
         (12, "null_key"), (21, "repeated_key"), (22, "repeated_key")]
+
+
+def test_webhook_stream_writes_each_delivery_once(spark):
+    from quarry.plans.analytics import typed_webhook_fields
+    from quarry.streaming import start_webhook_stream
+    from quarry.streaming.webhooks import PAYLOADS
+
+    root = tempfile.mkdtemp(prefix="quarry-webhooks-")
+    # deliveries made up for the test: a re-delivery, a truncated body and a null body
+    base = dt.datetime(2024, 3, 1, 12)
+    rows = [
+        (1, 100, "web", base, '{"event": "created", "order_id": 100, "amount": 5.125}'),
+        (1, 100, "web", base, '{"event": "created", "order_id": 100, "amount": 5.125}'),
+        (2, 101, "app", base + dt.timedelta(minutes=5), '{"event": "paid", "amount": "7"'),
+        (3, None, "batch-import", base + dt.timedelta(hours=1), None),
+        (4, 102, "partner-api", base + dt.timedelta(hours=2),
+         '{"event": "note", "tags": ["a"], "note": "line\\nbreak"}'),
+    ]
+    os.makedirs(f"{root}/incoming")
+    spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.mode("append") \
+         .parquet(f"{root}/incoming")
+    query = start_webhook_stream(spark, f"{root}/incoming", f"{root}/out")
+    query.awaitTermination(120)
+
+    got = spark.read.parquet(f"{root}/out").drop("source", "received_at")
+    expected = typed_webhook_fields(spark.createDataFrame(rows, PAYLOADS)).distinct()
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert got.count() == 4
