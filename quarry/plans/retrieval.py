@@ -13,10 +13,6 @@ from quarry.functions.time import hours_between
 from quarry.operators import joins, ranking, sets
 from quarry.sources.tables import read_table
 
-HEADER_COLUMNS = ["order_id", "account_id", "status", "priority", "total", "order_ts",
-                  "ingested_at"]
-
-
 def _headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_headers")
 
