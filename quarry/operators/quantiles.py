@@ -1,7 +1,8 @@
 """Per-group quantiles that never gather a group's rows in one place.
 
 Exact quantiles start from a histogram: rows are counted per (group, value), which
-combines map-side, so later steps see each distinct value once with its count.
+combines map-side, so later steps see each distinct value once with its count.  The
+histogram is checkpointed once and every later step reads it.
 
 * When every group has at most ``max_values_per_task`` distinct values (checked with
   one small job), Spark's ``percentile`` aggregates the (value, count) pairs; a task
@@ -23,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 DEFAULT_MAX_VALUES_PER_TASK = 1_000_000
 
 
@@ -36,8 +39,12 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[flo
     For probability p the result interpolates linearly between the values at 0-based
     positions floor(h) and ceil(h) of the sorted group, h = p * (n - 1).
     """
+    checkpoint_root(df.sparkSession)
+    # The histogram feeds the size check and every later step: materialise it once
+    # in the shared checkpoint folder instead of re-reading the input each time.
     hist = (df.filter(F.col(value).isNotNull())
-              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_q_freq")))
+              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_q_freq"))
+              .checkpoint(eager=True))
     widest = hist.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     if widest <= max_values_per_task:
         return _percentiles_from_histogram(hist, group, value, probs, names, count_col)
