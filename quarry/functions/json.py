@@ -13,18 +13,23 @@ from pyspark.sql.types import DecimalType
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# White space JSON allows around a document: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
 
 def parse_object(body: str | Column) -> Column:
     """VARIANT of a body that is one complete JSON object, else null.
 
-    The parser stops after the first value, so the text must also end with the
-    object's closing brace; truncated or trailing-garbage text is rejected.
+    The text must parse, start with an opening brace and end with a closing one (white
+    space aside).  The parser stops after the first value, so the end test rejects
+    trailing text; the start test rejects arrays and scalars without building a type
+    description of the whole document.
     """
     text = F.col(body) if isinstance(body, str) else body
     parsed = F.try_parse_json(text)
-    ends_as_object = F.rtrim(text).endswith("}")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(ends_as_object & is_object, parsed)
+    braced = (F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+              & F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}"))
+    return F.when(braced & parsed.isNotNull(), parsed)
 
 
 def json_type(v: Column, path: str) -> Column:

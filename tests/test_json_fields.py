@@ -20,6 +20,7 @@ BODIES = [
     (8, '{"a": 1} trailing'),
     (9, '{"amount": -0.125, "tags": [], "order_id": 99999999999999999999}'),
     (10, '  {"event": "padded"}  '),
+    (11, '\n\t{"event": "wrapped"}\r\n'),
 ]
 
 
@@ -49,6 +50,7 @@ def test_valid_bodies_and_types(spark):
     assert (r.amount, r.n_tags, r.ref) == (Decimal("-0.13"), 0, None)
     assert got[7].amount is None and got[7].ref is None
     assert got[10].ok and got[10].event == "padded"
+    assert got[11].ok and got[11].event == "wrapped"
 
 
 def test_invalid_bodies_give_nulls(spark):
