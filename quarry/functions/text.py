@@ -19,3 +19,14 @@ def normalized_label(col: str | Column) -> Column:
     """Trimmed, lower-cased value; null when null or empty after trimming."""
     value = F.lower(trimmed(col))
     return F.when(value != F.lit(""), value)
+
+
+# One or more white-space characters inside a value (same set as WHITESPACE).
+_INNER_RUN = r"[ \t\n\r\f\x0B]+"
+
+
+def collapsed(col: str | Column) -> Column:
+    """Trimmed value with each inner run of white space replaced by one space; null
+    when null or empty after trimming."""
+    value = F.regexp_replace(trimmed(col), _INNER_RUN, " ")
+    return F.when(value != F.lit(""), value)

@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "buyers_2024_vs_2025": retrieval.buyers_2024_vs_2025,
     "order_calendar": retrieval.order_calendar,
     "late_ingestion_report": retrieval.late_ingestion_report,
+    "account_directory": retrieval.account_directory,
     "top_orders_per_account": analytics.top_orders_per_account,
     "account_spend": analytics.account_spend,
     "order_gaps": analytics.order_gaps,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import exact_net_amount
-from quarry.functions.text import normalized_label
+from quarry.functions.text import collapsed, normalized_label
 from quarry.functions.time import hours_between
 from quarry.operators import joins, ranking, sets
 from quarry.sources.tables import read_table
@@ -157,3 +157,29 @@ def late_ingestion_report(spark: SparkSession, base_dir: str,
               .agg(F.count(F.lit(1)).alias("n_loaded"), F.count_if(late).alias("n_late")))
     return counts.withColumn("late_share",
                              F.col("n_late").cast("double") / F.col("n_loaded").cast("double"))
+
+
+def account_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with cleaned names and segments, their nation's name, and how many
+    accounts share the same name (compared case-insensitively).
+
+    ``name`` has outer white space removed and inner runs collapsed to one space;
+    ``nation_name`` is null when the nation code is null or unknown.  Name counts come
+    from an aggregation joined back on the name, so a very common name is counted by
+    many tasks and its join is split by adaptive execution rather than windowed in
+    one task.
+    """
+    accounts = read_table(spark, base_dir, "accounts")
+    nation = read_table(spark, base_dir, "nation").select(
+        F.col("n_nationkey").alias("nation_key"), F.col("n_name").alias("nation_name"))
+    clean = accounts.select(
+        "account_id", collapsed("name").alias("name"),
+        F.lower(collapsed("name")).alias("name_key"),
+        normalized_label("segment").alias("segment"), "nation_key", "balance")
+    same = (clean.filter(F.col("name_key").isNotNull()).groupBy("name_key")
+            .agg(F.count(F.lit(1)).alias("n_same_name")))
+    return (clean.join(nation, "nation_key", "left")
+            .join(same, "name_key", "left")
+            .select("account_id", "name", "name_key", "segment", "nation_key", "nation_name",
+                    "balance",
+                    F.coalesce(F.col("n_same_name"), F.lit(0)).cast("long").alias("n_same_name")))

@@ -43,6 +43,7 @@ READ_ONLY_JOBS = {
     "event_type_counts": analytics.event_type_counts,
     "events_by_prop_k": analytics.events_by_prop_k,
     "payload_quality_by_source": analytics.payload_quality_by_source,
+    "account_directory": retrieval.account_directory,
 }
 
 
