@@ -38,7 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; on a cluster a missing setting is an error, because a machine-local
     folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; the server checkpoints to the
+        # folder its own setting names.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
