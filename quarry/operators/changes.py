@@ -80,7 +80,7 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
 class DeletePlan:
     kept: dict[str, DataFrame] = field(default_factory=dict)     # table -> rows kept
     deleted_counts: DataFrame | None = None   # one row: one count per table
-    unmatched: DataFrame | None = None        # requested keys that match no parent
+    unmatched: DataFrame | None = None        # request rows that match no parent
 
 
 def plan_cascading_delete(parent: DataFrame, children: dict[str, DataFrame],
@@ -105,5 +105,7 @@ def plan_cascading_delete(parent: DataFrame, children: dict[str, DataFrame],
                                          .select(F.lit(name).alias("_q_table")))
     counts = tagged.agg(*[F.count_if(F.col("_q_table") == name).alias(f"deleted_{name}")
                           for name in [parent_name, *children]])
-    unmatched = delete_keys.join(parent.select(key), key, "left_anti")
+    # Requests whose key is null or names no parent delete nothing; report them whole.
+    unmatched = (requests.join(parent.select(key).distinct(), key, "left_anti")
+                 .select(*requests.columns))
     return DeletePlan(kept, counts, unmatched)

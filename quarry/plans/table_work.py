@@ -83,8 +83,9 @@ def delete_cancelled_orders(spark: SparkSession, base_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Delete the orders named in the cancellation requests, with their lines.
 
-    Writes the remaining lines, the remaining headers, the requested ids that match
-    no order, and a one-row report of deleted header and line counts to new folders;
+    Writes the remaining lines, the remaining headers, the requests that match no
+    order (null order id or unknown order), and a one-row report of deleted header
+    and line counts to new folders;
     returns the remaining headers as read back.
     """
     root = out_dir or new_output_dir(spark, "delete")

@@ -67,14 +67,16 @@ def test_cascading_delete(spark):
     parents = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3")], "k bigint, v string")
     children = spark.createDataFrame(
         [(10, 1), (10, 1), (11, 2), (12, 7), (13, 3)], "cid bigint, k bigint")
-    requests = spark.createDataFrame([(1,), (1,), (7,), (8,), (None,)], "k bigint")
+    requests = spark.createDataFrame([(90, 1), (91, 1), (92, 7), (93, 8), (94, None)],
+                                     "request_id bigint, k bigint")
     plan = plan_cascading_delete(parents, {"children": children}, requests, "k")
     assert sorted(r["k"] for r in plan.kept["parent"].collect()) == [2, 3]
     # lines of unknown parents are deleted by key too; repeated rows of kept keys stay
     assert sorted(tuple(r) for r in plan.kept["children"].collect()) == [(11, 2), (13, 3)]
     assert plan.deleted_counts.collect()[0].asDict() == {"deleted_parent": 1,
                                                          "deleted_children": 3}
-    assert sorted(r["k"] for r in plan.unmatched.collect()) == [7, 8]
+    assert sorted(r["request_id"] for r in plan.unmatched.collect()) == [92, 93, 94]
+    assert plan.unmatched.columns == ["request_id", "k"]
     again = plan_cascading_delete(plan.kept["parent"], {"children": plan.kept["children"]},
                                   requests, "k")
     assert sorted(again.kept["parent"].collect()) == sorted(plan.kept["parent"].collect())
