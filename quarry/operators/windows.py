@@ -95,11 +95,11 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
         F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto).alias("_q_ln"),
         F.sum(own_value).over(upto).alias("_q_ls"),
         F.count(own_value).over(upto).alias("_q_lc"),
-        F.sum(value).over(trailing).alias("_q_ts"),
-        F.count(value).over(trailing).alias("_q_tc"),
     ]
-    local = rows.select("*", *window_cols[:3 if trailing_col is None else 5]) \
-                .filter(F.col(_OWN))
+    if trailing_col is not None:
+        window_cols += [F.sum(value).over(trailing).alias("_q_ts"),
+                        F.count(value).over(trailing).alias("_q_tc")]
+    local = rows.select("*", *window_cols).filter(F.col(_OWN))
 
     joined = _join_summary(local, offsets, group)
     total_count = F.col("_q_off_c") + F.col("_q_lc")
@@ -115,7 +115,6 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
                        "_q_off_n", "_q_off_s", "_q_off_c")
 
 
-
 def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
               prev_col: str = "prev_id", next_col: str = "next_id",
               prev_ts_col: str = "prev_ts",
