@@ -2,52 +2,90 @@
 
 A plain ``Window.partitionBy(group)`` sends every row of a group to one task, so a
 group holding a third of the data would become one task holding a third of the data.
-The operators here cut each group into time chunks and partition on
-``(group, chunk)``.  What a row needs from earlier chunks is carried in small
-per-chunk summaries:
+These operators first count each group's rows (one narrow aggregation that combines
+map-side).  Groups with at most ``rows_per_task`` rows - nearly all of them - keep
+one window partition each.  A *hot* group is cut into time chunks whose width is
+chosen from its row count and time span so that a chunk holds about
+``rows_per_task`` rows, and the windows partition on ``(group, chunk)``.  What a row
+of a hot group needs from earlier chunks comes from small per-chunk summaries:
 
 * running counts and sums add the totals of all earlier chunks of the group;
-* trailing sums over a time horizon also see the tail of the previous chunk, which
-  is copied into the next chunk as context rows (chunks are at least one horizon
-  wide, so one previous chunk is enough);
+* trailing sums over a time horizon also see the tail of the previous chunk, copied
+  into the next chunk as context rows (chunks are at least one horizon wide, so one
+  previous chunk is enough);
 * neighbours across a chunk boundary come from the last row of the previous
   non-empty chunk and the first row of the next.
 
-Per-chunk summaries have one row per (group, chunk), so their windows hold at most
-one group's number of chunks.
+There are at most (rows / ``rows_per_task``) hot groups, so their list is small by
+construction; it is counted and broadcast only below ``broadcast_limit`` entries,
+and joined by shuffle beyond that.  Rows sharing one timestamp always stay in one
+chunk, as a range frame needs them together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.time import MICROS_PER_DAY, epoch_micros
+from quarry.functions.time import epoch_micros
+from quarry.session import checkpoint_root
 
-DEFAULT_CHUNK_MICROS = 28 * MICROS_PER_DAY
+DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_BROADCAST_LIMIT = 200_000
 
 _T = "_q_t"
 _CHUNK = "_q_chunk"
 _OWN = "_q_own"
-
-
-def _chunk_expr(chunk_micros: int) -> Column:
-    """Chunk number: floor division of the epoch microseconds, also before 1970."""
-    return F.expr(f"({_T} - pmod({_T}, {chunk_micros}L)) div {chunk_micros}L")
-
-
-def _join_summary(rows: DataFrame, summary: DataFrame, group: str) -> DataFrame:
-    """Left-join per-(group, chunk) summaries; a null group matches its own summary,
-    as it forms one partition in a window."""
-    s = summary.withColumnRenamed(group, "_q_sg").withColumnRenamed(_CHUNK, "_q_sc")
-    cond = rows[group].eqNullSafe(s["_q_sg"]) & (rows[_CHUNK] == s["_q_sc"])
-    return rows.join(s, cond, "left").drop("_q_sg", "_q_sc")
+_HOT = "_q_hot"
+
+
+def _null_safe_left_join(rows: DataFrame, other: DataFrame, keys: list[str],
+                         broadcast: bool = False) -> DataFrame:
+    """Left join on ``keys`` where a null key matches a null key (a null group is one
+    window partition)."""
+    renamed = other
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_q_r_{k}")
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(renamed[f"_q_r_{k}"])
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, cond, "left").drop(*[f"_q_r_{k}" for k in keys])
+
+
+def _chunked(df: DataFrame, group: str, ts: str, min_width: int, rows_per_task: int,
+             broadcast_limit: int) -> tuple[DataFrame, bool]:
+    """``df`` with epoch microseconds and, when some group is hot, a chunk number
+    (0 for ordinary groups) and a flag for rows of hot groups; the bool says whether
+    any group is hot."""
+    spark = df.sparkSession
+    base = df.withColumn(_T, epoch_micros(ts))
+    checkpoint_root(spark)
+    stats = (base.groupBy(group)
+             .agg(F.count(F.lit(1)).alias("_q_rows"), F.min(_T).alias("_q_first"),
+                  F.max(_T).alias("_q_last"))
+             .filter(F.col("_q_rows") > rows_per_task))
+    span = (F.col("_q_last") - F.col("_q_first") + 1).cast("double")
+    width = F.greatest(F.lit(min_width).cast("long"),
+                       F.floor(span * rows_per_task / F.col("_q_rows")).cast("long"))
+    hot = (stats.select(group, F.col("_q_first").alias("_q_origin"), width.alias("_q_width"))
+           .checkpoint(eager=True))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return base, False
+    marked = _null_safe_left_join(base, hot, [group], broadcast=n_hot <= broadcast_limit)
+    is_hot = F.col("_q_width").isNotNull()
+    chunk = F.when(is_hot, F.expr(f"({_T} - _q_origin) div _q_width")).otherwise(F.lit(0))
+    return marked.withColumn(_CHUNK, chunk.cast("long")).withColumn(_HOT, is_hot), True
 
 
 def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str,
                    horizon_micros: int, *, count_col: str = "cum_count",
                    sum_col: str = "cum_sum", trailing_col: str | None = "trailing_sum",
-                   chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Per group, in (ts, tiebreak) order, add three columns to every row.
 
     ``count_col``: rows up to and including this one.
@@ -60,36 +98,24 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
 
     ``tiebreak`` must be non-null and unique within a group.
     """
-    if chunk_micros < horizon_micros:
-        raise ValueError("chunk_micros must be at least horizon_micros")
-    base = df.withColumn(_T, epoch_micros(ts)).withColumn(_CHUNK, _chunk_expr(chunk_micros))
-
+    min_width = horizon_micros if trailing_col is not None else 1
+    base, any_hot = _chunked(df, group, ts, min_width, rows_per_task, broadcast_limit)
     sum_type = base.select(F.sum(value)).schema[0].dataType
-    stats = (base.groupBy(group, _CHUNK)
-                 .agg(F.count(F.lit(1)).alias("_q_n"),
-                      F.sum(value).alias("_q_s"),
-                      F.count(value).alias("_q_c")))
-    before = Window.partitionBy(group).orderBy(_CHUNK).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        group, _CHUNK,
-        F.coalesce(F.sum("_q_n").over(before), F.lit(0)).alias("_q_off_n"),
-        F.sum("_q_s").over(before).alias("_q_off_s"),
-        F.coalesce(F.sum("_q_c").over(before), F.lit(0)).alias("_q_off_c"))
 
     rows = base.withColumn(_OWN, F.lit(True))
-    if trailing_col is not None:
-        # Rows near the end of a chunk are also needed, as context, by the next chunk.
-        context = (base.filter(F.col(_T) + F.lit(horizon_micros)
-                               > (F.col(_CHUNK) + 1) * F.lit(chunk_micros))
+    if trailing_col is not None and any_hot:
+        # Rows near the end of a hot chunk are also needed, as context, by the next.
+        next_start = F.col("_q_origin") + (F.col(_CHUNK) + 1) * F.col("_q_width")
+        context = (base.filter(F.col(_HOT) & (F.col(_T) + F.lit(horizon_micros) > next_start))
                        .withColumn(_CHUNK, F.col(_CHUNK) + 1)
                        .withColumn(_OWN, F.lit(False)))
         rows = rows.unionByName(context)
 
     own_value = F.when(F.col(_OWN), F.col(value))
-    upto = (Window.partitionBy(group, _CHUNK).orderBy(_T, tiebreak)
+    keys = [group, _CHUNK] if any_hot else [group]
+    upto = (Window.partitionBy(*keys).orderBy(_T, tiebreak)
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    trailing = (Window.partitionBy(group, _CHUNK).orderBy(_T)
+    trailing = (Window.partitionBy(*keys).orderBy(_T)
                       .rangeBetween(-(horizon_micros - 1), Window.currentRow))
     window_cols = [
         F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto).alias("_q_ln"),
@@ -101,48 +127,74 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
                         F.count(value).over(trailing).alias("_q_tc")]
     local = rows.select("*", *window_cols).filter(F.col(_OWN))
 
-    joined = _join_summary(local, offsets, group)
-    total_count = F.col("_q_off_c") + F.col("_q_lc")
+    if any_hot:
+        # Totals of all earlier chunks, for the chunks of hot groups only.
+        stats = (base.filter(F.col(_HOT)).groupBy(group, _CHUNK)
+                     .agg(F.count(F.lit(1)).alias("_q_n"), F.sum(value).alias("_q_s"),
+                          F.count(value).alias("_q_c")))
+        before = Window.partitionBy(group).orderBy(_CHUNK).rowsBetween(
+            Window.unboundedPreceding, -1)
+        offsets = stats.select(group, _CHUNK,
+                               F.sum("_q_n").over(before).alias("_q_off_n"),
+                               F.sum("_q_s").over(before).alias("_q_off_s"),
+                               F.sum("_q_c").over(before).alias("_q_off_c"))
+        local = _null_safe_left_join(local, offsets, [group, _CHUNK])
+    else:
+        local = (local.withColumn("_q_off_n", F.lit(None).cast("long"))
+                      .withColumn("_q_off_s", F.lit(None).cast(sum_type))
+                      .withColumn("_q_off_c", F.lit(None).cast("long")))
+
+    off_n = F.coalesce(F.col("_q_off_n"), F.lit(0))
+    off_c = F.coalesce(F.col("_q_off_c"), F.lit(0))
     total_sum = (F.coalesce(F.col("_q_off_s"), F.lit(0))
                  + F.coalesce(F.col("_q_ls"), F.lit(0)))
-    result = (joined
-              .withColumn(count_col, (F.col("_q_off_n") + F.col("_q_ln")).cast("long"))
-              .withColumn(sum_col, F.when(total_count > 0, total_sum).cast(sum_type)))
+    result = (local
+              .withColumn(count_col, (off_n + F.col("_q_ln")).cast("long"))
+              .withColumn(sum_col, F.when(off_c + F.col("_q_lc") > 0, total_sum).cast(sum_type)))
     if trailing_col is not None:
         result = result.withColumn(
             trailing_col, F.when(F.col("_q_tc") > 0, F.col("_q_ts")).cast(sum_type))
-    return result.drop(_T, _CHUNK, _OWN, "_q_ln", "_q_ls", "_q_lc", "_q_ts", "_q_tc",
-                       "_q_off_n", "_q_off_s", "_q_off_c")
+    return result.drop(_T, _CHUNK, _OWN, _HOT, "_q_origin", "_q_width", "_q_ln", "_q_ls",
+                       "_q_lc", "_q_ts", "_q_tc", "_q_off_n", "_q_off_s", "_q_off_c")
 
 
 def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
               prev_col: str = "prev_id", next_col: str = "next_id",
-              prev_ts_col: str = "prev_ts",
-              chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
+              prev_ts_col: str = "prev_ts", rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Per group, in (ts, tiebreak) order, add the previous and next row's ``tiebreak``
     and the previous row's ``ts``; null at the ends.
 
     ``tiebreak`` must be non-null and unique within a group.
     """
-    base = df.withColumn(_T, epoch_micros(ts)).withColumn(_CHUNK, _chunk_expr(chunk_micros))
-    order = Window.partitionBy(group, _CHUNK).orderBy(_T, tiebreak)
+    base, any_hot = _chunked(df, group, ts, 1, rows_per_task, broadcast_limit)
+    keys = [group, _CHUNK] if any_hot else [group]
+    order = Window.partitionBy(*keys).orderBy(_T, tiebreak)
     local = base.select(
         "*",
         F.lag(tiebreak).over(order).alias("_q_prev"),
         F.lag(ts).over(order).alias("_q_prev_ts"),
         F.lead(tiebreak).over(order).alias("_q_next"))
 
-    edge = F.struct(F.col(_T).alias("t"), F.col(tiebreak).alias("k"), F.col(ts).alias("ts"))
-    edges = base.groupBy(group, _CHUNK).agg(F.min(edge).alias("_q_first"),
-                                            F.max(edge).alias("_q_last"))
-    across = Window.partitionBy(group).orderBy(_CHUNK)
-    edges = edges.select(group, _CHUNK,
-                         F.lag("_q_last").over(across).alias("_q_before"),
-                         F.lead("_q_first").over(across).alias("_q_after"))
+    if any_hot:
+        edge = F.struct(F.col(_T).alias("t"), F.col(tiebreak).alias("k"),
+                        F.col(ts).alias("ts"))
+        edges = (base.filter(F.col(_HOT)).groupBy(group, _CHUNK)
+                     .agg(F.min(edge).alias("_q_first"), F.max(edge).alias("_q_last")))
+        across = Window.partitionBy(group).orderBy(_CHUNK)
+        edges = edges.select(group, _CHUNK,
+                             F.lag("_q_last").over(across).alias("_q_before"),
+                             F.lead("_q_first").over(across).alias("_q_after"))
+        joined = _null_safe_left_join(local, edges, [group, _CHUNK])
+        prev_k, prev_ts, next_k = (F.col("_q_before.k"), F.col("_q_before.ts"),
+                                   F.col("_q_after.k"))
+    else:
+        joined = local
+        prev_k = prev_ts = next_k = F.lit(None)
 
-    joined = _join_summary(local, edges, group)
     return (joined
-            .withColumn(prev_col, F.coalesce(F.col("_q_prev"), F.col("_q_before.k")))
-            .withColumn(prev_ts_col, F.coalesce(F.col("_q_prev_ts"), F.col("_q_before.ts")))
-            .withColumn(next_col, F.coalesce(F.col("_q_next"), F.col("_q_after.k")))
-            .drop(_T, _CHUNK, "_q_prev", "_q_prev_ts", "_q_next", "_q_before", "_q_after"))
+            .withColumn(prev_col, F.coalesce(F.col("_q_prev"), prev_k))
+            .withColumn(prev_ts_col, F.coalesce(F.col("_q_prev_ts"), prev_ts))
+            .withColumn(next_col, F.coalesce(F.col("_q_next"), next_k))
+            .drop(_T, _CHUNK, _HOT, "_q_origin", "_q_width", "_q_prev", "_q_prev_ts",
+                  "_q_next", "_q_before", "_q_after"))

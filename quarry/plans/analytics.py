@@ -46,8 +46,8 @@ def top_orders_per_account(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 
 def account_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative order count and spend, and spend over the trailing seven days, for
-    each account, order by order (by time, then id).  Accounts are split into time
-    chunks so a very active account is spread over many tasks."""
+    each account, order by order (by time, then id).  An account with very many
+    orders is split into time chunks so it is spread over many tasks."""
     h = _owned_orders(spark, base_dir).select("account_id", "order_id", "order_ts", "total")
     out = windows.running_totals(h, "account_id", "order_ts", "order_id", "total",
                                  7 * MICROS_PER_DAY, count_col="cum_orders",
@@ -115,8 +115,8 @@ def order_sessions(spark: SparkSession, base_dir: str, gap_days: int = 30) -> Da
     one (by time, then id).  One row per session with its 1-based number, first and
     last order time, order count and stated total (null if all totals are null).
 
-    Built from the chunked neighbour and running-count operators, so a very active
-    account is spread over many tasks; the final per-session aggregation combines
+    Built from the neighbour and running-count operators, which split a very active
+    account over many tasks; the final per-session aggregation combines
     map-side.
     """
     h = _owned_orders(spark, base_dir).select("account_id", "order_id", "order_ts", "total")

@@ -83,8 +83,18 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_account_windows_are_split_by_time_chunk(spark, folder):
-    # the rows are shuffled by (account, chunk); only per-chunk summaries by account
-    for job in (analytics.account_spend, analytics.order_gaps):
-        text = plan_text(job(spark, folder))
-        assert re.search(r"hashpartitioning\(account_id#\d+L, _q_chunk#\d+L", text)
+def test_hot_groups_are_split_into_chunks(spark, folder):
+    from quarry.functions.time import MICROS_PER_DAY
+    from quarry.operators import windows
+    h = (spark.read.parquet(os.path.join(folder, "order_headers.parquet"))
+         .filter("account_id IS NOT NULL"))
+    # With a small row budget the busiest accounts are hot: rows shuffle by
+    # (account, chunk) and only per-chunk summaries by account.
+    small = windows.running_totals(h, "account_id", "order_ts", "order_id", "total",
+                                   7 * MICROS_PER_DAY, rows_per_task=50)
+    assert re.search(r"hashpartitioning\(account_id#\d+L, _q_chunk#\d+L", plan_text(small))
+    # With the default budget no account is hot and each keeps one window partition.
+    plain = windows.neighbors(h, "account_id", "order_ts", "order_id")
+    text = plan_text(plain)
+    assert "_q_chunk" not in text
+    assert re.search(r"hashpartitioning\(account_id#\d+L, \d+\)", text)

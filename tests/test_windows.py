@@ -8,6 +8,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql.types import (DecimalType, LongType, StructField, StructType,
                                TimestampNTZType)
 
@@ -20,15 +22,19 @@ SCHEMA = StructType([StructField("g", LongType()), StructField("k", LongType()),
 EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _rows(seed=7, n=400):
+def _rows(seed=7, n=400, spread=False):
     rnd = random.Random(seed)
     start = dt.datetime(2024, 1, 1)
     rows = []
     for k in range(n):
         g = rnd.choice([1, 1, 1, 1, 2, 3, None]) if k else 9  # group 9 has one row
-        # timestamps on whole hours around chunk boundaries, with many ties
-        ts = start + dt.timedelta(hours=rnd.choice([0, 1, 23, 24, 25, 47, 48, 72, 240, 241]))
-        if rnd.random() < 0.1:
+        if spread:
+            # hourly timestamps over a month, some shared
+            ts = start + dt.timedelta(hours=rnd.randint(0, 24 * 30))
+        else:
+            # timestamps on whole hours around day boundaries, with many ties
+            ts = start + dt.timedelta(hours=rnd.choice([0, 1, 23, 24, 25, 47, 48, 72, 240, 241]))
+        if not spread and rnd.random() < 0.1:
             ts = dt.datetime(1969, 12, 31, 23)      # before the epoch
         v = None if rnd.random() < 0.2 else Decimal(rnd.randint(-500, 5000)) / 100
         rows.append((g, 1000 + k, ts, v))
@@ -51,32 +57,25 @@ def _expected_running(rows, horizon):
     return out
 
 
-def test_running_totals_match_brute_force(spark):
-    rows = _rows()
+@pytest.mark.parametrize("seed,spread,rows_per_task", [
+    (7, False, 1_000_000), (7, False, 20), (11, True, 10), (11, True, 3), (5, True, 60)])
+def test_running_totals_match_brute_force(spark, seed, spread, rows_per_task):
+    rows = _rows(seed=seed, spread=spread)
     df = spark.createDataFrame(rows, SCHEMA)
-    horizon = dt.timedelta(days=1)
     got = running_totals(df, "g", "ts", "k", "v", MICROS_PER_DAY,
-                         chunk_micros=2 * MICROS_PER_DAY).collect()
-    want = _expected_running(rows, horizon)
-    assert len(got) == len(rows)
-    for r in got:
-        assert (r["cum_count"], r["cum_sum"], r["trailing_sum"]) == want[r["k"]], r
-
-
-def test_running_totals_with_chunk_equal_to_horizon(spark):
-    rows = _rows(seed=11)
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = running_totals(df, "g", "ts", "k", "v", MICROS_PER_DAY,
-                         chunk_micros=MICROS_PER_DAY).collect()
+                         rows_per_task=rows_per_task).collect()
     want = _expected_running(rows, dt.timedelta(days=1))
+    assert len(got) == len(rows)
     for r in got:
         assert (r["cum_count"], r["cum_sum"], r["trailing_sum"]) == want[r["k"]], r
 
 
-def test_neighbors_match_brute_force(spark):
-    rows = _rows(seed=3)
+@pytest.mark.parametrize("seed,spread,rows_per_task", [
+    (3, False, 1_000_000), (3, True, 5), (8, True, 2)])
+def test_neighbors_match_brute_force(spark, seed, spread, rows_per_task):
+    rows = _rows(seed=seed, spread=spread)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = neighbors(df, "g", "ts", "k", chunk_micros=MICROS_PER_DAY).collect()
+    got = neighbors(df, "g", "ts", "k", rows_per_task=rows_per_task).collect()
     by_group = {}
     for r in rows:
         by_group.setdefault(r[0], []).append(r)
