@@ -18,14 +18,13 @@ def nest_children(parents: DataFrame, children: DataFrame, key: str,
     the sort keys first.  Identical child rows appear once; children whose key has
     no parent are dropped; a parent without children gets an empty array, never null.
 
-    Children are shuffled once, by parent key: the same partitioning serves the
-    removal of repeated rows and the per-parent collection, which is then sorted.
-    One parent's children form one array, so this suits parents with a bounded
-    number of children.
+    Repeated rows are removed by a hash aggregate that combines map-side, so even a
+    row repeated very many times crosses the shuffle once per task; the rows of each
+    parent are then collected and sorted.  One parent's children form one array, so
+    this suits parents with a bounded number of children.
     """
     element = F.struct(*[F.col(f) for f in fields])
-    unique = (children.filter(F.col(key).isNotNull()).select(key, *fields)
-              .repartition(key).distinct())
+    unique = children.filter(F.col(key).isNotNull()).select(key, *fields).distinct()
     grouped = unique.groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(array_col))
     array_type = grouped.schema[array_col].dataType
     assert isinstance(array_type, ArrayType)

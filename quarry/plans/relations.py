@@ -26,10 +26,9 @@ def order_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts = read_table(spark, base_dir, "accounts")
     nation = read_table(spark, base_dir, "nation")
 
-    # Partitioning by order id once serves the copy count, the (order, line number)
-    # groups and the join to headers without further shuffles of the lines.
-    copies = (lines.repartition("order_id").groupBy(*lines.columns)
-              .agg(F.count(F.lit(1)).alias("_copies")))
+    # Copies are counted map-side first, so a line repeated very many times crosses
+    # the shuffle once per task.
+    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_lines = copies.drop("_copies")
     order_times = headers.select("order_id", "order_ts", F.lit(True).alias("_known"))
     # One row per line id with its three flags, then plain counts: the flags are

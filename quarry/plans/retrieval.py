@@ -83,15 +83,16 @@ def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_volume(spark: SparkSession, base_dir: str, min_orders: int = 10) -> DataFrame:
     """Volume and revenue per product code bought in at least ``min_orders`` orders.
 
-    Repeated copies of a line are removed inside partitions hashed by
-    (sku, order_id): the copies share both, so one shuffle both de-duplicates and
-    prepares the per-(sku, order) partial sums.  Only those partial rows are
-    shuffled again by sku, so a product holding a large share of lines is summed
-    by many tasks.
+    Three aggregations, each combining map-side before its shuffle.  Copies of a line
+    collapse to one row per (sku, order, line) inside every task, so even a line
+    repeated very many times crosses the shuffle once per task.  Per-(sku, order)
+    partial sums follow, then per-sku totals, so a product holding a large share of
+    the lines is summed by many tasks.
     """
     lines = _lines(spark, base_dir).filter(F.col("sku").isNotNull())
-    unique = (lines.repartition("sku", "order_id")
-                   .dropDuplicates(["sku", "order_id", "line_id"]))
+    unique = lines.groupBy("sku", "order_id", "line_id").agg(
+        F.first("qty").alias("qty"), F.first("unit_price").alias("unit_price"),
+        F.first("discount").alias("discount"))
     net = exact_net_amount("qty", "unit_price", "discount")
     per_order = (unique.groupBy("sku", "order_id")
                        .agg(F.count(F.lit(1)).alias("lines"),
