@@ -14,6 +14,7 @@ CHG = "change_id bigint, id bigint, name string, bal decimal(12,2), changed_at t
 
 
 def _frames(spark):
+    # accounts and changes made up for the test
     snapshot = spark.createDataFrame([
         (1, "a", Decimal("1.00"), T0, T0),
         (2, "b", Decimal("2.00"), T0, T0),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources import formats, schemas
 
+# Order rows made up for the test, with the awkward text a round trip must survive.
 ROWS = [
     (1, 10, "open", " urgent ", Decimal("12.34"), dt.datetime(2024, 1, 31, 23, 59, 59, 999999),
      dt.datetime(2024, 2, 1, 0, 0, 0, 1)),
