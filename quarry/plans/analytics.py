@@ -1,6 +1,7 @@
-"""Analytical jobs: per-group ranking, running and trailing sums, neighbouring rows,
-comparison with a group mean, subtotals, pivots, quantiles, JSON fields and the
-category hierarchy."""
+"""Analytical jobs: per-group ranking, running and trailing sums, neighbouring rows
+and sessions, comparison with a group mean, subtotals, pivots, quantiles, typed JSON
+fields of webhooks and events with a webhook quality report, and the category
+hierarchy."""
 
 from __future__ import annotations
 

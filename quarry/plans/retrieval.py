@@ -1,6 +1,6 @@
 """Retrieval jobs over order headers, order lines and accounts: projections,
-filters, joins, aggregates, de-duplication, top-k, set comparison and derived
-columns."""
+filters, joins, aggregates, de-duplication, top-k, set comparison, derived columns,
+a late-ingestion report and a cleaned account directory."""
 
 from __future__ import annotations
 
