@@ -29,7 +29,8 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], k: int,
 
     The row-number filter is planned with a partial per-group limit before the
     shuffle, so each map task sends at most k rows per group even when one group is
-    very large.  Rank and dense rank are then computed on the kept rows only, which is
+    very large.  Spark applies it for k up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).  Rank and dense rank are then computed on the kept rows only, which is
     exact: every row ranking strictly above a kept row precedes it in ``order`` and
     is kept too.  The second window reuses the first one's partitioning and sort.
     """
