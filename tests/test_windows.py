@@ -90,3 +90,22 @@ def test_neighbors_match_brute_force(spark, seed, spread, rows_per_task):
     assert len(got) == len(rows)
     for r in got:
         assert (r["prev_id"], r["next_id"], r["prev_ts"]) == want[r["k"]], r
+
+
+def test_hot_group_is_spread_over_bounded_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.windows import _chunked
+
+    start = dt.datetime(2024, 1, 1)
+    # one group with a third of all rows, spread over a year, and many small groups
+    hot = [(0, k, start + dt.timedelta(minutes=105 * k), Decimal("1.00")) for k in range(5000)]
+    small = [(g, 10_000 + g * 10 + i, start + dt.timedelta(days=i * 30), Decimal("2.00"))
+             for g in range(1, 1001) for i in range(10)]
+    df = spark.createDataFrame(hot + small, SCHEMA)
+    chunked, any_hot = _chunked(df, "g", "ts", MICROS_PER_DAY, 200, 1000)
+    assert any_hot
+    sizes = chunked.groupBy("g", "_q_chunk").count()
+    assert sizes.filter("g = 0").agg(F.max("count")).first()[0] <= 2 * 200
+    assert sizes.filter("g = 0").count() >= 5000 // 200
+    assert sizes.filter("g <> 0").agg(F.max("_q_chunk")).first()[0] == 0
