@@ -47,7 +47,8 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
                       .agg(F.count(F.lit(1)).alias("_q_n"), F.first(row).alias("_q_row")))
     valid = (per_key.filter(F.col("_q_n") == 1)
                     .select(key, *[F.col(f"_q_row.{c}").alias(f"_q_new_{c}") for c in values],
-                            F.col(f"_q_row.{changed_at}").alias("_q_changed_at")))
+                            F.col(f"_q_row.{changed_at}").alias("_q_changed_at"),
+                            F.lit(True).alias("_q_change")))
     repeated = per_key.filter(F.col("_q_n") > 1).select(key)
     rejected = (changes.filter(F.col(key).isNull()).withColumn("reason", F.lit(NULL_KEY))
                 .unionByName(changes.join(repeated, key, "left_semi")
@@ -56,7 +57,7 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
 
     present = snapshot.withColumn("_q_old", F.lit(True))
     merged = present.join(valid, key, "full_outer")
-    has_change = F.col("_q_changed_at").isNotNull()
+    has_change = F.col("_q_change").isNotNull()
     columns = [F.col(key)]
     for c in values:
         columns.append(F.when(has_change, F.col(f"_q_new_{c}")).otherwise(F.col(c)).alias(c))
