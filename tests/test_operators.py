@@ -20,6 +20,20 @@ def test_top_k_per_group_ties(spark):
     assert got == [(10, 2, 2, 2), (11, 3, 2, 2), (13, 1, 1, 1), (20, 1, 1, 1)]
 
 
+def test_top_k_per_group_above_the_limit_threshold(spark):
+    rows = [(g, i, i % 37) for g in (1, 2, None) for i in range(300)]
+    df = spark.createDataFrame(rows, "g bigint, id bigint, v bigint")
+    order, rank_by = [F.col("v").desc(), F.col("id")], [F.col("v").desc()]
+    plain = ranking.top_k_per_group(df, "g", 50, order, rank_by).collect()
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        salted = ranking.top_k_per_group(df, "g", 50, order, rank_by, buckets=4).collect()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert sorted(salted, key=repr) == sorted(plain, key=repr)
+    assert len(plain) == 150
+
+
 def test_top_k_orders_and_limits(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(20)], "id int, v int")
     got = ranking.top_k(df, 5, [F.col("v").desc(), F.col("id")]).collect()
