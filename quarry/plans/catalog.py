@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "order_calendar": retrieval.order_calendar,
     "late_ingestion_report": retrieval.late_ingestion_report,
     "account_directory": retrieval.account_directory,
+    "dormant_accounts": retrieval.dormant_accounts,
     "top_orders_per_account": analytics.top_orders_per_account,
     "account_spend": analytics.account_spend,
     "order_gaps": analytics.order_gaps,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.money import exact_net_amount
 from quarry.functions.text import collapsed, normalized_label
-from quarry.functions.time import hours_between
+from quarry.functions.time import MICROS_PER_DAY, days_between, hours_between
 from quarry.operators import joins, ranking, sets
 from quarry.sources.tables import read_table
 
@@ -184,3 +184,27 @@ def account_directory(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("account_id", "name", "name_key", "segment", "nation_key", "nation_name",
                     "balance",
                     F.coalesce(F.col("n_same_name"), F.lit(0)).cast("long").alias("n_same_name")))
+
+
+def dormant_accounts(spark: SparkSession, base_dir: str, idle_days: int = 90) -> DataFrame:
+    """Accounts whose latest order is more than ``idle_days`` days before the latest
+    order time in the data, with their normalised segment (null for owners missing
+    from accounts), latest order time and days dormant.
+
+    The data's latest order time is one scalar from a global aggregate, used as a
+    literal, so no row is paired with a one-row table.
+    """
+    headers = _headers(spark, base_dir)
+    latest = headers.agg(F.max("order_ts")).first()[0]
+    # Passed as text so no time zone touches the zone-less value.
+    text = None if latest is None else latest.strftime("%Y-%m-%d %H:%M:%S.%f")
+    latest_col = F.lit(text).cast("timestamp_ntz")
+    last = (headers.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+            .agg(F.max("order_ts").alias("last_order_ts")))
+    idle = F.timestamp_diff("MICROSECOND", F.col("last_order_ts"), latest_col)
+    segments = read_table(spark, base_dir, "accounts").select(
+        "account_id", normalized_label("segment").alias("segment"))
+    return (last.filter(idle > idle_days * MICROS_PER_DAY)
+            .join(segments, "account_id", "left")
+            .select("account_id", "segment", "last_order_ts",
+                    days_between("last_order_ts", latest_col).alias("days_dormant")))

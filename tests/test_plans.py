@@ -44,6 +44,7 @@ READ_ONLY_JOBS = {
     "events_by_prop_k": analytics.events_by_prop_k,
     "payload_quality_by_source": analytics.payload_quality_by_source,
     "account_directory": retrieval.account_directory,
+    "dormant_accounts": retrieval.dormant_accounts,
 }
 
 

@@ -11,7 +11,8 @@ from quarry.plans import analytics, retrieval
 
 @pytest.mark.parametrize("job", [retrieval.order_calendar, retrieval.urgent_orders_2024,
                                  retrieval.late_ingestion_report, analytics.account_spend,
-                                 analytics.order_gaps, analytics.order_sessions])
+                                 analytics.order_gaps, analytics.order_sessions,
+                                 retrieval.dormant_accounts])
 def test_results_do_not_depend_on_session_time_zone(spark, data_root, job):
     folder = os.path.join(data_root, "odd")
     before = spark.conf.get("spark.sql.session.timeZone")
