@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from quarry.functions import json as jf
 from quarry.functions.text import normalized_label
-from quarry.functions.time import MICROS_PER_DAY, days_between
+from quarry.functions.time import MICROS_PER_DAY, days_between, hours_between
 from quarry.operators import hierarchy, quantiles, ranking, reshape, windows
 from quarry.sources.tables import read_table
 
@@ -163,6 +163,34 @@ def events_by_prop_k(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.min("value").alias("min_value"), F.max("value").alias("max_value")))
 
 
+def fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalised priority (null as its own group): orders with at least one
+    shipped line, and the exact median and 90th percentile of the hours from order
+    time to the first and to the last shipped line.
+
+    First and last shipment times come from a per-order min/max aggregation, which
+    combines map-side and is unaffected by repeated line rows.
+    """
+    shipped = (read_table(spark, base_dir, "order_lines").filter(F.col("shipped_at").isNotNull())
+               .groupBy("order_id").agg(F.min("shipped_at").alias("_first"),
+                                        F.max("shipped_at").alias("_last")))
+    orders = read_table(spark, base_dir, "order_headers").select(
+        "order_id", "order_ts", normalized_label("priority").alias("priority"))
+    timed = orders.join(shipped, "order_id").select(
+        "priority",
+        hours_between("order_ts", "_first").alias("to_first"),
+        hours_between("order_ts", "_last").alias("to_last"))
+    first = quantiles.exact_percentiles(timed, "priority", "to_first", [0.5, 0.9],
+                                        names=["p50_hours_to_first", "p90_hours_to_first"],
+                                        count_col="n_orders")
+    last = quantiles.exact_percentiles(timed, "priority", "to_last", [0.5, 0.9],
+                                       names=["p50_hours_to_last", "p90_hours_to_last"],
+                                       count_col="_n")
+    return (first.join(last, first["priority"].eqNullSafe(last["priority"]))
+            .select(first["priority"], "n_orders", "p50_hours_to_first", "p90_hours_to_first",
+                    "p50_hours_to_last", "p90_hours_to_last"))
+
+
 def quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and 90th percentile of line quantity per line status."""
     lines = _unique_lines(spark, base_dir, "line_status", "qty")

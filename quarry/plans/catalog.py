@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "event_type_counts": analytics.event_type_counts,
     "events_by_prop_k": analytics.events_by_prop_k,
     "quantity_percentiles": analytics.quantity_percentiles,
+    "fulfilment_times": analytics.fulfilment_times,
     "price_percentiles": analytics.price_percentiles,
     "webhook_fields": analytics.webhook_fields,
     "payload_quality_by_source": analytics.payload_quality_by_source,

@@ -45,6 +45,7 @@ READ_ONLY_JOBS = {
     "payload_quality_by_source": analytics.payload_quality_by_source,
     "account_directory": retrieval.account_directory,
     "dormant_accounts": retrieval.dormant_accounts,
+    "fulfilment_times": analytics.fulfilment_times,
 }
 
 
