@@ -180,15 +180,19 @@ def fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
         "priority",
         hours_between("order_ts", "_first").alias("to_first"),
         hours_between("order_ts", "_last").alias("to_last"))
-    first = quantiles.exact_percentiles(timed, "priority", "to_first", [0.5, 0.9],
-                                        names=["p50_hours_to_first", "p90_hours_to_first"],
-                                        count_col="n_orders")
-    last = quantiles.exact_percentiles(timed, "priority", "to_last", [0.5, 0.9],
-                                       names=["p50_hours_to_last", "p90_hours_to_last"],
-                                       count_col="_n")
-    return (first.join(last, first["priority"].eqNullSafe(last["priority"]))
-            .select(first["priority"], "n_orders", "p50_hours_to_first", "p90_hours_to_first",
-                    "p50_hours_to_last", "p90_hours_to_last"))
+    # Both measures in one histogram: one row per (priority, measure, hours).
+    long = timed.select(F.struct("priority", F.lit("first").alias("measure")).alias("_g"),
+                        F.col("to_first").alias("_h")).unionByName(
+           timed.select(F.struct("priority", F.lit("last").alias("measure")).alias("_g"),
+                        F.col("to_last").alias("_h")))
+    pct = quantiles.exact_percentiles(long, "_g", "_h", [0.5, 0.9], names=["p50", "p90"])
+    pick = {"first": F.col("_g.measure") == "first", "last": F.col("_g.measure") == "last"}
+    return pct.groupBy(F.col("_g.priority").alias("priority")).agg(
+        F.max(F.when(pick["first"], F.col("n"))).alias("n_orders"),
+        F.max(F.when(pick["first"], F.col("p50"))).alias("p50_hours_to_first"),
+        F.max(F.when(pick["first"], F.col("p90"))).alias("p90_hours_to_first"),
+        F.max(F.when(pick["last"], F.col("p50"))).alias("p50_hours_to_last"),
+        F.max(F.when(pick["last"], F.col("p90"))).alias("p90_hours_to_last"))
 
 
 def quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
