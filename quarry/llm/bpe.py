@@ -18,6 +18,7 @@ in the tokenizers library; equal rows give equal results.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -57,7 +58,7 @@ class BytePairCodec:
 
     def __init__(self, vocabulary_json: str, memo_entries: int = 150_000):
         spec = json.loads(vocabulary_json)
-        self._letter = byte_letters()
+        self._letters = "".join(byte_letters())
         self._id: dict[str, int] = spec["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         # Which two tokens each token is merged from, and at which rank (-1: one byte).
@@ -74,13 +75,19 @@ class BytePairCodec:
         self._matches = ahocorasick.Automaton()
         for token, i in self._id.items():
             if i in whole:  # others never appear in an encoding
-                self._matches.add_word(token, (len(token), i))
+                self._matches.add_word(token, i)
         self._matches.make_automaton()
+        # Each token's length, and the longest other token that it begins with (or -1).
+        self._length, self._shorter = [0] * size, [-1] * size
+        for token, i in self._id.items():
+            self._length[i] = len(token)
+            begins = (self._id.get(token[:k]) for k in range(len(token) - 1, 0, -1))
+            self._shorter[i] = next((b for b in begins if b in whole), -1)
         self._compatible = Recent(self._pair_stands, 4 * memo_entries)
         self._word = Recent(self._encode_word, memo_entries)
         self._after_space = Recent(lambda piece: self._cut(" " + piece), memo_entries)
 
-        byte = {c: b for b, c in enumerate(self._letter)}
+        byte = {c: b for b, c in enumerate(self._letters)}
         special = {t["id"]: t["content"] for t in spec.get("added_tokens", [])}
         self._special = {content: i for i, content in special.items()}
         self._special_split = re.compile(
@@ -123,31 +130,23 @@ class BytePairCodec:
         return tuple(chain.from_iterable(map(self._word.__getitem__, words)))
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        letters = "".join([self._letter[b] for b in word.encode("utf-8", "replace")])
-        n = len(letters)
-        starts: list[list[tuple[int, int]]] = [[] for _ in range(n)]
-        for end, match in self._matches.iter(letters):
-            starts[end - match[0] + 1].append(match)  # shortest first
+        letters = codecs.charmap_decode(word.encode("utf-8", "replace"), "strict", self._letters)[0]
         tokens: list[int] = []
-        lengths: list[int] = []
-        left = [len(s) for s in starts]  # matches not yet tried at each position
-        at = 0
-        while at < n:
-            before = tokens[-1] if tokens else None
-            while left[at]:
-                left[at] -= 1
-                length, token = starts[at][left[at]]
-                if (at + length == n or left[at + length]) and (
-                        before is None or self._compatible[before, token]):
-                    tokens.append(token)
-                    lengths.append(length)
-                    at += length
-                    break
-            else:
-                if not tokens:
-                    raise ValueError(f"the vocabulary has no tokens for {word!r}")
-                tokens.pop()
-                at -= lengths.pop()
+        dead = set()  # positions from which no encoding goes on
+        at, end, token = 0, len(letters), -1
+        while at < end:
+            if token < 0:
+                token = next(self._matches.iter_long(letters, at))[1]
+            ahead = at + self._length[token]
+            if ahead not in dead and (not tokens or self._compatible[tokens[-1], token]):
+                tokens.append(token)
+                at, token = ahead, -1
+                continue
+            token = self._shorter[token]
+            while token < 0:  # nothing fits here: take the token before this place back
+                dead.add(at)
+                at -= self._length[tokens[-1]]
+                token = self._shorter[tokens.pop()]
         return tuple(tokens)
 
     def _pair_stands(self, pair: tuple[int, int]) -> bool:
