@@ -56,7 +56,7 @@ def byte_letters() -> list[str]:
 class BytePairCodec:
     """Encoder and decoder for one vocabulary, given as the text of its JSON file."""
 
-    def __init__(self, vocabulary_json: str, memo_entries: int = 150_000):
+    def __init__(self, vocabulary_json: str, memo_entries: int = 300_000):
         spec = json.loads(vocabulary_json)
         self._letters = "".join(byte_letters())
         self._id: dict[str, int] = spec["model"]["vocab"]
@@ -83,9 +83,9 @@ class BytePairCodec:
             self._length[i] = len(token)
             begins = (self._id.get(token[:k]) for k in range(len(token) - 1, 0, -1))
             self._shorter[i] = next((b for b in begins if b in whole), -1)
-        self._compatible = Recent(self._pair_stands, 4 * memo_entries)
-        self._word = Recent(self._encode_word, memo_entries)
-        self._after_space = Recent(lambda piece: self._cut(" " + piece), memo_entries)
+        self._compatible = Recent(self._pair_stands, memo_entries)
+        self._word = Recent(self._encode_word, memo_entries // 4)
+        self._after_space = Recent(self._encode_piece, memo_entries)
 
         byte = {c: b for b, c in enumerate(self._letters)}
         special = {t["id"]: t["content"] for t in spec.get("added_tokens", [])}
@@ -117,17 +117,24 @@ class BytePairCodec:
             return ()
         if _SPACE_THEN_SPACE.search(text):
             words = (m.group() for m in WORDS.finditer(text))
-            return chain.from_iterable(map(self._word.__getitem__, words))
+            return chain.from_iterable(map(self._lookup, words))
         # A single space always starts a new word, so the text can be cut there and
         # each piece, punctuation included, looked up whole.
         first, *rest = text.split(" ")
         return chain(self._cut(first), chain.from_iterable(map(self._after_space.__getitem__, rest)))
 
     def _cut(self, piece: str) -> tuple[int, ...]:
-        words = WORDS.findall(piece)
-        if len(words) == 1:
-            return self._word[words[0]]
-        return tuple(chain.from_iterable(map(self._word.__getitem__, words)))
+        return tuple(chain.from_iterable(map(self._lookup, WORDS.findall(piece))))
+
+    def _lookup(self, word: str) -> tuple[int, ...]:
+        return self._after_space[word[1:]] if len(word) > 1 and word[0] == " " else self._word[word]
+
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        """The tokens of a space and the ``piece`` after it."""
+        spaced = " " + piece
+        if piece.isalpha() or WORDS.fullmatch(spaced):
+            return self._encode_word(spaced)
+        return self._cut(spaced)
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         letters = codecs.charmap_decode(word.encode("utf-8", "replace"), "strict", self._letters)[0]

@@ -6,12 +6,12 @@ of ``SPREAD`` neighbouring positions keeps the one whose first ``CORE`` words ha
 smallest hash (its minimiser).  As ``CORE + SPREAD - 1 = LENGTH``, copies of a passage of
 that length always share a kept suffix.  Suffixes whose core occurs once are dropped.
 
-The others are sorted by core and place over the whole cluster, however often one core
-occurs, and each is compared with the ``NEIGHBOURS`` before it: the match is extended to
-the left and to the right of the core, and counts if it reaches ``LENGTH`` words.  A core
-that occurs more often than that may have its match further away.  For such cores, every
-stretch of ``LENGTH`` words around the core that found no match yet is looked up by its
-hash, so no repeat is missed.
+The others are sorted by core and place, and each is compared with the ``NEIGHBOURS``
+before it: the match is extended to the left and to the right of the core, and counts if it
+reaches ``LENGTH`` words.  A core that occurs more often than that may have its match
+further away; if it is very common, its suffixes are also dealt to several tasks, of
+``GROUP_ROWS`` each.  For such cores, every stretch of ``LENGTH`` words around the core that
+found no match yet is looked up by its hash, so no repeat is missed.
 
 A word is marked as repeated if it lies in a stretch of ``LENGTH`` words that also occurs
 earlier, in the order of the documents' keys.  The first occurrence stays unmarked, so
@@ -29,7 +29,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -42,6 +41,7 @@ CORE = 20
 SPREAD = LENGTH - CORE + 1
 SIDE = LENGTH - CORE  # words on either side of a core that can matter
 NEIGHBOURS = 8
+GROUP_ROWS = 2_000
 _STEPS = np.arange(SIDE + 1)
 
 
@@ -67,7 +67,7 @@ def _suffixes(batch: pa.RecordBatch) -> dict:
 
 def _in_context(batch: pa.RecordBatch) -> dict | None:
     """Each kept suffix with the 32-bit hashes of the words around its core."""
-    cols: dict[str, list] = {c: [] for c in ("core", "doc", "id", "place", "many", "before",
+    cols: dict[str, list] = {c: [] for c in ("core", "doc", "id", "place", "parts", "before",
                                              "after", "words")}
     docs, ids, texts, found = (batch.column(k) for k in range(4))
     for doc, own, text, suffixes in zip(docs.to_pylist(), ids, strings(texts), found.to_pylist()):
@@ -77,12 +77,12 @@ def _in_context(batch: pa.RecordBatch) -> dict | None:
             at = s["place"]
             left = padded[at:at + SIDE][::-1]  # the nearest word first
             right = padded[at + SIDE + CORE:at + 2 * SIDE + CORE]
-            row = (s["core"], doc, own, at, s["many"], min(at, SIDE),
+            row = (s["core"], doc, own, at, s["parts"], min(at, SIDE),
                    min(len(words) - at - CORE, SIDE), left.tobytes() + right.tobytes())
             for c, v in zip(cols.values(), row):
                 c.append(v)
     cols["id"] = pa.array([v.as_py() for v in cols["id"]], ids.type)
-    for c in ("place", "before", "after"):
+    for c in ("place", "parts", "before", "after"):
         cols[c] = pa.array(cols[c], pa.int32())
     return cols
 
@@ -127,7 +127,7 @@ def compare(table: pa.Table, new: int) -> list[pa.RecordBatch]:
     hit = np.flatnonzero(source >= 0)
     out = [_rows(table, hit, start[hit], end[hit], table["id"].take(pa.array(source[hit])), None)]
     own = np.arange(n) >= first
-    open_ = (own & np.asarray(table["many"]))[:, None] & ~covered & (
+    open_ = (own & (np.asarray(table["parts"]) > 0))[:, None] & ~covered & (
         _STEPS <= before[:, None]) & (SIDE - _STEPS <= after[:, None])
     row, left = np.nonzero(open_)
     if len(row):
@@ -151,15 +151,6 @@ def _rows(table: pa.Table, row, start, end, source, stretch) -> pa.RecordBatch:
         "stretch": pa.nulls(len(row), pa.int64()) if stretch is None else pa.array(stretch)})
 
 
-def _last_rows(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    last = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        last = table if last is None else pa.concat_tables([last, table])
-        last = last.slice(max(0, last.num_rows - NEIGHBOURS))
-    return last
-
-
 def document_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(f"`{doc_id}`"), F.coalesce(F.col(f"`{text}`"), F.lit("")))
 
@@ -175,35 +166,24 @@ def repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> D
                         F.col(f"`{text}`").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     suffixes = map_batches(texts.select("doc", "text"), _suffixes, "core long, doc long, place int")
+    # 0 for cores whose suffixes are all compared with each other.
+    parts = F.when(F.col("n") > NEIGHBOURS + 1, F.ceil(F.col("n") / GROUP_ROWS)).otherwise(0).cast("int")
     recurring = (suffixes.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1")
-                 .select("core", (F.col("n") > NEIGHBOURS + 1).alias("many")))
+                 .select("core", parts.alias("parts")))
     per_doc = (suffixes.join(recurring, "core").groupBy("doc")
-               .agg(F.collect_set(F.struct("core", "place", "many")).alias("suffixes")))
-    context = (f"core long, doc long, id {id_type}, place int, many boolean, before int, "
+               .agg(F.collect_set(F.struct("core", "place", "parts")).alias("suffixes")))
+    context = (f"core long, doc long, id {id_type}, place int, parts int, before int, "
                "after int, words binary")
-    ordered = materialize(map_batches(texts.join(per_doc, "doc"), _in_context, context)
-                          .repartitionByRange("core", "doc", "place")
-                          .sortWithinPartitions("core", "doc", "place"))
-
-    # A task also needs the rows that end the task before it: a few from every task.
-    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = _last_rows(batches)
-        if last is not None:
-            part = pa.array([TaskContext.get().partitionId()] * last.num_rows, pa.int32())
-            yield from last.append_column("part", part).combine_chunks().to_batches()
-
-    edges = ordered.mapInArrow(ends, f"{context}, part int")
-    edges = edges.toArrow().sort_by([("part", "ascending"), ("core", "ascending"),
-                                     ("doc", "ascending"), ("place", "ascending")])
+    part = F.pmod("doc", F.greatest("parts", F.lit(1)))
+    ordered = (map_batches(texts.join(per_doc, "doc"), _in_context, context)
+               .repartition("core", part).sortWithinPartitions("core", "doc", "place"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = np.asarray(edges["part"])
-        earlier = int(np.searchsorted(part, TaskContext.get().partitionId()))
-        carry = edges.slice(max(0, earlier - NEIGHBOURS), min(earlier, NEIGHBOURS)).drop_columns("part")
+        carry = None  # the rows that end the batch before
         for batch in batches:
             if batch.num_rows:
                 new = pa.Table.from_batches([batch])
-                table = pa.concat_tables([carry.cast(new.schema), new])
+                table = new if carry is None else pa.concat_tables([carry, new])
                 yield from compare(table, batch.num_rows)
                 carry = table.slice(max(0, table.num_rows - NEIGHBOURS))
 
