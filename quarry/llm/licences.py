@@ -4,7 +4,7 @@ Blocks of text around words such as "licence" are compressed twice for every kno
 notice: alone and with the notice as a raw Zstandard dictionary.  The closer the wording,
 the more the dictionary saves, so the savings rank the notices.  The best few are then
 confirmed word by word: nearly all of the notice must be there in order, and none of the
-words that only this licence uses (its name or version) may be missing.
+names and versions that only this licence uses may be missing.
 
 Defined results: null counts as an empty text; a text without notices gives no row; each
 notice found gives one row, so repeated rows repeat theirs; notices don't overlap.
@@ -83,10 +83,12 @@ class Scanner:
             for text in texts:
                 words = _words(text)
                 raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                telling = {w for w in words if used_by[w] == 1 or any(c.isdigit() for c in w)}
+                telling = {w.lower() for w in _WORD.findall(text) if any(c.isdigit() for c in w)
+                           or used_by[w.lower()] == 1 and not w.islower()}
                 self._notices.append((licence, words, telling,
                                       zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
         self._longest = max(len(n[1]) for n in self._notices)
+        self._reach = max(len(text) for texts in notices.values() for text in texts)
 
     def scan(self, text: str) -> list[dict]:
         """The notices in ``text``, in order."""
@@ -97,7 +99,7 @@ class Scanner:
         for cue in _CUE.finditer(text):
             if cue.start() < done:
                 continue
-            line = max(text.rfind("\n", 0, cue.start()) + 1, done)
+            line = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - self._reach, done)
             words = []
             for m in _WORD.finditer(text, line):
                 if m.start() > cue.end() and len(words) > 2 * self._longest:

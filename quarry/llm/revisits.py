@@ -7,7 +7,7 @@ validators (payload digest, entity tag or modification date) agree.  Its headers
 of that response, updated with the few that a "not modified" answer may change.
 
 The search is an as-of join.  To keep a URL that holds a large part of all captures from
-ending in one task, each URL is cut into time spans of ``span``.  Within a span a window
+ending in one task, each URL is cut into time spans of ``span_seconds``.  Within a span a window
 finds the latest response; across spans only the last response of each is passed on.
 
 Defined results: captures without URL or time stay unresolved, as do revisits without an
@@ -41,7 +41,7 @@ def _tag(headers: Column, name: str) -> Column:
     return F.regexp_replace(headers[name], r"^W/", "")
 
 
-def resolve(captures: DataFrame, *, span: str = "1 hour") -> DataFrame:
+def resolve(captures: DataFrame, *, span_seconds: int = 3600) -> DataFrame:
     """``captures`` needs ``record_id``, ``url``, ``captured_at``, ``kind`` (``response`` or
     ``revisit``), ``status``, ``headers`` (map with names in lower case) and ``digest``.
 
@@ -53,8 +53,8 @@ def resolve(captures: DataFrame, *, span: str = "1 hour") -> DataFrame:
     rows = captures.select(
         "record_id", canonical_url(F.col("url")).alias("canonical_url"), at.alias("at"), "kind",
         "status", "headers", "digest",
-        F.window(F.col("captured_at").cast("timestamp"), span)["start"].alias("span"))
-    is_full = (F.col("kind") == "response") & (F.col("status") == 200)
+        F.floor(at / (span_seconds * 1_000_000)).alias("span"))
+    is_full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("at").isNotNull()
     response = F.when(is_full, F.struct("record_id", "at", "headers", "digest"))
     order = F.when(is_full, F.struct("at", "record_id"))
     here = (Window.partitionBy("canonical_url", "span").orderBy("at")
