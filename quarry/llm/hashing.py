@@ -9,7 +9,7 @@ from quarry.llm.tables import Recent
 
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _INVERSE = pow(_FACTOR, -1, 2 ** 64)
-_word_hash = Recent(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")), 300_000)
+_word_hash = Recent(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")), 100_000)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from quarry.session import checkpoint_root
 
+SLICE_ROWS = 500
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it from
@@ -20,15 +22,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None],
                 schema: StructType | str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``.
+    """Apply ``fn`` to every Arrow batch of ``df``, ``SLICE_ROWS`` rows at a time, which
+    bounds what a task holds beside the batch itself.
 
     ``fn`` returns a dict with one array (Arrow, numpy or list) per output column, or
     None for no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = fn(batch)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                out = fn(batch.slice(start, SLICE_ROWS))
                 if out is not None:
                     yield pa.RecordBatch.from_pydict(out)
     return df.mapInArrow(run, schema)
