@@ -20,16 +20,17 @@ JSON_WHITESPACE = " \t\n\r"
 def parse_object(body: str | Column) -> Column:
     """VARIANT of a body that is one complete JSON object, else null.
 
-    The text must parse, start with an opening brace and end with a closing one (white
-    space aside).  The parser stops after the first value, so the end test rejects
-    trailing text; the start test rejects arrays and scalars without building a type
-    description of the whole document.
+    Spark's parser stops after the first value and ignores what follows.  So the body is
+    parsed as the first element of an array whose second element is the body's own hash:
+    anything after the object breaks the array or moves the hash.  An object that names a
+    field twice counts as malformed, because it doesn't say which value is meant.
     """
     text = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(text)
-    braced = (F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
-              & F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}"))
-    return F.when(braced & parsed.isNotNull(), parsed)
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    complete = (F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+                & (F.try_variant_get(pair, "$[1]", "bigint") == mark))
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -51,17 +52,15 @@ def integer_field(v: Column, path: str) -> Column:
 def decimal_field(v: Column, path: str, precision: int = 12, scale: int = 2) -> Column:
     """A JSON number, or a string holding a decimal number, rounded half up.
 
-    Numbers and numeric strings go through an exact decimal with plenty of scale
-    before rounding, so 0.125 becomes 0.13.  Anything else, or a value too large for
+    The number's text is cast once, so it is rounded once: 0.125 becomes 0.13 and
+    0.00499 becomes 0.00.  Anything else, or a value too large for
     decimal(precision, scale), gives null.
     """
     kind = json_type(v, path)
     text = F.try_variant_get(v, path, "string")
     numeric = (kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL")
                | kind.isin("DOUBLE", "FLOAT") | (kind == "STRING"))
-    wide = text.try_cast(DecimalType(38, 18))
-    rounded = F.round(wide, scale)
-    return F.when(numeric, rounded.try_cast(DecimalType(precision, scale)))
+    return F.when(numeric, text.try_cast(DecimalType(precision, scale)))
 
 
 def array_length(v: Column, path: str) -> Column:

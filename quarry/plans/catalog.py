@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, relations, retrieval, star, table_work
+from quarry.plans import analytics, customers, relations, retrieval, star, table_work
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,4 +49,9 @@ JOBS: dict[str, Job] = {
     "order_rule_violations": relations.order_rule_violations,
     "orders_with_lines": relations.orders_with_lines,
     "order_lines_flattened": relations.order_lines_flattened,
+    "account_history": customers.account_history,
+    "cohort_retention": customers.cohort_retention,
+    "daily_funnel": customers.daily_funnel,
+    "order_reconciliation": customers.order_reconciliation,
+    "product_affinity": customers.product_affinity,
 }

@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Removes a checkpoint once nothing refers to it; must be set before the session starts.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -60,5 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one job's output."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, unique folder for one job's output.
+
+    It lies in the folder that ``spark.quarry.output.dir`` names, or else beside the
+    checkpoints in the shared checkpoint folder.
+    """
+    root = spark.conf.get("spark.quarry.output.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

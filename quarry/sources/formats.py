@@ -7,8 +7,8 @@ timestamps keep microseconds and decimals are written as plain text.
 
 CSV writes null as an empty field and the empty string as ``""``.  The reader would
 turn both into null, so it reads a quoted empty field as a NUL character and the
-declared string columns map that back to the empty string.  (A stored value that is
-exactly one NUL character would read back as empty.)
+declared string columns map that back to the empty string.  Values that start with a NUL
+character themselves are written with one more, which reading takes off again.
 """
 
 from __future__ import annotations
@@ -48,10 +48,16 @@ READ_OPTIONS = {
 def write_partitioned(df: DataFrame, path: str, fmt: str, partition_by: list[str]) -> None:
     """Write ``df`` to a new folder, one sub-folder per value of ``partition_by``.
 
-    There is no shuffle: each task sorts its rows by the partition columns and writes
-    one file per value it holds, so a large value is still written by many tasks.
+    Rows are first brought together by the partition columns, and adaptive execution
+    splits large values over several tasks: the number of files follows the size of the
+    data, not the number of tasks that read it.
     """
-    (df.write.mode("errorifexists").partitionBy(*partition_by)
+    if fmt == "csv":
+        marked = {f.name: F.when(F.col(f.name).startswith(_EMPTY_MARK),
+                                 F.concat(F.lit(_EMPTY_MARK), f.name)).otherwise(F.col(f.name))
+                  for f in df.schema if isinstance(f.dataType, StringType) and f.name not in partition_by}
+        df = df.withColumns(marked) if marked else df
+    (df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
        .options(**WRITE_OPTIONS[fmt]).format(fmt).save(path))
 
@@ -68,6 +74,6 @@ def read_declared(spark: SparkSession, path: str, fmt: str, schema: StructType)
     for f in schema.fields:
         c = F.col(f.name)
         if fmt == "csv" and isinstance(f.dataType, StringType):
-            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+            c = F.when(c.startswith(_EMPTY_MARK), F.substring(c, 2, 2 ** 31 - 1)).otherwise(c).alias(f.name)
         columns.append(c)
     return df.select(*columns)

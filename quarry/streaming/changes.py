@@ -1,12 +1,13 @@
 """Apply account change batches to the account snapshot as they arrive.
 
-Change files land in a folder; a file-source stream picks them up, and every
-micro-batch is applied with the same upsert as the batch job: valid changes replace
-or insert accounts, null and repeated keys go to quarantine.  Each micro-batch writes
-a complete new snapshot version, ``<out_root>/snapshots/v<n>``, read by the next
-batch.  Version n+1 depends only on version n and batch n, and a retried batch
-overwrites its own version with the same rows, so the stream is exactly-once
-end to end.
+Each file that lands in the folder is one change batch, applied with the same upsert as
+the batch job: valid changes replace or insert accounts, null and repeated keys go to
+quarantine.  Files are taken one at a time, oldest first, so the result doesn't depend on
+when they arrive or how many wait.  Every file gives a complete new snapshot version,
+``<out_root>/snapshots/v<n>``, read by the next one.  Version n+1 depends only on version n
+and file n, and a retried file overwrites its own version with the same rows.  The stream
+remembers the files it has applied in ``<out_root>/_checkpoint``, so a restart goes on from
+the latest version.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.changes import plan_upsert
-from quarry.session import new_output_dir
 from quarry.sources import schemas
 
 ACCOUNT_VALUES = ["name", "nation_key", "balance", "segment"]
@@ -27,18 +27,17 @@ def snapshot_version_path(out_root: str, version: int) -> str:
 
 def start_account_change_stream(spark: SparkSession, snapshot_path: str, changes_dir: str,
                                 out_root: str, *, checkpoint_location: str | None = None,
-                                files_per_batch: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Start the stream; returns the running query.
 
-    ``snapshot_path`` is the starting snapshot (never modified).  Batch n reads
+    ``snapshot_path`` is the starting snapshot (never modified).  File n (from 0) reads
     version n (version 0 is the starting snapshot) and writes version n + 1,
     ``<out_root>/rejected/batch=<n>`` and ``<out_root>/reports/batch=<n>``.
     Files are taken in order of modification time, oldest first.  With
     ``available_now`` the query processes the files present and stops.
     """
     changes = (spark.readStream.schema(schemas.ACCOUNT_UPDATES)
-               .option("maxFilesPerTrigger", files_per_batch or 1000)
+               .option("maxFilesPerTrigger", 1)
                .parquet(changes_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +48,7 @@ def start_account_change_stream(spark: SparkSession, snapshot_path: str, changes
         plan.rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/batch={batch_id}")
         plan.report.write.mode("overwrite").json(f"{out_root}/reports/batch={batch_id}")
 
-    location = checkpoint_location or new_output_dir(spark, "account-change-stream")
+    location = checkpoint_location or f"{out_root.rstrip('/')}/_checkpoint"
     writer = (changes.writeStream.foreachBatch(apply)
               .option("checkpointLocation", location))
     writer = writer.trigger(availableNow=True) if available_now else writer

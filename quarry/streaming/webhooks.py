@@ -1,23 +1,23 @@
 """Turn arriving webhook deliveries into typed rows, once per delivery.
 
-Deliveries land as Parquet files.  A re-delivery repeats the whole row, usually soon
-after the first one, so the stream drops repeats of a ``payload_id`` with
-``dropDuplicatesWithinWatermark``: the state keeps each id until the watermark on
-``received_at`` has passed it by ``redelivery_window``, which bounds the state by the
-traffic of that window instead of the whole history.  A re-delivery arriving later
-than that is written again rather than lost; a reader that needs exactly one row per
-id can de-duplicate the output folder in batch.
+Deliveries land as Parquet files.  A re-delivery repeats the whole row, at any later time.
+Each micro-batch is reduced to one row per ``payload_id``, and ids that earlier batches
+have written are left out; only the id column of the output is read for that.  A first
+delivery is written however late it comes.
+
+Batch n writes ``<out_dir>/batch=<n>``, and a retried batch overwrites its own folder.  The
+stream remembers the files it has read in ``<out_dir>/_checkpoint``, so a restart neither
+loses nor repeats anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from quarry.plans.analytics import typed_webhook_fields
-from quarry.session import new_output_dir
 
 PAYLOADS = StructType([
     StructField("payload_id", LongType()),
@@ -29,22 +29,23 @@ PAYLOADS = StructType([
 
 
 def start_webhook_stream(spark: SparkSession, deliveries_dir: str, out_dir: str, *,
-                         redelivery_window: str = "2 days",
                          checkpoint_location: str | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the stream; rows of (payload_id, source, received_at, typed fields) are
-    appended to ``out_dir`` as Parquet.  With ``available_now`` the query processes
-    the files present and stops."""
-    deliveries = spark.readStream.schema(PAYLOADS).parquet(deliveries_dir)
-    # Watermarks need a zoned timestamp; the zone-less receive time is read as a wall
-    # clock in the session zone (exact with the recommended UTC session).
-    unique = (deliveries.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-              .withWatermark("_event_time", redelivery_window)
-              .dropDuplicatesWithinWatermark(["payload_id"])
-              .drop("_event_time"))
-    typed = typed_webhook_fields(unique, keep=["source", "received_at"])
-    location = checkpoint_location or new_output_dir(spark, "webhook-stream")
-    writer = (typed.writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", location))
+    added to ``out_dir`` as Parquet.  With ``available_now`` the query processes the
+    files present and stops."""
+    out_dir = out_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["payload_id"])
+        if batch_id > 0:
+            written = (batch.sparkSession.read.schema("payload_id long, batch int").parquet(out_dir)
+                       .filter(F.col("batch") < batch_id).select("payload_id"))
+            new = new.join(written, "payload_id", "left_anti")
+        (typed_webhook_fields(new, keep=["source", "received_at"])
+         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
+
+    writer = (spark.readStream.schema(PAYLOADS).parquet(deliveries_dir).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint_location or f"{out_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

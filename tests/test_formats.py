@@ -32,3 +32,14 @@ def test_round_trip_is_exact(spark):
         back = formats.read_declared(spark, path, fmt, schemas.ORDER_HEADERS)
         assert back.schema == schemas.ORDER_HEADERS, fmt
         assert sorted(back.collect()) == sorted(df.collect()), fmt
+
+
+def test_values_that_start_with_nul(spark, tmp_path):
+    from quarry.sources import formats
+
+    values = ["\0", "\0\0a", "", None, "a\0"]  # made up for the test
+    df = spark.createDataFrame(list(enumerate(values)), "id int, v string").selectExpr("id", "v", "id % 2 as part")
+    for fmt in formats.FORMATS:
+        formats.write_partitioned(df, f"{tmp_path}/{fmt}", fmt, ["part"])
+        back = formats.read_declared(spark, f"{tmp_path}/{fmt}", fmt, df.select("id", "v").schema)
+        assert {r.id: r.v for r in back.collect()} == dict(enumerate(values))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from quarry.plans import analytics, relations, retrieval, star, statement, table_work
+from quarry.plans import analytics, customers, relations, retrieval, star, statement, table_work
 from tests.oracle import assert_same_rows, duckdb_over
 
 JOBS = {
@@ -48,6 +48,11 @@ JOBS = {
     "account_directory": retrieval.account_directory,
     "dormant_accounts": retrieval.dormant_accounts,
     "fulfilment_times": analytics.fulfilment_times,
+    "account_history": customers.account_history,
+    "cohort_retention": customers.cohort_retention,
+    "daily_funnel": customers.daily_funnel,
+    "order_reconciliation": customers.order_reconciliation,
+    "product_affinity": customers.product_affinity,
 }
 
 SAMPLES = ["sf0.01", "odd"]

@@ -59,3 +59,19 @@ def test_invalid_bodies_give_nulls(spark):
         r = got[i]
         assert r.ok is False
         assert (r.event, r.ref, r.amount, r.n_tags, r.note) == (None,) * 5
+
+
+def test_text_after_the_object_and_rounding(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions import json as jf
+
+    # bodies corrupted on purpose
+    bad = ['{"event":"a"}}', '{"event":"a"}{"event":"b"}', '{"event":"a"} x }', '{"event":"a"},{"event":"b"}',
+           '{"event":"a","event":"b"}', '[{"event":"a"}]', '{"event":"a"', '{"a":1},7', "", "null"]
+    good = {'{"amount":0.00499999999999999999999}': "0.00", ' {"amount":"0.125"}\n': "0.13", '{"amount":-0.125}': "-0.13"}
+    df = spark.createDataFrame([(b,) for b in [*bad, *good]], "body string")
+    v = jf.parse_object("body")
+    rows = df.select("body", v.isNotNull().alias("ok"), jf.decimal_field(v, "$.amount").alias("amount")).collect()
+    assert {r.body: r.ok for r in rows} == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}
+    assert {r.body: str(r.amount) for r in rows if r.ok} == good

@@ -42,7 +42,7 @@ def test_stream_equals_sequential_upserts(spark):
         os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
     query = start_account_change_stream(spark, f"{root}/start", f"{root}/incoming",
-                                        f"{root}/out", files_per_batch=1)
+                                        f"{root}/out")
     query.awaitTermination(120)
 
     expected = snapshot
@@ -79,7 +79,41 @@ def test_webhook_stream_writes_each_delivery_once(spark):
     query = start_webhook_stream(spark, f"{root}/incoming", f"{root}/out")
     query.awaitTermination(120)
 
-    got = spark.read.parquet(f"{root}/out").drop("source", "received_at")
+    got = spark.read.parquet(f"{root}/out").drop("source", "received_at", "batch")
     expected = typed_webhook_fields(spark.createDataFrame(rows, PAYLOADS)).distinct()
     assert sorted(got.collect()) == sorted(expected.collect())
     assert got.count() == 4
+
+
+def _deliver(spark, root, name, rows):
+    """Adds made-up deliveries of (id, day) as one file."""
+    from quarry.streaming.webhooks import PAYLOADS
+    full = [(k, k, "web", dt.datetime(2024, 1, 1) + dt.timedelta(days=day), '{"event": "paid"}') for k, day in rows]
+    spark.createDataFrame(full, PAYLOADS).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+
+
+def test_webhooks_late_and_after_a_restart(spark):
+    from quarry.streaming import start_webhook_stream
+
+    root = tempfile.mkdtemp(prefix="quarry-webhooks-")
+    for rows in ([(1, 150), (2, 151)],   # deliveries of June
+                 [(3, 1), (1, 150)],     # a first delivery of January and a re-delivery, both late
+                 [(4, 160), (3, 1), (4, 160)]):
+        _deliver(spark, root, "incoming", rows)
+        start_webhook_stream(spark, f"{root}/incoming", f"{root}/out").awaitTermination(120)
+    ids = [r.payload_id for r in spark.read.parquet(f"{root}/out").collect()]
+    assert sorted(ids) == [1, 2, 3, 4]
+
+
+def test_changes_go_on_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="quarry-stream-")
+    spark.createDataFrame([(1, "a", 1, Decimal("1.00"), "retail", T0, T0)], schemas.ACCOUNTS) \
+         .write.parquet(f"{root}/start")
+    for k, name in enumerate(["x", "y", "z"]):
+        # the same account changes in every file; the last two files wait together
+        spark.createDataFrame([_change(k, 1, name, k), _change(10 + k, 5 + k, name, k)],
+                              schemas.ACCOUNT_UPDATES).coalesce(1).write.mode("append").parquet(f"{root}/incoming")
+        if k != 1:
+            start_account_change_stream(spark, f"{root}/start", f"{root}/incoming", f"{root}/out").awaitTermination(120)
+    last = {r.account_id: r.name for r in spark.read.parquet(snapshot_version_path(f"{root}/out", 3)).collect()}
+    assert last == {1: "z", 5: "x", 6: "y", 7: "z"}
