@@ -1,7 +1,7 @@
 """Jobs over the order-management and star-schema tables.
 
 Every job is a function ``job(spark, base_dir) -> DataFrame`` that reads the tables
-it needs from ``base_dir`` and returns a lazy result.  Jobs that write (exports,
+it needs from ``base_dir`` and returns a DataFrame.  Jobs that write (exports,
 upserts, deletes) write to new folders under the shared checkpoint folder and return
 what they read back.  Each job with a SQL statement of its result has it beside the
 code in ``quarry/plans/sql/<job>.sql``; :func:`statement` loads it.

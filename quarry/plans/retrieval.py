@@ -121,7 +121,7 @@ def largest_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 def buyers_2024_vs_2025(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts buying in 2024 (A) and 2025 (B), compared as sets and as bags of
-    orders.  Both years come from one scan, with the range pushed to the reader."""
+    orders.  The range of years is pushed to the reader."""
     h = (_headers(spark, base_dir)
          .filter((F.col("order_ts") >= F.lit("2024-01-01").cast("timestamp_ntz"))
                  & (F.col("order_ts") < F.lit("2026-01-01").cast("timestamp_ntz")))
