@@ -12,10 +12,12 @@ the process is split into strips of doubling height, so a count of thousands cos
 strips.  Points later than the time by which all slots are surely filled aren't drawn.
 
 *Candidates.*  Equal texts are first joined into one node.  Nodes that agree in all slots
-of a band share a bucket.  In each bucket every node is compared with the ``HUBS`` nodes
-that share most buckets with others: these stand in the middle of their group.  That
-keeps the work in proportion to the bucket; buckets of up to ``HUBS + 1`` nodes are
-compared in full.
+of a band share a bucket.  In each bucket every node is first compared with the ``HUBS``
+nodes that share most buckets with others: these stand in the middle of their group, so
+most of a large group is joined by work in proportion to the bucket.  Where nodes of a
+bucket are still in different components, those outside the largest one are compared with
+all nodes of the others.  So no link between components is missed, and links within one
+are never listed in full.
 
 *Verification.*  Pairs whose signatures agree well enough are checked on the whole texts.
 
@@ -41,6 +43,7 @@ WINDOW = 5
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 HUBS = 5
+TASK_PAIRS = 2_000_000  # pairs of one bucket that a task compares
 SLACK = 0.15  # four standard deviations of the similarity that a signature estimates
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -169,15 +172,17 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def links(docs: DataFrame, *, text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """Pairs ``a`` < ``b`` of text keys whose texts are at least ``similarity`` alike."""
-    texts = docs.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text"))
-    nodes = materialize(_signatures(texts).filter("length(signature) > 0").dropDuplicates(["key"]))
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket`` and ``key`` of every node that shares a bucket, with the bucket's ``size``."""
     band = [F.xxhash64(F.lit(b), F.expr(f"substring(signature, {4 * BAND_SLOTS * b + 1}, {4 * BAND_SLOTS})"))
             for b in range(BANDS)]
     bands = nodes.select("key", F.explode(F.array(*band)).alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(bands.join(shared, "bucket"))
+    return materialize(bands.join(shared, "bucket"))
+
+
+def _near_hubs(nodes: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Pairs of a node and a hub of one of its buckets whose signatures agree."""
     central = members.groupBy("key").agg(F.sum("size").alias("met"))
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "key")
     hubs = (members.join(central, "key").withColumn("place", F.row_number().over(order))
@@ -185,26 +190,64 @@ def links(docs: DataFrame, *, text: str = "text", similarity: float = 0.8) -> Da
     pairs = (members.join(hubs, "bucket").filter("key <> hub")
              .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
              .distinct())
-    near = (pairs.join(nodes.select(F.col("key").alias("a"), F.col("signature").alias("s")), "a")
+    return (pairs.join(nodes.select(F.col("key").alias("a"), F.col("signature").alias("s")), "a")
             .join(nodes.select(F.col("key").alias("b"), F.col("signature").alias("t")), "b")
-            .filter(_agreement("s", "t") >= similarity - SLACK).select("a", "b"))
+            .filter(_agreement("s", "t") >= least).select("a", "b"))
+
+
+def _near_strangers(nodes: DataFrame, members: DataFrame, root: DataFrame, least: float) -> DataFrame:
+    """Pairs whose signatures agree and that share a bucket, but no component of ``root``.
+
+    Every node outside a bucket's largest component meets the nodes of the others.  Pairs
+    are filtered where they arise; a bucket with many is dealt to several tasks.
+    """
+    placed = materialize(
+        members.filter(F.col("size") > HUBS + 1).join(root.withColumnRenamed("node", "key"), "key", "left")
+        .select("bucket", "key", "size", F.coalesce("root", "key").alias("root")))
+    largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.first("size").alias("size"))
+               .filter("main.n < size"))
+    tasks = F.ceil((F.col("size") - F.col("main.n")) * F.col("size") / TASK_PAIRS).cast("int")
+    apart = (placed.drop("size").join(largest.select("bucket", F.col("main.root").alias("main"),
+                                                     tasks.alias("tasks")), "bucket")
+             .join(nodes, "key"))
+    outside = apart.filter("root <> main").select(
+        "bucket", F.pmod(F.xxhash64("key"), "tasks").cast("int").alias("task"), F.col("key").alias("a"),
+        F.col("root").alias("root_a"), F.col("signature").alias("s"))
+    others = apart.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("key").alias("b"),
+        F.col("root").alias("root_b"), F.col("signature").alias("t"), (F.col("root") == F.col("main")).alias("inside"))
+    return (outside.join(others, ["bucket", "task"]).filter("root_a <> root_b and (inside or a < b)")
+            .filter(_agreement("s", "t") >= least).select("a", "b", "root_a", "root_b").distinct())
+
+
+def _alike(near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``near`` whose texts ``a`` and ``b`` are at least ``similarity`` alike."""
     near = materialize(near)
     involved = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
     whole = materialize(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]))
     return (near.join(whole.select(F.col("key").alias("a"), F.col("text").alias("s")), "a")
             .join(whole.select(F.col("key").alias("b"), F.col("text").alias("t")), "b")
-            .filter(_text_similarity("s", "t") >= similarity).select("a", "b"))
+            .filter(_text_similarity("s", "t") >= similarity).select(near.columns))
 
 
 def groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
            similarity: float = 0.8) -> DataFrame:
     """One row per document: its id, ``text_key`` and ``class_id``, the smallest id of its
     group (null if no member has an id); documents without near copies are alone."""
-    root = components(links(docs, text=text, similarity=similarity))
+    texts = docs.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text"))
+    nodes = materialize(_signatures(texts).filter("length(signature) > 0").dropDuplicates(["key"]))
+    members, least = _buckets(nodes), similarity - SLACK
+    root = components(_alike(_near_hubs(nodes, members, least), texts, similarity))
+    late = _alike(_near_strangers(nodes, members, root, least), texts, similarity)
+    joined = components(late.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+
     rows = docs.select(F.col(f"`{doc_id}`").alias(doc_id), text_key(text).alias("text_key"))
     per_text = rows.groupBy("text_key").agg(F.min(doc_id).alias("first"))
-    rooted = (per_text.join(root, per_text.text_key == root.node, "left")
-              .withColumn("root", F.coalesce("root", "text_key")).drop("node"))
+    part = (per_text.join(root, per_text.text_key == root.node, "left")
+            .select("text_key", "first", F.coalesce("root", "text_key").alias("part")))
+    rooted = (part.join(joined, part.part == joined.node, "left")
+              .select("text_key", "first", F.coalesce("root", "part").alias("root")))
     classes = rooted.groupBy("root").agg(F.min("first").alias("class_id"))
     named = rooted.join(classes, "root").select("text_key", "class_id", "root")
     return rows.join(named, "text_key").select(doc_id, "class_id", "text_key", "root")

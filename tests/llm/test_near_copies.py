@@ -64,3 +64,18 @@ def test_empty_table_and_null_ids(spark):
     assert near.groups(docs).count() == 3
     assert near.keep_one(docs).count() == 2
     assert near.groups(docs.limit(0)).count() == 0
+
+
+def test_links_between_outer_texts_of_a_large_bucket_are_found(spark, monkeypatch):
+    """A chain of texts, each like its neighbours only, around one hub per bucket."""
+    monkeypatch.setattr(near, "HUBS", 1)
+    monkeypatch.setattr(near, "TASK_PAIRS", 50)
+    rng = random.Random(5)
+    words = [rng.choice(WORDS) for _ in range(300)]
+    texts = []
+    for k in range(40):  # every step replaces one more word, far from those before it
+        words[(k * 7) % 300] = f"step{k}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near.similarity_of(texts[0], texts[-1]) < 0.5
+    assert {r.class_id for r in near.groups(docs).collect()} == {0}
