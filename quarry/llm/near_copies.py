@@ -15,9 +15,9 @@ strips.  Points later than the time by which all slots are surely filled aren't
 of a band share a bucket.  In each bucket every node is first compared with the ``HUBS``
 nodes that share most buckets with others: these stand in the middle of their group, so
 most of a large group is joined by work in proportion to the bucket.  Where nodes of a
-bucket are still in different components, those outside the largest one are compared with
-all nodes of the others.  So no link between components is missed, and links within one
-are never listed in full.
+bucket are still in different components, they are compared across components if they
+share one of their rarest windows, as all texts that are alike do.  So no link between
+components is missed, and links within one are never listed in full.
 
 *Verification.*  Pairs whose signatures agree well enough are checked on the whole texts.
 
@@ -43,7 +43,7 @@ WINDOW = 5
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 HUBS = 5
-TASK_PAIRS = 2_000_000  # pairs of one bucket that a task compares
+TASK_PAIRS = 2_000_000  # pairs that share one window and meet in one task
 SLACK = 0.15  # four standard deviations of the similarity that a signature estimates
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -181,7 +181,14 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return materialize(bands.join(shared, "bucket"))
 
 
-def _near_hubs(nodes: DataFrame, members: DataFrame, least: float) -> DataFrame:
+def _agreeing(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose signatures don't rule out that they are alike."""
+    return (pairs.join(nodes.select(F.col("key").alias("a"), F.col("signature").alias("s")), "a")
+            .join(nodes.select(F.col("key").alias("b"), F.col("signature").alias("t")), "b")
+            .filter(_agreement("s", "t") >= similarity - SLACK).select(pairs.columns))
+
+
+def _near_hubs(nodes: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a node and a hub of one of its buckets whose signatures agree."""
     central = members.groupBy("key").agg(F.sum("size").alias("met"))
     order = Window.partitionBy("bucket").orderBy(F.desc("met"), "key")
@@ -190,35 +197,74 @@ def _near_hubs(nodes: DataFrame, members: DataFrame, least: float) -> DataFrame:
     pairs = (members.join(hubs, "bucket").filter("key <> hub")
              .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
              .distinct())
-    return (pairs.join(nodes.select(F.col("key").alias("a"), F.col("signature").alias("s")), "a")
-            .join(nodes.select(F.col("key").alias("b"), F.col("signature").alias("t")), "b")
-            .filter(_agreement("s", "t") >= least).select("a", "b"))
+    return _agreeing(pairs, nodes, similarity)
 
 
-def _near_strangers(nodes: DataFrame, members: DataFrame, root: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree and that share a bucket, but no component of ``root``.
+def _rare_windows(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest windows of every text: ``window``, ``key``, ``n`` (the size of its
+    bag) and ``after``, how many windows of the bag are more common.
 
-    Every node outside a bucket's largest component meets the nodes of the others.  Pairs
-    are filtered where they arise; a bucket with many is dealt to several tasks.
+    Texts alike share ``similarity`` of each one's windows, so they share one of the rest and
+    one more, whatever order the windows are taken in.  Copies of a window count as others.
+    """
+    def run(batch: pa.RecordBatch) -> dict | None:
+        bags = [bag(t) for t in strings(batch.column(1))]
+        sizes = [int(c.sum()) for _, c in bags]
+        copy = [np.arange(n) - np.repeat(np.cumsum(c) - c, c) for (_, c), n in zip(bags, sizes)]
+        windows = [mix(np.repeat(w, c) + k.astype(np.uint64)) for (w, c), k in zip(bags, copy)]
+        return {"key": batch.column(0).take(pa.array(np.repeat(np.arange(len(bags)), sizes))),
+                "n": pa.array(np.repeat(sizes, sizes), pa.int32()),
+                "window": np.concatenate(windows).view(np.int64)}
+
+    windows = map_batches(texts, run, "key binary, n int, window long")
+    found_in = windows.groupBy("window").agg(F.count("*").alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("texts", "window"))
+    return (windows.join(found_in, "window").withColumn("rank", rank)
+            .filter((F.col("texts") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1))
+            .select("window", "key", "n", (F.col("n") - F.col("rank")).alias("after")))
+
+
+def _apart(placed: DataFrame, by: str) -> DataFrame:
+    """Each ``by`` whose nodes lie in several components: its ``main`` one, which has the
+    most of its nodes, how many it has (``inside``) and the number of all (``size``)."""
+    return (placed.groupBy(by, "root").agg(F.count("*").alias("n")).groupBy(by)
+            .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("size"))
+            .filter("most.n < size").select(by, F.col("most.root").alias("main"),
+                                            F.col("most.n").alias("inside"), "size"))
+
+
+def _near_strangers(texts: DataFrame, nodes: DataFrame, members: DataFrame, root: DataFrame,
+                    similarity: float) -> DataFrame:
+    """Pairs that can be alike, from buckets whose nodes lie in several components of ``root``.
+
+    The nodes of these buckets meet where they share a rare window: there, every node outside
+    the largest component is paired with those of the others.  A window with many such pairs
+    is dealt to several tasks.
     """
-    placed = materialize(
-        members.filter(F.col("size") > HUBS + 1).join(root.withColumnRenamed("node", "key"), "key", "left")
-        .select("bucket", "key", "size", F.coalesce("root", "key").alias("root")))
-    largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-               .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.first("size").alias("size"))
-               .filter("main.n < size"))
-    tasks = F.ceil((F.col("size") - F.col("main.n")) * F.col("size") / TASK_PAIRS).cast("int")
-    apart = (placed.drop("size").join(largest.select("bucket", F.col("main.root").alias("main"),
-                                                     tasks.alias("tasks")), "bucket")
-             .join(nodes, "key"))
-    outside = apart.filter("root <> main").select(
-        "bucket", F.pmod(F.xxhash64("key"), "tasks").cast("int").alias("task"), F.col("key").alias("a"),
-        F.col("root").alias("root_a"), F.col("signature").alias("s"))
-    others = apart.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("key").alias("b"),
-        F.col("root").alias("root_b"), F.col("signature").alias("t"), (F.col("root") == F.col("main")).alias("inside"))
-    return (outside.join(others, ["bucket", "task"]).filter("root_a <> root_b and (inside or a < b)")
-            .filter(_agreement("s", "t") >= least).select("a", "b", "root_a", "root_b").distinct())
+    rooted = root.withColumnRenamed("node", "key")
+    own_root = F.coalesce("root", "key").alias("root")
+    placed = materialize(members.filter(F.col("size") > HUBS + 1).join(rooted, "key", "left")
+                         .select("bucket", "key", own_root))
+    unsettled = placed.join(_apart(placed, "bucket"), "bucket").select("key", "root").distinct()
+    whole = texts.join(unsettled, "key", "left_semi").dropDuplicates(["key"])
+    rare = materialize(_rare_windows(whole, similarity).join(unsettled, "key"))
+    tasks = F.ceil((F.col("size") - F.col("inside")) * F.col("size") / TASK_PAIRS).cast("int")
+    met = rare.join(_apart(rare, "window").select("window", "main", tasks.alias("tasks")), "window")
+    outside = met.filter("root <> main").select(
+        "window", F.pmod(F.xxhash64("key"), "tasks").cast("int").alias("task"),
+        F.col("key").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("after").alias("after_a"))
+    others = met.select(
+        "window", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("key").alias("b"),
+        F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("after").alias("after_b"))
+    # From the first window they share on, enough must be left for the overlap that is needed.
+    needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = (outside.join(others, ["window", "task"]).filter("root_a <> root_b")
+             .filter(F.least("after_a", "after_b") + 1 >= needed))
+    ordered = F.col("a") < F.col("b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                         F.when(ordered, F.col("root_a")).otherwise(F.col("root_b")).alias("root_a"),
+                         F.when(ordered, F.col("root_b")).otherwise(F.col("root_a")).alias("root_b"))
+    return _agreeing(pairs.distinct(), nodes, similarity)
 
 
 def _alike(near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -237,9 +283,9 @@ def groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     group (null if no member has an id); documents without near copies are alone."""
     texts = docs.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text"))
     nodes = materialize(_signatures(texts).filter("length(signature) > 0").dropDuplicates(["key"]))
-    members, least = _buckets(nodes), similarity - SLACK
-    root = components(_alike(_near_hubs(nodes, members, least), texts, similarity))
-    late = _alike(_near_strangers(nodes, members, root, least), texts, similarity)
+    members = _buckets(nodes)
+    root = components(_alike(_near_hubs(nodes, members, similarity), texts, similarity))
+    late = _alike(_near_strangers(texts, nodes, members, root, similarity), texts, similarity)
     joined = components(late.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
     rows = docs.select(F.col(f"`{doc_id}`").alias(doc_id), text_key(text).alias("text_key"))
