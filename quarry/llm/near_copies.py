@@ -217,10 +217,12 @@ def _rare_windows(texts: DataFrame, similarity: float) -> DataFrame:
                 "window": np.concatenate(windows).view(np.int64)}
 
     windows = map_batches(texts, run, "key binary, n int, window long")
-    found_in = windows.groupBy("window").agg(F.count("*").alias("texts"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("texts", "window"))
-    return (windows.join(found_in, "window").withColumn("rank", rank)
-            .filter((F.col("texts") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1))
+    shared = windows.groupBy("window").agg(F.count("*").alias("texts")).filter("texts > 1")
+    in_text = Window.partitionBy("key")
+    unique = F.col("n") - F.count("*").over(in_text)  # windows of one text only come first
+    rank = unique + F.row_number().over(in_text.orderBy("texts", "window"))
+    return (windows.join(shared, "window").withColumn("rank", rank)
+            .filter(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1)
             .select("window", "key", "n", (F.col("n") - F.col("rank")).alias("after")))
 
 
@@ -246,7 +248,7 @@ def _near_strangers(texts: DataFrame, nodes: DataFrame, members: DataFrame, root
     placed = materialize(members.filter(F.col("size") > HUBS + 1).join(rooted, "key", "left")
                          .select("bucket", "key", own_root))
     unsettled = placed.join(_apart(placed, "bucket"), "bucket").select("key", "root").distinct()
-    whole = texts.join(unsettled, "key", "left_semi").dropDuplicates(["key"])
+    whole = texts.join(unsettled, "key", "left_semi")
     rare = materialize(_rare_windows(whole, similarity).join(unsettled, "key"))
     tasks = F.ceil((F.col("size") - F.col("inside")) * F.col("size") / TASK_PAIRS).cast("int")
     met = rare.join(_apart(rare, "window").select("window", "main", tasks.alias("tasks")), "window")
@@ -269,11 +271,8 @@ def _near_strangers(texts: DataFrame, nodes: DataFrame, members: DataFrame, root
 
 def _alike(near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The rows of ``near`` whose texts ``a`` and ``b`` are at least ``similarity`` alike."""
-    near = materialize(near)
-    involved = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
-    whole = materialize(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]))
-    return (near.join(whole.select(F.col("key").alias("a"), F.col("text").alias("s")), "a")
-            .join(whole.select(F.col("key").alias("b"), F.col("text").alias("t")), "b")
+    return (near.join(texts.select(F.col("key").alias("a"), F.col("text").alias("s")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("t")), "b")
             .filter(_text_similarity("s", "t") >= similarity).select(near.columns))
 
 
@@ -284,6 +283,9 @@ def groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(text_key(text).alias("key"), F.col(f"`{text}`").alias("text"))
     nodes = materialize(_signatures(texts).filter("length(signature) > 0").dropDuplicates(["key"]))
     members = _buckets(nodes)
+    # Only these can have near copies, so later steps need not move the other texts.
+    texts = materialize(texts.join(members.select("key").distinct(), "key", "left_semi")
+                        .dropDuplicates(["key"]))
     root = components(_alike(_near_hubs(nodes, members, similarity), texts, similarity))
     late = _alike(_near_strangers(texts, nodes, members, root, similarity), texts, similarity)
     joined = components(late.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
