@@ -77,6 +77,7 @@ class BytePairCodec:
             if i in whole:  # others never appear in an encoding
                 self._matches.add_word(token, i)
         self._matches.make_automaton()
+        self._reach = max(map(len, self._id), default=1)  # no match is longer
         # Each token's length, and the longest other token that it begins with (or -1).
         self._length, self._shorter = [0] * size, [-1] * size
         for token, i in self._id.items():
@@ -143,7 +144,9 @@ class BytePairCodec:
         at, end, token = 0, len(letters), -1
         while at < end:
             if token < 0:
-                token = next(self._matches.iter_long(letters, at))[1]
+                # The automaton copies what it is given, so a long word goes in by pieces.
+                ahead = letters[at:at + self._reach]
+                token = next(self._matches.iter_long(ahead))[1]
             ahead = at + self._length[token]
             if ahead not in dead and (not tokens or self._compatible[tokens[-1], token]):
                 tokens.append(token)
