@@ -39,6 +39,13 @@ def test_round_trip(spark, tmp_path):
     assert found == [t for t in texts if t]
 
 
+@pytest.mark.parametrize("text", [
+    "", "word " * 50, "héé ab\u0301 <|endoftext|> x", " \n\t  a", "?!" * 5000, "a" * 200_000, " " * 2_000_000 + "x"])
+def test_fast_encoder_gives_the_same_ids(text):
+    vocabulary = bpe.read_vocabulary("byte_bpe_50k.json")
+    assert np.array_equal(sequences.encoder(vocabulary)(text), bpe.codec(vocabulary).encode(text))
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     out = sequences.write_in_training_order(docs, bpe.read_vocabulary("byte_bpe_50k.json"), str(tmp_path / "out"), key=3)
