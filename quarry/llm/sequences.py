@@ -38,6 +38,9 @@ from quarry.session import new_output_dir
 
 ROUNDS = 6
 ROWS_OUT = 1024  # sequences handed over at once
+# Packed sequences are written once and read once: large pages, pressed hard, save a tenth of them.
+PACKED_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9,
+                 "parquet.page.size": 4 << 20}
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -158,7 +161,7 @@ def write_in_training_order(docs: DataFrame, vocabulary_json: str, out_dir: str,
     end_id = codec(vocabulary_json).size - 1 if end_id is None else end_id
     packed_dir = new_output_dir(spark, "packed-sequences")
     pack(docs, vocabulary_json, length, end_id, doc_id=doc_id, text=text).write.parquet(
-        packed_dir, compression="zstd")
+        packed_dir, **PACKED_FORMAT)
     packed = spark.read.parquet(packed_dir)
     counts = dict(packed.groupBy("part").count().collect())  # one row per input partition
     parts = sorted(counts)
