@@ -160,8 +160,8 @@ def write_in_training_order(docs: DataFrame, vocabulary_json: str, out_dir: str,
     spark = docs.sparkSession
     end_id = codec(vocabulary_json).size - 1 if end_id is None else end_id
     packed_dir = new_output_dir(spark, "packed-sequences")
-    pack(docs, vocabulary_json, length, end_id, doc_id=doc_id, text=text).write.parquet(
-        packed_dir, **PACKED_FORMAT)
+    pack(docs, vocabulary_json, length, end_id, doc_id=doc_id, text=text).write.options(
+        **PACKED_FORMAT).parquet(packed_dir)
     packed = spark.read.parquet(packed_dir)
     counts = dict(packed.groupBy("part").count().collect())  # one row per input partition
     parts = sorted(counts)
