@@ -1,10 +1,10 @@
-"""Finding licence notices by conditional compression.
+"""Finding licence notices by word alignment and conditional compression.
 
-Blocks of text around words such as "licence" are compressed twice for every known
-notice: alone and with the notice as a raw Zstandard dictionary.  The closer the wording,
-the more the dictionary saves, so the savings rank the notices.  The best few are then
-confirmed word by word: nearly all of the notice must be there in order, and none of the
-names and versions that only this licence uses may be missing.
+The words around each "licence", "hereby" or "redistribution" are aligned with every known
+notice, across line breaks: nearly all of the notice must be there in order, and none of its
+names and versions may be missing.  Where several notices fit the same words, conditional
+compression decides: the words are compressed alone and with each notice as a raw Zstandard
+dictionary, and the notice that saves most bytes is the closest.
 
 Defined results: null counts as an empty text; a text without notices gives no row; each
 notice found gives one row, so repeated rows repeat theirs; notices don't overlap.
@@ -13,10 +13,10 @@ notice found gives one row, so repeated rows repeat theirs; notices don't overla
 from __future__ import annotations
 
 import re
-from collections import Counter
-from difflib import SequenceMatcher
+from bisect import bisect_right
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -60,87 +60,120 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
-CUES = ("licen", "permission is hereby", "redistribution and use")
-_CUE = re.compile("|".join(CUES), re.IGNORECASE)
-_WORD = re.compile(r"[\w.+-]*\w")
+_CUE = re.compile("licen|hereby|redistribution", re.IGNORECASE)
+_WORD = re.compile(r"\w+(?:[.+-]+\w+)*")
+# Words that name a licence; like versions, they may not be missing from a notice.
+NAMES = frozenset("mit apache gnu bsd mozilla creative commons cc".split())
 MAX_MISSING = 0.1  # share of a notice's words that may be missing
-CONFIRMED = 3  # notices that are compared word by word
+PIECE = 4096  # words aligned at a time
 LEVEL = 3
+_NEVER = 1_000_000  # cost of leaving out a word that must be there
 
 
 def _words(text: str) -> list[str]:
     return [w.lower() for w in _WORD.findall(text)]
 
 
+class Notice:
+    """One wording of a licence notice, as words and as a compression dictionary."""
+
+    def __init__(self, licence: str, text: str, numbers: dict[str, int]):
+        self.licence, self.words = licence, _words(text)
+        self.numbers = [numbers.setdefault(w, len(numbers) + 1) for w in self.words]
+        self.may_miss = int(MAX_MISSING * len(self.words))
+        self.may_add = int(MAX_MISSING * len(self.words) + 1)
+        self.costs = [_NEVER if not self.may_miss or w in NAMES or any(c.isdigit() for c in w) else 1
+                      for w in self.words]
+        self.needed = {n for n, c in zip(self.numbers, self.costs) if c == _NEVER}
+        raw = zstandard.ZstdCompressionDict(" ".join(self.words).encode(),
+                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
+
+    def find(self, spoken: np.ndarray) -> list[tuple[int, int, list[str], list[int]]]:
+        """Start, end, missing words and places of extra words wherever the notice fits."""
+        present = set(spoken.tolist())
+        if not self.needed <= present or len(set(self.numbers) - present) > self.may_miss:
+            return []
+        # cost[i, j]: fewest words missing or extra when the first i words end at place j
+        place = np.arange(len(spoken) + 1)
+        cost = np.zeros((len(self.words) + 1, len(place)), np.int64)
+        for i, (number, missing) in enumerate(zip(self.numbers, self.costs)):
+            row = cost[i] + missing
+            row[1:] = np.where(spoken == number, np.minimum(row[1:], cost[i, :-1]), row[1:])
+            cost[i + 1] = np.minimum.accumulate(row - place) + place
+        fits = np.flatnonzero(cost[-1] <= self.may_miss + self.may_add)
+        found = []
+        for ends in np.split(fits, np.flatnonzero(np.diff(fits) > 1) + 1):
+            if len(ends):
+                end = int(ends[cost[-1, ends].argmin()])
+                start, missing, extra = self._differences(cost, spoken, end)
+                if len(missing) <= self.may_miss and len(extra) <= self.may_add:
+                    found.append((start, end, missing, extra))
+        return found
+
+    def _differences(self, cost: np.ndarray, spoken: np.ndarray, j: int) -> tuple[int, list[str], list[int]]:
+        i, missing, extra = len(self.words), [], []
+        while i:
+            if j and spoken[j - 1] == self.numbers[i - 1] and cost[i, j] == cost[i - 1, j - 1]:
+                i, j = i - 1, j - 1
+            elif cost[i, j] == cost[i - 1, j] + self.costs[i - 1]:
+                i -= 1
+                missing.append(self.words[i])
+            else:
+                j -= 1
+                extra.append(j)
+        return j, missing[::-1], extra[::-1]
+
+
 class Scanner:
-    """Notices as compression dictionaries and word lists."""
+    """Finds the known notices in texts."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self._plain = zstandard.ZstdCompressor(level=LEVEL)
-        used_by = Counter(w for texts in notices.values() for w in {x for t in texts for x in _words(t)})
-        self._notices = []
-        for licence, texts in notices.items():
-            for text in texts:
-                words = _words(text)
-                raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                telling = {w.lower() for w in _WORD.findall(text) if any(c.isdigit() for c in w)
-                           or used_by[w.lower()] == 1 and not w.islower()}
-                self._notices.append((licence, words, telling,
-                                      zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
-        self._longest = max(len(n[1]) for n in self._notices)
-        self._reach = max(len(text) for texts in notices.values() for text in texts)
+        self._numbers: dict[str, int] = {}
+        self._notices = [Notice(licence, text, self._numbers)
+                         for licence, texts in notices.items() for text in texts]
+        self._reach = max(len(n.words) + n.may_add for n in self._notices)
 
     def scan(self, text: str) -> list[dict]:
         """The notices in ``text``, in order."""
-        folded = text.casefold()
-        if not any(c in folded for c in CUES):
+        cues = [m.start() for m in _CUE.finditer(text)]
+        if not cues:
             return []
-        found, done = [], 0
-        for cue in _CUE.finditer(text):
-            if cue.start() < done:
-                continue
-            line = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - self._reach, done)
-            words = []
-            for m in _WORD.finditer(text, line):
-                if m.start() > cue.end() and len(words) > 2 * self._longest:
-                    break
-                words.append(m)
-            best = None
-            end_of_line = text.find("\n", cue.end())
-            for end in {len(text) if end_of_line < 0 else end_of_line, words[-1].end()}:
-                best = max(filter(None, (best, self._best(text, line, end, words))),
-                           key=lambda n: n["saved"], default=None)
-            if best:
-                found.append(best)
-                done = best["end"]
-        return found
-
-    def _best(self, text: str, start: int, end: int, words: list[re.Match]) -> dict | None:
-        block = text[start:end].encode("utf-8", "replace")
-        alone = len(self._plain.compress(block))
-        ranked = sorted(((1 - len(n[3].compress(block)) / alone, -k) for k, n in enumerate(self._notices)),
-                        reverse=True)
-        inside = [m for m in words if m.end() <= end]
-        spoken = [m.group().lower() for m in inside]
-        confirmed = []
-        for saved, k in ranked[:CONFIRMED]:
-            licence, wording, telling, _ = self._notices[-k]
-            same = [b for b in SequenceMatcher(None, wording, spoken, autojunk=False)
-                    .get_matching_blocks() if b.size]
-            if not same:
-                continue
-            there = {i for b in same for i in range(b.a, b.a + b.size)}
-            missing = [w for i, w in enumerate(wording) if i not in there]
-            first, last = same[0].b, same[-1].b + same[-1].size
-            used = {j for b in same for j in range(b.b, b.b + b.size)}
-            extra = [spoken[j] for j in range(first, last) if j not in used]
-            if len(missing) > max(MAX_MISSING * len(wording), 0) or telling & set(missing) or (
-                    len(extra) > MAX_MISSING * len(wording) + 1):
-                continue
-            confirmed.append({"licence": licence, "start": inside[first].start(),
-                              "end": inside[last - 1].end(), "saved": saved,
-                              "missing": missing, "extra": extra, "n": len(there)})
-        return max(confirmed, key=lambda n: n["n"], default=None)
+        places = np.array([m.span() for m in _WORD.finditer(text)], np.int64)
+        spoken = np.fromiter((self._numbers.get(text[a:b].lower(), 0) for a, b in places.tolist()),
+                             np.int64, len(places))
+        fitting = []
+        for first, last in self._pieces(places[:, 0].tolist(), cues):
+            for notice in self._notices:
+                for start, end, missing, extra in notice.find(spoken[first:last]):
+                    start, end = start + first, end + first
+                    words = [text[a:b].lower() for a, b in places[start:end].tolist()]
+                    block = " ".join(words).encode("utf-8", "replace")
+                    alone, given = (len(c.compress(block)) for c in (self._plain, notice.compressor))
+                    fitting.append((given - alone, len(missing) + len(extra), start, end, {
+                        "licence": notice.licence, "start": int(places[start, 0]),
+                        "end": int(places[end - 1, 1]), "saved": 1 - given / alone, "missing": missing,
+                        "extra": [words[j + first - start] for j in extra]}))
+        found, taken = [], np.zeros(len(places), bool)
+        for _, _, start, end, notice in sorted(fitting, key=lambda f: f[:4]):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found.append(notice)
+        return sorted(found, key=lambda n: n["start"])
+
+    def _pieces(self, starts: list[int], cues: list[int]) -> list[tuple[int, int]]:
+        """Ranges of words that hold every notice around a cue as a whole."""
+        near: list[list[int]] = []
+        for cue in cues:
+            word = bisect_right(starts, cue) - 1
+            first, last = max(word - self._reach, 0), min(word + self._reach, len(starts))
+            if near and first <= near[-1][1]:
+                near[-1][1] = last
+            else:
+                near.append([first, last])
+        return [(k, min(k + PIECE + self._reach, last)) for first, last in near
+                for k in range(first, last, PIECE)]
 
 
 @lru_cache(maxsize=2)

@@ -21,3 +21,22 @@ def test_differences():
     changed = licences.NOTICES["MIT"][-1].replace("free of charge", "free of any charge").replace("merge, ", "")
     notice, = scanner.scan(f"(c) someone\n{changed}")
     assert (notice["licence"], notice["missing"], notice["extra"]) == ("MIT", ["merge"], ["any"])
+
+
+def _found(text):
+    return [n["licence"] for n in licences.Scanner(licences.NOTICES).scan(text)]
+
+
+def test_notice_that_starts_lines_before_its_cue():
+    gpl = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    mpl = """
+# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    assert _found(f"/* A program.{gpl}\n */") == ["GPL-3.0"]
+    assert _found(mpl) == ["MPL-2.0"]
+    assert _found("word " * 5000 + gpl + " word" * 300 + mpl + gpl) == ["GPL-3.0", "MPL-2.0", "GPL-3.0"]
