@@ -40,3 +40,9 @@ def test_notice_that_starts_lines_before_its_cue():
     assert _found(f"/* A program.{gpl}\n */") == ["GPL-3.0"]
     assert _found(mpl) == ["MPL-2.0"]
     assert _found("word " * 5000 + gpl + " word" * 300 + mpl + gpl) == ["GPL-3.0", "MPL-2.0", "GPL-3.0"]
+
+
+def test_every_notice_of_a_line_is_found():
+    both = "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert _found(both) == ["MIT", "Apache-2.0"]
+    assert _found(f"{both} {both}") == ["MIT", "Apache-2.0"] * 2
