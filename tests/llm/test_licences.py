@@ -46,3 +46,42 @@ def test_every_notice_of_a_line_is_found():
     both = "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."
     assert _found(both) == ["MIT", "Apache-2.0"]
     assert _found(f"{both} {both}") == ["MIT", "Apache-2.0"] * 2
+
+
+def test_similar_licences_are_told_apart():
+    opening = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+    two = opening + """
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    three = two + """
+3. Neither the name of the Example Society nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    assert [_found(t) for t in (opening, two, three)] == [["BSD"], ["BSD-2-Clause"], ["BSD-3-Clause"]]
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU\n"
+           "{} Public License as published by the Free Software Foundation; either version {} of the "
+           "License, or (at your option) any later version.")
+    for work, name, version, licence in [
+            ("program", "General", "2", "GPL-2.0"), ("library", "General", "3", "GPL-3.0"),
+            ("program", "Library General", "2", "LGPL-2.0"), ("library", "Lesser General", "2.1", "LGPL-2.1"),
+            ("program", "Lesser General", "3", "LGPL-3.0"), ("program", "Affero General", "3", "AGPL-3.0")]:
+        assert _found(gnu.format(work, name, version)) == [licence]
+    assert _found("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                  "without fee is hereby granted, provided that the above copyright notice and this permission "
+                  "notice appear in all copies.") == ["ISC"]
+    assert _found("This work is licensed under a Creative Commons Attribution NonCommercial 4.0 "
+                  "International License.") == []
+
+
+def test_known_notices_find_themselves():
+    for licence, texts in licences.NOTICES.items():
+        for text in texts:
+            assert _found(f"Some words before. {text} Some words after.") == [licence]
