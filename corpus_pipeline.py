@@ -1,7 +1,8 @@
 """From raw documents to token ids, in stages that are each written as a table.
 
 ``STAGES`` lists the stages in order.  Each takes the documents that the stage before it
-kept and returns those it keeps, with the same columns; the last returns token ids.
+kept and returns those it keeps, with the same columns; the source mix returns some of them
+several times; the last returns token ids.
 ``run`` applies them to the documents of a folder.
 """
 
@@ -34,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes sources towards their target shares: nine tenths of all words, none twice."""
-    return jobs.mixed(docs, share=0.9, max_epochs=1).select("row.*")
+    """Repeats documents, up to four times, towards the target shares; leaves none out."""
+    return jobs.mixed(docs, share=None, max_epochs=4).select("row.*")
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def domain(source: Column) -> Column:
     return F.coalesce(F.get(names, F.pmod(number, F.lit(4))), F.lit("other"))
 
 
-def mixed(docs: DataFrame, *, share: float, max_epochs: int) -> DataFrame:
+def mixed(docs: DataFrame, *, share: float | None, max_epochs: int) -> DataFrame:
     """Documents chosen for the target shares; see ``mixing.mix``."""
     levels = {"domain": domain(F.col("source")), "lang": F.col("lang"), "source": F.col("source")}
     return mixing.mix(docs, levels, mixing.word_count(F.col("text")), share, MIX_WEIGHTS,

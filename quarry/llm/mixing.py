@@ -64,6 +64,13 @@ def _share(level: DataFrame, parent: list[str]) -> DataFrame:
     return level.withColumn("budget", F.when(F.col("weight") > 0, budget).otherwise(zero))
 
 
+def _weight(name: str, weights: dict[str, dict[str | None, float]], default_weight: float) -> Column:
+    weight = F.lit(float(default_weight))
+    for value, w in weights.get(name, {}).items():
+        weight = F.when(F.col(name).eqNullSafe(F.lit(value)), float(w)).otherwise(weight)
+    return weight
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column | float,
                  weights: dict[str, dict[str | None, float]], *, max_epochs: int,
                  default_weight: float = 1.0) -> DataFrame:
@@ -77,13 +84,9 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column | float,
                                            F.lit(total) if not isinstance(total, Column) else total))
     for depth, name in enumerate(levels):
         path, parent = levels[:depth + 1], levels[:depth] or [F.lit(0)]
-        given = weights.get(name, {})
-        weight = F.lit(float(default_weight))
-        for value, w in given.items():
-            weight = F.when(F.col(name).eqNullSafe(F.lit(value)), float(w)).otherwise(weight)
         nodes = (out.groupBy(*path).agg(F.sum("capacity").alias("capacity"),
                                         F.first("budget").alias("parent_budget"))
-                 .withColumn("weight", weight)
+                 .withColumn("weight", _weight(name, weights, default_weight))
                  .withColumn("name", F.coalesce(F.col(name).cast("string"), F.lit(""))))
         shared = _share(nodes, parent).select(
             *[F.col(p).alias(f"_{p}") for p in path], F.col("budget").alias("_budget"))
@@ -93,6 +96,29 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column | float,
     return out.drop("capacity")
 
 
+def whole_budget(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]], *,
+                 max_epochs: int, default_weight: float = 1.0) -> float:
+    """The smallest total with which every leaf that has a weight is read at least once.
+
+    From the leaves up, the child that is most over its weight fixes what its siblings
+    get beside it, as far as their repeats last; together that is what the parent needs.
+    """
+    tokens = F.col("tokens").cast("double")
+    nodes = leaves.select(*levels, tokens.alias("need"), (tokens * max_epochs).alias("capacity"))
+    for depth in reversed(range(len(levels))):
+        parent = levels[:depth]
+        nodes = nodes.withColumn("weight", _weight(levels[depth], weights, default_weight))
+        most = (nodes.filter("weight > 0").groupBy(*parent)
+                .agg(F.max(F.col("need") / F.col("weight")).alias("per_weight"))
+                .select(*[F.col(p).alias(f"_{p}") for p in parent], "per_weight"))
+        same = [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parent]
+        beside = F.when(F.col("weight") > 0, F.least("capacity", F.col("weight") * F.col("per_weight")))
+        nodes = (nodes.join(most, on=_all(same or [F.lit(True)]), how="left").groupBy(*parent)
+                 .agg(F.coalesce(F.sum(beside), F.lit(0.0)).alias("need"), F.sum("capacity").alias("capacity")))
+    # A little more, so that rounding takes no document from the leaf that fixes the total.
+    return (nodes.first()["need"] or 0.0) * (1 + 1e-9)
+
+
 def _all(conditions: list[Column]) -> Column:
     joined = conditions[0]
     for c in conditions[1:]:
@@ -100,11 +126,12 @@ def _all(conditions: list[Column]) -> Column:
     return joined
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, share: float,
+def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, share: float | None,
         weights: dict[str, dict[str | None, float]], *, key: list[str], max_epochs: int = 4,
         seed: int = 0, default_weight: float = 1.0) -> DataFrame:
     """The rows of ``docs`` chosen for a budget of ``share`` times all their tokens.
 
+    Without a ``share`` the budget is the smallest that leaves no document out.
     ``levels`` names the tree's levels from the top and says how a row gets its value;
     ``key`` lists the columns that identify a row.  Returns ``row`` (the document's
     columns as a struct), the levels, ``tokens`` and ``epoch`` (from 0): a document that
@@ -118,7 +145,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, share: float
     # Narrow rows are counted once; texts are read again only for the result.
     narrow = materialize(all_rows.drop("row"))
     leaves = narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    total = share * F.sum("tokens").over(Window.partitionBy(F.lit(0)))
+    if share is None:
+        total = whole_budget(leaves, names, weights, max_epochs=max_epochs, default_weight=default_weight)
+    else:
+        total = share * F.sum("tokens").over(Window.partitionBy(F.lit(0)))
     plan = materialize(
         leaf_budgets(leaves, names, total, weights, max_epochs=max_epochs,
                      default_weight=default_weight)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import mixing
 
 WEIGHTS = {"domain": {"web": 0.5, "books": 0.5}, "lang": {"en": 3.0, "de": 1.0}}
@@ -43,3 +44,22 @@ def test_choice(spark):
     assert chosen and Counter(mix(0.5, 3)) == Counter(chosen)
     assert Counter(r.row for r in mix(1.0, 1)) == Counter(docs.collect())
     assert mixing.mix(docs.limit(0), levels, F.lit(1), 1.0, WEIGHTS, key=["doc_id"]).count() == 0
+
+
+def test_smallest_budget_that_leaves_nothing_out(spark):
+    leaves = [("web", "en", 1000), ("web", "de", 700), ("books", "en", 50), ("books", None, 10), (None, None, 0)]
+    df = spark.createDataFrame(leaves, "domain string, lang string, tokens long")
+    total = mixing.whole_budget(df, ["domain", "lang"], WEIGHTS, max_epochs=4)
+    # German web texts need 700 and English ones get three times that; books last for 240
+    assert round(total, 3) == 700 + 2100 + 240
+    assert all(_budgets(spark, leaves, total, 4)[d, k] >= n for d, k, n in leaves)
+    below = _budgets(spark, leaves, total - 1, 4)
+    assert below["web", "de"] < 700
+
+
+def test_training_mix_keeps_every_document_and_meets_the_shares(spark):
+    rows = [(k, f"src{k % 4}", "en", "seven words stand in each text here") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    times = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    # web, reference, books and forums: 40, 30, 20 and 10 percent
+    assert times == {k: 4 - k % 4 for k in range(400)}
