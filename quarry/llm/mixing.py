@@ -71,7 +71,7 @@ def _weight(name: str, weights: dict[str, dict[str | None, float]], default_weig
     return weight
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column | float,
+def leaf_budgets(leaves: DataFrame, levels: list[str], total: float,
                  weights: dict[str, dict[str | None, float]], *, max_epochs: int,
                  default_weight: float = 1.0) -> DataFrame:
     """``leaves`` (the ``levels`` and ``tokens``) with a ``budget`` each.
@@ -79,9 +79,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], total: Column | float,
     ``weights`` gives, for each level, the weight of a value among its siblings.
     """
     out = leaves.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
-    everywhere = Window.partitionBy(F.lit(0))
-    out = out.withColumn("budget", F.least(F.sum("capacity").over(everywhere),
-                                           F.lit(total) if not isinstance(total, Column) else total))
+    root = out.agg(F.least(F.sum("capacity"), F.lit(float(total))).alias("budget"))
+    out = out.crossJoin(F.broadcast(root))
     for depth, name in enumerate(levels):
         path, parent = levels[:depth + 1], levels[:depth] or [F.lit(0)]
         nodes = (out.groupBy(*path).agg(F.sum("capacity").alias("capacity"),
@@ -144,11 +143,11 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, share: float
                 .withColumn("place", place))
     # Narrow rows are counted once; texts are read again only for the result.
     narrow = materialize(all_rows.drop("row"))
-    leaves = narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
+    leaves = materialize(narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     if share is None:
         total = whole_budget(leaves, names, weights, max_epochs=max_epochs, default_weight=default_weight)
     else:
-        total = share * F.sum("tokens").over(Window.partitionBy(F.lit(0)))
+        total = share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
     plan = materialize(
         leaf_budgets(leaves, names, total, weights, max_epochs=max_epochs,
                      default_weight=default_weight)

@@ -1,5 +1,6 @@
 """Budgets follow the weights, shortages go to siblings first, and the choice is exact."""
 
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -63,3 +64,12 @@ def test_training_mix_keeps_every_document_and_meets_the_shares(spark):
     times = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     # web, reference, books and forums: 40, 30, 20 and 10 percent
     assert times == {k: 4 - k % 4 for k in range(400)}
+
+
+def test_total_is_no_window_over_all_leaves(spark):
+    df = spark.createDataFrame([("web", "en", 10)], "domain string, lang string, tokens long")
+    budgets = mixing.leaf_budgets(df, ["domain", "lang"], 5.0, WEIGHTS, max_epochs=1)
+    plan = budgets._jdf.queryExecution().analyzed().toString()
+    assert "windowspecdefinition" in plan
+    assert not re.search(r"sum\(capacity#\d+\) windowspecdefinition\(0, specifiedwindowframe\(RowFrame, "
+                         r"unboundedpreceding\$\(\), unboundedfollowing", plan)
