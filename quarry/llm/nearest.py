@@ -17,7 +17,8 @@ and copies of one vector spread over all parts.
 
 Defined results: vectors that are null, or hold null or non-finite components, take no
 part, nor do rows without an id; a shorter vector counts as zero in its missing components; ties go to the smaller
-id; repeated ids are separate candidates, but a query never meets rows of its own id.
+id; repeated ids are separate candidates, but a query never meets rows of its own id; equal
+query rows are one query, and an id with different vectors gets ``k`` rows for each of them.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, *, vec_id: str = "vec_
         return df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v")).filter(
             "id is not null and v is not null")
 
-    index, asked = materialize(usable(vectors)), usable(queries)
+    index, asked = materialize(usable(vectors)), usable(queries).distinct()
     length = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     n, width, longest = index.agg(F.count("*"), F.max(F.size("v")), F.max(length)).first()
     n_asked, asked_width = asked.agg(F.count("*"), F.max(F.size("v"))).first()
@@ -162,19 +163,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, *, vec_id: str = "vec_
                          F.explode(F.expr(f"sequence(0L, {other_count - 1}L)")).alias(other))
 
     parts = numbered(index, "part", n_parts, "block", n_blocks)
-    blocks = numbered(asked, "block", n_blocks, "part", n_parts)
+    blocks = numbered(asked, "block", n_blocks, "part", n_parts).withColumn("asked", F.xxhash64("v"))
 
     def search(part: pa.Table, block: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
+        names = ["query_id", "asked", "vec_id", "score"]
         if not part.num_rows or not block.num_rows:
             return pa.table({c: pa.array([], pa.int64()) for c in names})
         built = PivotIndex(np.asarray(part["id"]), _matrix(part["v"], width), pivots, longest)
         own = np.asarray(block["id"])
         query, ids, score = built.search(own, _matrix(block["v"], width), k)
-        return pa.table(dict(zip(names, [own[query], ids, score])))
+        return pa.table(dict(zip(names, [own[query], np.asarray(block["asked"])[query], ids, score])))
 
     found = (parts.groupBy("part", "block").cogroup(blocks.groupBy("part", "block"))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .applyInArrow(search, "query_id long, asked long, vec_id long, score long"))
+    order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -25,8 +25,7 @@ def test_equals_brute_force(spark):
         assert set(found) == set(asked)
         for query, v in asked.items():
             scores = sorted((-sum(a * b for a, b in zip(v, w)), k) for k, w in known if k != query)
-            # an id given twice is asked twice and answered once
-            assert found[query][:5] == scores[:5] or query == 50
+            assert found[query] == scores[:5]
 
 
 def test_large_components_stay_exact(spark):
@@ -34,3 +33,10 @@ def test_large_components_stay_exact(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     best = nearest.top_k(vectors, vectors.filter("vec_id = 3"), 1).first()
     assert (best.vec_id, best.score) == (39, (2 ** 30 + 3) * (2 ** 30 + 39) + 3 * 39)
+
+
+def test_id_with_different_vectors_is_answered_for_each(spark):
+    rows = [(1, [1, 0]), (1, [0, 1]), (1, [0, 1]), (2, [5, 1]), (3, [4, 9]), (4, [2, 3])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    best = nearest.top_k(vectors, vectors.filter("vec_id = 1"), 2).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in best) == [(1, 2, 5), (1, 3, 9), (2, 3, 4), (2, 4, 3)]
