@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (bpe, licences, mixing, near_copies, nearest, passages, quality, sequences,
-                        toxicity)
+                        sharding, toxicity)
+from quarry.llm.tables import materialize
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
@@ -110,3 +111,19 @@ def training_order(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{new_output_dir(spark, 'training-order')}/shards"
     return sequences.write_in_training_order(read_table(spark, base_dir, "documents"),
                                              bpe.read_vocabulary(VOCABULARY), out, key=17)
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in eight shards of near equal size, and its shard of nine."""
+    text = F.coalesce("text", F.lit(""))
+    rows = materialize(read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), sharding.virtual_slot(F.col("doc_id")).alias("virtual_slot")))
+    sizes = materialize(sharding.slot_sizes(rows))
+    folder = new_output_dir(spark, "shard-map")
+    eight = sharding.save_map(sharding.rebalanced(sizes, 8), folder, version=1)
+    nine = sharding.save_map(sharding.rebalanced(sizes, 9, eight), folder, version=2)
+    after = F.broadcast(nine.select(F.col("slot").alias("virtual_slot"), F.col("shard").alias("shard_of_nine")))
+    return sharding.numbered(rows, eight, sizes).join(after, "virtual_slot").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "shard_of_nine")
