@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, licences, mixing, near_copies, nearest, passages, quality, sequences,
-                        sharding, toxicity)
+from quarry.llm import (alignment, bpe, licences, mixing, near_copies, nearest, passages, quality,
+                        sequences, sharding, toxicity)
 from quarry.llm.tables import materialize
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 TOXIC_AT = 0.3
 # Shares of the mix: domains at the top, then languages within each domain.
 MIX_WEIGHTS = {"domain": {"web": 0.4, "reference": 0.3, "books": 0.2, "forums": 0.1},
@@ -127,3 +128,11 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharding.numbered(rows, eight, sizes).join(after, "virtual_slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "shard_of_nine")
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model are linked in
+    every document."""
+    return alignment.measure(read_table(spark, base_dir, "documents"), bpe.read_vocabulary(VOCABULARY),
+                             alignment.read_model(PIECES)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
