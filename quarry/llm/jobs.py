@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (alignment, bpe, licences, mixing, near_copies, nearest, passages, quality,
-                        sequences, sharding, toxicity)
+from quarry.llm import (alignment, bpe, licences, mixing, near_copies, nearest, passages, phrases,
+                        quality, sequences, sharding, toxicity)
 from quarry.llm.tables import materialize
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
@@ -136,3 +136,10 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return alignment.measure(read_table(spark, base_dir, "documents"), bpe.read_vocabulary(VOCABULARY),
                              alignment.read_model(PIECES)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = phrases.collocations(read_table(spark, base_dir, "documents"))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "l", "r",
+                        F.col("n_words").alias("n"), "score")
