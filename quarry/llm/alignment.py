@@ -24,7 +24,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -42,8 +42,6 @@ from quarry.llm.tables import SLICE_ROWS, materialize
 BLOCK_LINKS = 2_000_000  # a block of documents ends after so many links
 KEPT_WORDS = 300_000
 WIDE = 1_024  # groups with more links are counted by token id before they are spelled out
-# A space with white space, or the text's end, beside it; and one between two words.
-_ODD_SPACE = re.compile(r"(?:^|\s) | (?:\s|$)")
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -53,30 +51,60 @@ def _ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(end[-1] if len(end) else 0) + np.repeat(start - end + length, length)
 
 
-class _Words:
-    """The tokens of every word met so far, end to end."""
+class _Numbers(dict):
+    """Words by number.  ``new`` lists those that were met since it was last emptied, and
+    ``edged`` the numbers of those that are empty or have white space at an end."""
 
-    def __init__(self, encode, spelled: list[bytes]):
-        self._encode, self._spelled = encode, spelled
-        self.clear()
+    def __init__(self):
+        super().__init__()
+        self.new, self.edged = [], set()
 
-    def clear(self) -> None:
-        self._ids, self._start, self._count = np.empty(1 << 16, np.int32), [], []
-        self._end, self.faithful = 0, []
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        if not word or word[0].isspace() or word[-1].isspace():
+            self.edged.add(number)
+        return number
 
-    def add(self, word: str) -> None:
-        """Tokenize a space and the ``word`` after it."""
-        ids = self._encode(word)
-        while self._end + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-        self._ids[self._end:self._end + len(ids)] = ids
-        self._start.append(self._end)
-        self._count.append(len(ids))
-        self._end += len(ids)
-        self.faithful.append(b"".join(map(self._spelled.__getitem__, ids)) == b" " + word.encode("utf-8", "replace"))
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self._ids, np.array(self._start, np.int64), np.array(self._count, np.int64)
+class _Words:
+    """The tokens of numbered words, end to end, each word with a space before it."""
+
+    def __init__(self, encode: Callable[[str], Sequence[int]], spelled: list[bytes]):
+        self._encode, self._spelled = encode, spelled
+        self._length = np.array([len(t) for t in spelled], np.int64)
+        self._ids = np.empty(0, np.int64)
+        self._start, self.count, self.faithful = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+
+    def add(self, words: list[str]) -> None:
+        """Tokenize the next words, all but odd ones in one go."""
+        odd = np.array([not w or "▁" in w or w[0].isspace() or w[-1].isspace() for w in words], bool)
+        plain = [words[k] for k in np.flatnonzero(~odd)]
+        ids = np.asarray(self._encode(" ".join(plain)) if plain else [], np.int64)
+        if not self._gives_back(ids, plain):
+            odd, plain, ids = np.ones(len(words), bool), [], ids[:0]
+        start, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        end = np.cumsum([1 + len(w.encode()) for w in plain], dtype=np.int64)
+        upto = np.searchsorted(np.cumsum(self._length[ids]), end) + 1
+        count[~odd] = np.diff(upto, prepend=0)
+        start[~odd] = upto - count[~odd]
+        faithful, parts, size = ~odd, [ids], len(ids)
+        for k in np.flatnonzero(odd):
+            parts.append(np.asarray(self._encode(words[k]), np.int64))
+            faithful[k] = self._gives_back(parts[-1], [words[k]])
+            start[k], count[k] = size, len(parts[-1])
+            size += len(parts[-1])
+        self._start = np.append(self._start, start + len(self._ids))
+        self._ids = np.concatenate([self._ids, *parts])
+        self.count, self.faithful = np.append(self.count, count), np.append(self.faithful, faithful)
+
+    def _gives_back(self, ids: np.ndarray, words: list[str]) -> bool:
+        return b"".join(map(self._spelled.__getitem__, ids.tolist())) == "".join(f" {w}" for w in words).encode()
+
+    def tokens(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of ``words`` and their lengths in bytes."""
+        ids = self._ids[_ragged(self._start[words], self.count[words])]
+        return ids, self._length[ids]
 
 
 class Aligned(NamedTuple):
@@ -110,45 +138,36 @@ class TokenizerPair:
         self._by_word = not any("▁" in n.lstrip("▁") for n in names)
         space = [pieces.piece_to_id("▁")]
         self.sizes = len(first), len(second)
-        self._lengths = [np.array([len(t) for t in spelled], np.int64) for spelled in (first, second)]
-        self._words = (_Words(lambda w: encode(" " + w), first),
-                       _Words(lambda w: pieces.encode(w) if w else space, second))
-        self._index: dict[str, int] = {}
+        self._new_words = lambda: (_Words(lambda w: encode(" " + w), first),
+                                   _Words(lambda w: pieces.encode(w) if w else space, second))
+        self._index, self._words = _Numbers(), self._new_words()
         # Every token id as text, followed by what separates it from the next token.
         self._shown = [np.array([f"{i}{sign}" for i in range(max(self.sizes))], object) for sign in ",|;"]
 
-    def _word_numbers(self, text: str) -> list[int]:
-        if not self._by_word:
-            words = [text]
-        elif _ODD_SPACE.search(text):
-            words = _WORD_BREAK.split(text)
-        else:
-            words = text.split(" ")
+    def _word_numbers(self, text: str) -> np.ndarray:
         index = self._index
-        for word in set(words).difference(index):
-            index[word] = len(index)
-            for side in self._words:
-                side.add(word)
-        return list(map(index.__getitem__, words))
+        numbers = list(map(index.__getitem__, text.split(" ") if self._by_word else [text]))
+        if index.edged and not index.edged.isdisjoint(numbers):  # cut only between words
+            numbers = list(map(index.__getitem__, _WORD_BREAK.split(text) if self._by_word else [text]))
+        return np.array(numbers, np.int64)
 
     def align(self, texts: list[str | None]) -> Aligned:
         """The groups of ``texts``; those without tokens have none."""
         if len(self._index) > KEPT_WORDS:
-            self._index = {}
-            for side in self._words:
-                side.clear()
-        numbers = [self._word_numbers(t) if t else [] for t in texts]
-        faithful = np.logical_and(*(np.array(side.faithful + [True]) for side in self._words))
-        numbers = [np.array(n, np.int64) for n in numbers]
+            self._index, self._words = _Numbers(), self._new_words()
+        numbers = [self._word_numbers(t) if t else np.empty(0, np.int64) for t in texts]
+        new, self._index.new = self._index.new, []
+        for words in self._words:
+            words.add(new)
+        faithful = self._words[0].faithful & self._words[1].faithful
         numbers = [n if faithful[n].all() else n[:0] for n in numbers]
         text = np.repeat(np.arange(len(texts)), list(map(len, numbers)))
         word = np.concatenate([np.empty(0, np.int64), *numbers])
         tokens = []
-        for side, (words, lengths) in enumerate(zip(self._words, self._lengths)):
-            ids, start, count = words.tables()
-            own = ids[_ragged(start[word], count[word])]
-            end = np.cumsum(lengths[own])
-            tokens.append((np.repeat(text, count[word]), np.full(len(own), side, np.int8), own, end - lengths[own], end))
+        for side, words in enumerate(self._words):
+            ids, length = words.tokens(word)
+            end = np.cumsum(length)
+            tokens.append((np.repeat(text, words.count[word]), np.full(len(ids), side, np.int8), ids, end - length, end))
         return coalesced(*map(np.concatenate, zip(*tokens)))
 
     def digests(self, found: Aligned, n_texts: int) -> list[str]:
