@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, customers, relations, retrieval, star, table_work
+from quarry.plans import activity, analytics, corpus, customers, relations, retrieval, sales, star, table_work
+from quarry.streaming import payments
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +55,11 @@ JOBS: dict[str, Job] = {
     "daily_funnel": customers.daily_funnel,
     "order_reconciliation": customers.order_reconciliation,
     "product_affinity": customers.product_affinity,
+    "read_payment_status": payments.read_payment_status,
+    "load_sales_facts": sales.load_sales_facts,
+    "category_revenue": sales.category_revenue,
+    "account_exposure": sales.account_exposure,
+    "active_users": activity.active_users,
+    "failed_visits": activity.failed_visits,
+    "benchmark_passages": corpus.benchmark_passages,
 }

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from quarry.plans import analytics, customers, relations, retrieval, star, statement, table_work
+from quarry.plans import activity, analytics, customers, relations, retrieval, sales, star, statement, table_work
+from quarry.streaming.payments import read_payment_status
 from tests.oracle import assert_same_rows, duckdb_over
 
 JOBS = {
@@ -53,6 +54,11 @@ JOBS = {
     "daily_funnel": customers.daily_funnel,
     "order_reconciliation": customers.order_reconciliation,
     "product_affinity": customers.product_affinity,
+    "sales_fact_load": sales.load_sales_facts,
+    "category_revenue_rollup": sales.category_revenue,
+    "account_exposure": sales.account_exposure,
+    "failed_visits": activity.failed_visits,
+    "payment_status_stream": read_payment_status,
 }
 
 SAMPLES = ["sf0.01", "odd"]
