@@ -10,8 +10,8 @@ The others are sorted by core and place, and each is compared with the ``NEIGHBO
 before it: the match is extended to the left and to the right of the core, and counts if it
 reaches ``LENGTH`` words.  A core that occurs more often than that may have its match
 further away; if it is very common, its suffixes are also dealt to several tasks, of
-``GROUP_ROWS`` each.  For such cores, every stretch of ``LENGTH`` words around the core that
-found no match yet is looked up by its hash, so no repeat is missed.
+``GROUP_ROWS`` each.  For such cores, every stretch of ``LENGTH`` words that has this core as
+its minimiser and found no match yet is looked up by its hash, so no repeat is missed.
 
 A word is marked as repeated if it lies in a stretch of ``LENGTH`` words that also occurs
 earlier, in the order of the documents' keys.  The first occurrence stays unmarked, so
@@ -45,30 +45,38 @@ GROUP_ROWS = 2_000
 _STEPS = np.arange(SIDE + 1)
 
 
-def minimisers(cores: np.ndarray) -> np.ndarray:
-    """The positions kept of a text, given the hashes of its windows of ``CORE`` words."""
+def minimisers(cores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions kept of a text, given the hashes of its windows of ``CORE`` words.
+
+    With each comes how far before it the first and the last stretch of ``LENGTH`` words
+    begin whose minimiser it is; every stretch has exactly one.
+    """
     if len(cores) < SPREAD:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(cores, SPREAD)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+    chosen = windows.argmin(1) + np.arange(len(windows))  # never goes back
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    at = chosen[first]
+    return at, at - first, at - np.append(first[1:], len(chosen)) + 1
 
 
 def _suffixes(batch: pa.RecordBatch) -> dict:
-    core, doc, place = [], [], []
+    core, doc, place, own = [], [], [], []
     for d, text in zip(batch.column(0).to_pylist(), strings(batch.column(1))):
         cores = window_hashes(word_hashes(text), CORE)
-        at = minimisers(cores)
+        at, farthest, nearest = minimisers(cores)
         core.append(cores[at].view(np.int64))
         place.append(at)
+        own.append(farthest * LENGTH + nearest)
         doc.append(np.full(len(at), d))
     return {"core": np.concatenate(core), "doc": np.concatenate(doc),
-            "place": pa.array(np.concatenate(place), pa.int32())}
+            "place": pa.array(np.concatenate(place), pa.int32()), "own": pa.array(np.concatenate(own), pa.int32())}
 
 
 def _in_context(batch: pa.RecordBatch) -> dict | None:
     """Each kept suffix with the 32-bit hashes of the words around its core."""
-    cols: dict[str, list] = {c: [] for c in ("core", "doc", "id", "place", "parts", "before",
-                                             "after", "words")}
+    cols: dict[str, list] = {c: [] for c in ("core", "doc", "id", "place", "parts", "own",
+                                             "before", "after", "words")}
     docs, ids, texts, found = (batch.column(k) for k in range(4))
     for doc, own, text, suffixes in zip(docs.to_pylist(), ids, strings(texts), found.to_pylist()):
         words = word_hashes(text).astype(np.uint32)
@@ -77,12 +85,12 @@ def _in_context(batch: pa.RecordBatch) -> dict | None:
             at = s["place"]
             left = padded[at:at + SIDE][::-1]  # the nearest word first
             right = padded[at + SIDE + CORE:at + 2 * SIDE + CORE]
-            row = (s["core"], doc, own, at, s["parts"], min(at, SIDE),
+            row = (s["core"], doc, own, at, s["parts"], s["own"], min(at, SIDE),
                    min(len(words) - at - CORE, SIDE), left.tobytes() + right.tobytes())
             for c, v in zip(cols.values(), row):
                 c.append(v)
     cols["id"] = pa.array([v.as_py() for v in cols["id"]], ids.type)
-    for c in ("place", "parts", "before", "after"):
+    for c in ("place", "parts", "own", "before", "after"):
         cols[c] = pa.array(cols[c], pa.int32())
     return cols
 
@@ -126,9 +134,9 @@ def compare(table: pa.Table, new: int) -> list[pa.RecordBatch]:
 
     hit = np.flatnonzero(source >= 0)
     out = [_rows(table, hit, start[hit], end[hit], table["id"].take(pa.array(source[hit])), None)]
-    own = np.arange(n) >= first
-    open_ = (own & (np.asarray(table["parts"]) > 0))[:, None] & ~covered & (
-        _STEPS <= before[:, None]) & (SIDE - _STEPS <= after[:, None])
+    farthest, nearest = np.divmod(np.asarray(table["own"]), LENGTH)
+    unseen = (np.arange(n) >= first) & (np.asarray(table["parts"]) > 0)
+    open_ = unseen[:, None] & ~covered & (_STEPS <= farthest[:, None]) & (_STEPS >= nearest[:, None])
     row, left = np.nonzero(open_)
     if len(row):
         factor = powers(_FACTOR, SIDE)
@@ -165,15 +173,15 @@ def repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> D
     texts = docs.select(document_key(doc_id, text).alias("doc"), F.col(f"`{doc_id}`").alias("id"),
                         F.col(f"`{text}`").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    suffixes = map_batches(texts.select("doc", "text"), _suffixes, "core long, doc long, place int")
+    suffixes = map_batches(texts.select("doc", "text"), _suffixes, "core long, doc long, place int, own int")
     # 0 for cores whose suffixes are all compared with each other.
     parts = F.when(F.col("n") > NEIGHBOURS + 1, F.ceil(F.col("n") / GROUP_ROWS)).otherwise(0).cast("int")
     recurring = (suffixes.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1")
                  .select("core", parts.alias("parts")))
     per_doc = (suffixes.join(recurring, "core").groupBy("doc")
-               .agg(F.collect_set(F.struct("core", "place", "parts")).alias("suffixes")))
-    context = (f"core long, doc long, id {id_type}, place int, parts int, before int, "
-               "after int, words binary")
+               .agg(F.collect_set(F.struct("core", "place", "parts", "own")).alias("suffixes")))
+    context = (f"core long, doc long, id {id_type}, place int, parts int, own int, "
+               "before int, after int, words binary")
     part = F.pmod("doc", F.greatest("parts", F.lit(1)))
     ordered = (map_batches(texts.join(per_doc, "doc"), _in_context, context)
                .repartition("core", part).sortWithinPartitions("core", "doc", "place"))
