@@ -31,7 +31,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from quarry.llm.tables import Recent, map_batches
 
@@ -209,15 +209,18 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 
 
 def encode(docs: DataFrame, vocabulary_json: str, *, text: str = "text", ids: str = "ids",
-           keep: list[str] | None = None) -> DataFrame:
+           keep: list[str] | None = None, lossless: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text`` as array column ``ids``.
 
-    ``keep`` names the columns to carry along (default: all).  A column already called
-    ``ids`` is replaced.
+    ``keep`` names the columns to carry along (default: all).  ``lossless`` names a column to
+    add that says whether the ids decode to the same text.  Columns already called like the
+    new ones are replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c != ids]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in (ids, lossless)]
     fields = [docs.schema[c] for c in kept]
     schema = StructType([*fields, StructField(ids, ArrayType(IntegerType()))])
+    if lossless:
+        schema = schema.add(lossless, BooleanType())
     n = len(kept)
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -225,7 +228,11 @@ def encode(docs: DataFrame, vocabulary_json: str, *, text: str = "text", ids: st
         found = [encoder.encode(t.as_py() or "") for t in batch.column(n)]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
-        return dict(zip([*kept, ids], [*batch.columns[:n], lists]))
+        out = dict(zip([*kept, ids], [*batch.columns[:n], lists]))
+        if lossless:
+            texts = batch.column(n)
+            out[lossless] = pa.array([encoder.decode(i) == (t.as_py() or "") for i, t in zip(found, texts)], pa.bool_())
+        return out
 
     cols = [F.col(f"`{c}`") for c in kept]
     return map_batches(docs.select(*cols, F.col(f"`{text}`").alias("\0text")), run, schema)

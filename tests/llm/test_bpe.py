@@ -40,4 +40,6 @@ def test_columns(spark, library):
     for r in out:
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.back == (r.text or "")
+    checked = bpe.encode(docs, vocabulary, keep=["text"], lossless="same").collect()
+    assert [r.ids for r in checked] == [r.ids for r in out] and all(r.same for r in checked)
     assert bpe.encode(docs.limit(0), vocabulary).count() == 0
