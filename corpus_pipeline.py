@@ -41,11 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the same text."""
-    vocabulary = bpe.read_vocabulary(jobs.VOCABULARY)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    same = bpe.decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                          same.alias("lossless"))
+    encoded = bpe.encode(docs, bpe.read_vocabulary(jobs.VOCABULARY), keep=["doc_id", "lang", "source"],
+                         lossless="lossless")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "lossless")
 
 
 STAGES = [
