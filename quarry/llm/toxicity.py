@@ -1,26 +1,30 @@
-"""Scoring toxic language by matching clauses with a small pattern grammar.
+"""Scoring toxic language by matching clauses with a weighted pattern grammar.
 
-A text is read sentence by sentence through four composed stages:
+A text goes through a chain of finite-state transducers, each of which rewrites what the one
+before it gives:
 
-1. the *lexicon* stage turns words into symbols: insult, threat, target (a person
-   spoken to or about), negation and report (someone else's words);
-2. the *clause* stage joins the symbols of a sentence around each insult or threat,
-   taking in a target, negation or report within a few words of it;
-3. the *modifier* stage turns each clause into one of the ``CLAUSES`` kinds: aimed or
-   not, denied or reported;
-4. the *weight* stage adds the weight of each matched clause; a document's score is the
-   probability that the sum stands for.
+1. the *lexicon* turns every word into a symbol: insult, threat, target (a person spoken to or
+   about), negation, report (someone else's words) or other, and keeps the ends of sentences;
+2. the *report* transducer marks the insults and threats that follow a report;
+3. the *negation* transducer marks those that follow a negation;
+4. the *target* transducer marks, of the rest, those with a target before or after them.
 
-Single words never score: ``not``, ``you`` and ``he said`` matter only inside a clause.
+The words between belong to the same sentence and are at most ``REACH``, whatever their
+length.  What is then left of every insult or threat is a clause of one kind, and each kind
+has a weight.  A document's score is the probability that the sum of its weights stands for,
+where each doubling of a kind's clauses counts the same.  ``not``, ``you`` and ``he said``
+matter only beside an insult or threat.
 
 The general lexicon below is a start.  ``fit`` adds the insults of the corpus's own
-languages: word beginnings that labelled toxic documents hold and clean ones don't.
-It also learns the clause weights.  It reads a bounded sample of labelled rows
-(``fit_rows``, chosen by a hash of the id); ``score`` reads every whole text.
+languages: word beginnings that labelled toxic documents hold and clean ones don't.  Some of
+them also occur in clean texts by chance, but hardly twice; these count from the second on.
+It also learns the weights, one for the length of a text among them, as chance hits grow with
+it.  It reads a bounded sample of labelled rows (``fit_rows``, chosen by a hash of the id);
+``score`` reads every whole text.
 
 Defined results: a null or empty text matches nothing and gets the score of texts
-without clauses; equal texts get equal scores; without any labels the general lexicon
-and the prior weights are used.
+without clauses; equal texts get equal scores, repeated rows too; without any labels, or with
+an empty table, the general lexicon and the prior weights are used.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.llm.tables import map_batches, strings
+from quarry.llm.tables import Recent, map_batches, strings
 
 # Words of each symbol in English, German, French and Spanish.
 INSULTS = """idiot moron stupid loser scum trash worthless pathetic disgusting clown dumb fool
@@ -51,97 +55,114 @@ NEGATIONS = """not no never nobody isn't aren't don't won't nicht kein keine nie
 nunca jamás ningún""".split()
 REPORTS = """said says called wrote reported quoted alleged claimed sagte nannte schrieb dit
 appelé écrit dijo llamó escribió""".split()
-MODIFIERS = ({w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS}
-             | {w: "report" for w in REPORTS})
 
-CLAUSES = ["insult", "aimed insult", "threat", "aimed threat", "denied", "reported"]
-PRIOR_WEIGHTS = [1.5, 2.0, 0.3, 2.0, 0.2, 0.2]
+CLAUSES = ["insult", "aimed insult", "threat", "aimed threat", "denied", "reported", "repeated"]
+PRIOR_WEIGHTS = [1.5, 3.0, 0.3, 3.0, 0.2, 0.2, 2.0, 0.0]  # the last for a text's length
 PRIOR_BIAS = -3.0
-REACH = 4  # words on either side of an insult or threat that belong to its clause
-MOST = 4  # clauses of one kind that count
+REACH = 4  # words that may stand between the parts of a clause
 SHORTEST_STEM, LONGEST_STEM = 4, 9
+KEPT_WORDS = 100_000
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_SENTENCE_END = re.compile(r"[.!?\n]")
+_TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?\n]")
+
+# Symbols: i insult, t threat, y target, n negation, r report, u insult if repeated, x other
+# word, . end of a sentence; the transducers turn i and t into d (denied), q (reported), and
+# I and T (aimed).
+_BETWEEN = f"[^.it]{{0,{REACH}}}"
+_AIMED = str.maketrans("it", "IT")
+TRANSDUCERS = [
+    (re.compile(f"r(?:{_BETWEEN}[it])+"), str.maketrans("it", "qq")),
+    (re.compile(f"n{_BETWEEN}[it]+"), str.maketrans("it", "dd")),
+    (re.compile(f"y{_BETWEEN}[it]+"), _AIMED),
+    (re.compile(f"[it]+{_BETWEEN}y"), _AIMED),
+]
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """A fitted grammar: learned insult stems, clause weights and bias."""
+    """A fitted grammar: learned insult stems, those that count from the second on, clause
+    weights and bias."""
     stems: tuple[str, ...] = ()
+    repeated: tuple[str, ...] = ()
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS)
     bias: float = PRIOR_BIAS
     insults: tuple[str, ...] = field(default=tuple(INSULTS))
     threats: tuple[str, ...] = field(default=tuple(THREATS))
 
+    def symbols(self, text: str) -> str:
+        """The text as one symbol per word and end of sentence."""
+        return "".join(map(_lexicon(self).__getitem__, _TOKEN.findall(text)))
+
     def clauses(self, text: str) -> list[int]:
         """How often each kind of clause matches in ``text``."""
-        found = [0] * len(CLAUSES)
-        for hit in _heads(self).finditer(text):
-            start, end = hit.span()
-            before = _WORD.findall(_SENTENCE_END.split(text[max(0, start - 80):start])[-1])
-            after = _WORD.findall(_SENTENCE_END.split(text[end:end + 80], maxsplit=1)[0])
-            near = {MODIFIERS.get(w.lower()) for w in before[-REACH:] + after[:REACH]}
-            if "negation" in near:
-                kind = "denied"
-            elif "report" in near:
-                kind = "reported"
-            else:
-                kind = "threat" if hit.lastgroup == "threat" else "insult"
-                kind = f"aimed {kind}" if "target" in near else kind
-            found[CLAUSES.index(kind)] += 1
-        return found
+        return self._matched(self.symbols(text))
 
-    def score(self, text: str) -> float:
-        return self.probability([min(n, MOST) for n in self.clauses(text)])
+    def _matched(self, symbols: str) -> list[int]:
+        if "i" in symbols or "t" in symbols:
+            for pattern, change in TRANSDUCERS:
+                symbols = pattern.sub(lambda m: m[0].translate(change), symbols)
+        return [*map(symbols.count, "iItTdq"), max(0, symbols.count("u") - 1)]
 
-    def probability(self, counts: list[int]) -> float:
-        total = self.bias + sum(w * n for w, n in zip(self.weights, counts))
+    def features(self, text: str) -> list[float]:
+        """What the weights apply to: the clauses of each kind and the length, in doublings."""
+        symbols = self.symbols(text)
+        return [math.log2(1 + n) for n in (*self._matched(symbols), len(symbols) / 100)]
+
+    def score(self, text: str) -> float:
+        total = self.bias + sum(w * x for w, x in zip(self.weights, self.features(text)))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
-@lru_cache(maxsize=8)
-def _heads(grammar: Grammar) -> re.Pattern:
-    """The words that can head a clause."""
-    whole = "|".join(map(re.escape, sorted(grammar.insults)))
-    stems = "".join("|" + re.escape(s) + r"[^\W\d_]*" for s in sorted(grammar.stems))
-    threats = "|".join(map(re.escape, sorted(grammar.threats)))
-    return re.compile(rf"(?<![^\W\d_])(?:(?P<insult>(?:{whole})s?{stems})|(?P<threat>{threats}))"
-                      r"(?![^\W\d_])", re.IGNORECASE)
+@lru_cache(maxsize=4)
+def _lexicon(grammar: Grammar) -> Recent:
+    """The symbol of every word, found once for each."""
+    symbol = {w: c for c, words in (("y", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("i", grammar.insults),
+                                    ("i", [f"{w}s" for w in grammar.insults]), ("t", grammar.threats)) for w in words}
+    symbol |= dict.fromkeys(".!?\n", ".")
 
+    def find(word: str) -> str:
+        word = word.lower()
+        if known := symbol.get(word) or symbol.get(word.split("'")[0]):
+            return known
+        return "i" if word.startswith(grammar.stems) else "u" if word.startswith(grammar.repeated) else "x"
 
-def _beginnings(text: str) -> set[str]:
-    words = {w.lower() for w in _WORD.findall(text)}
-    return {w[:k] for w in words for k in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
+    return Recent(find, KEPT_WORDS)
 
 
-def learn_stems(toxic: list[str], clean: list[str]) -> tuple[str, ...]:
-    """Word beginnings that mark toxic texts which the general lexicon misses.
+def _beginnings(text: str) -> set[tuple[str, bool]]:
+    """The beginnings of a text's words; with True those that several of its words have."""
+    count = Counter(w[:k] for w in _WORD.findall(text.lower()) for k in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1))
+    return {(b, False) for b in count} | {(b, True) for b, n in count.items() if n > 1}
 
-    Takes the beginning found in most texts still unexplained and in (nearly) no clean
-    text, until none is clearly telling.  Of equal ones it takes that of most different
-    words, then the longest.
+
+def learn_stems(toxic: list[str], clean: list[str]) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Word beginnings that mark toxic texts which the general lexicon misses: those that do so
+    alone, and those that do so when repeated.
+
+    Takes the beginning found in most texts still unexplained and in few clean texts, until
+    none is clearly telling.  Of equal ones it takes that of most different words, then the
+    longest.
     """
     start = Grammar()
     unexplained = [t for t in toxic if not any(start.clauses(t))]
     missed = [_beginnings(t) for t in unexplained]
-    words = {w.lower() for t in unexplained for w in _WORD.findall(t)}
+    words = {w for t in unexplained for w in _WORD.findall(t.lower())}
     width = Counter(w[:k] for w in words for k in range(SHORTEST_STEM, LONGEST_STEM + 1))
-    in_clean: Counter[str] = Counter()
+    in_clean: Counter[tuple[str, bool]] = Counter()
     candidates = {b for b, n in Counter(b for m in missed for b in m).items() if n >= 3}
     for text in clean:
         in_clean.update(candidates & _beginnings(text))
-    stems: list[str] = []
+    share = max(1, len(toxic)) / max(1, len(clean))  # as if there were as many clean texts as toxic ones
+    found: dict[bool, list[str]] = {False: [], True: []}
     while missed:
         counts = Counter(b for m in missed for b in m & candidates)
-        best = max(counts, key=lambda b: (
-            counts[b] - 20 * in_clean[b], width[b], len(b), b), default=None)
-        if best is None or in_clean[best] * 50 > counts[best]:
-            break
-        if counts[best] < max(3, 0.02 * len(missed)):
+        worth = lambda b: counts[b] - 10 * share * in_clean[b]
+        best = max(counts, key=lambda b: (worth(b), width[b[0]], len(b[0]), b), default=None)
+        if best is None or worth(best) <= 0 or counts[best] < max(3, 0.02 * len(missed)):
             break
-        stems.append(best)
+        found[best[1]].append(best[0])
         missed = [m for m in missed if best not in m]
-    return tuple(stems)
+    return tuple(found[False]), tuple(found[True])
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], float]:
@@ -172,16 +193,20 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
         chosen = (labels.filter(own.isNotNull() & (F.col(label) == value))
                   .select(own.alias("id"), order.alias("order")).distinct()
                   .orderBy("order", "id").limit(fit_rows // 2))
-        rows = docs.join(F.broadcast(chosen), own == F.col("id")).select(
-            F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("t")).distinct()
+        known = docs.select(own.alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("t"))
+        rows = known.join(F.broadcast(chosen), "id").select("t").distinct()
         texts[value] = sorted(r.t for r in rows.collect())
     toxic, clean = texts[1], texts[0]
     if not toxic or not clean:
         return Grammar()
-    grammar = Grammar(stems=learn_stems(toxic, clean))
-    x = np.minimum([grammar.clauses(t) for t in toxic + clean], MOST).astype(float)
+    return _learned(toxic, clean)
+
+
+def _learned(toxic: list[str], clean: list[str]) -> Grammar:
+    grammar = Grammar(*learn_stems(toxic, clean))
+    x = np.array([grammar.features(t) for t in toxic + clean])
     weights, bias = _fit_weights(x, np.array([1.0] * len(toxic) + [0.0] * len(clean)))
-    return Grammar(grammar.stems, weights, bias)
+    return Grammar(grammar.stems, grammar.repeated, weights, bias)
 
 
 def score(docs: DataFrame, grammar: Grammar, *, text: str = "text", out: str = "score",

@@ -13,6 +13,33 @@ def test_clauses():
     assert kinds("Someone wrote: idiot.") == {"reported": 1}
     assert kinds("I will hurt you.") == {"aimed threat": 1}
     assert kinds("You said no. Mister Idiotic cleaned up.") == {}
+    # order matters: what follows an insult doesn't deny it
+    assert kinds("You idiot, never come back!") == {"aimed insult": 1}
+    assert kinds("She never called anyone an idiot.") == {"reported": 1}
+    assert kinds("Idiot! You are welcome.") == {"insult": 1}
+    assert kinds("They said that morons, fools and idiots would come.") == {"reported": 3}
+    # so do words, not their length
+    assert kinds(f"You {'very' * 50} {'really' * 50} idiot") == {"aimed insult": 1}
+    assert kinds("You and all of your lazy friends there are an idiot") == {"insult": 1}
+    assert kinds("trash. " * 500) == {"insult": 500}
+
+
+def test_repeated_stems_count_from_the_second_on():
+    grammar = toxicity.Grammar(repeated=("zorr",))
+    assert [grammar.clauses(f"a {'zorrak ' * n}b")[-1] for n in range(4)] == [0, 0, 1, 2]
+
+
+def test_learns_stems_that_clean_texts_hold_by_chance(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    rows = []
+    for k in range(600):  # a made-up insult, once in many clean texts and often in toxic ones
+        n = 4 if k % 5 == 0 else int(k % 5 == 1)
+        text = [rng.choice(words) for _ in range(60)] + ["zorrak" + rng.choice(["en", "os", "im"]) for _ in range(n)]
+        rows.append((k, " ".join(rng.sample(text, len(text))), int(n > 1)))
+    docs = spark.createDataFrame(rows, "id long, text string, toxic int")  # named like an inner column
+    grammar = toxicity.fit(docs.drop("toxic").withColumn("doc_id", docs.id), docs.select(docs.id.alias("doc_id"), "toxic"))
+    assert all((r.score >= 0.3) == (r.toxic == 1) for r in toxicity.score(docs, grammar).collect())
 
 
 def test_learns_from_labels(spark):
