@@ -131,8 +131,12 @@ def _lexicon(grammar: Grammar) -> Recent:
 
 def _beginnings(text: str) -> set[tuple[str, bool]]:
     """The beginnings of a text's words; with True those that several of its words have."""
-    count = Counter(w[:k] for w in _WORD.findall(text.lower()) for k in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1))
-    return {(b, False) for b in count} | {(b, True) for b, n in count.items() if n > 1}
+    once, again = set(), set()
+    for word, n in Counter(_WORD.findall(text.lower())).items():
+        own = {word[:k] for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1)}
+        again |= own if n > 1 else own & once
+        once |= own
+    return {(b, False) for b in once} | {(b, True) for b in again}
 
 
 def learn_stems(toxic: list[str], clean: list[str]) -> tuple[tuple[str, ...], tuple[str, ...]]:
@@ -150,17 +154,19 @@ def learn_stems(toxic: list[str], clean: list[str]) -> tuple[tuple[str, ...], tu
     width = Counter(w[:k] for w in words for k in range(SHORTEST_STEM, LONGEST_STEM + 1))
     in_clean: Counter[tuple[str, bool]] = Counter()
     candidates = {b for b, n in Counter(b for m in missed for b in m).items() if n >= 3}
+    missed = [m & candidates for m in missed]
+    counts = Counter(b for m in missed for b in m)
     for text in clean:
         in_clean.update(candidates & _beginnings(text))
     share = max(1, len(toxic)) / max(1, len(clean))  # as if there were as many clean texts as toxic ones
     found: dict[bool, list[str]] = {False: [], True: []}
     while missed:
-        counts = Counter(b for m in missed for b in m & candidates)
         worth = lambda b: counts[b] - 10 * share * in_clean[b]
         best = max(counts, key=lambda b: (worth(b), width[b[0]], len(b[0]), b), default=None)
         if best is None or worth(best) <= 0 or counts[best] < max(3, 0.02 * len(missed)):
             break
         found[best[1]].append(best[0])
+        counts.subtract(b for m in missed if best in m for b in m)
         missed = [m for m in missed if best not in m]
     return tuple(found[False]), tuple(found[True])
 
