@@ -40,3 +40,17 @@ def presence_counts(parent: DataFrame, child: DataFrame, key: str, child_id: str
                          F.coalesce(F.col("_q_has"), F.lit(False)).alias(flag_col),
                          *parent_cols,
                          F.coalesce(F.col("_q_cnt"), F.lit(0)).cast("long").alias(count_col))
+
+
+def pair_up(a: DataFrame, b: DataFrame, key: str, *, slice_rows: int = 1000) -> DataFrame:
+    """Inner join of ``a`` and ``b`` by ``key`` for keys with many rows on both sides.
+
+    The rows of ``a`` of a key with more than ``slice_rows`` are dealt to several slices, and
+    each slice meets the key's rows of ``b``, so the pairs of one key are made by many tasks.
+    """
+    n = F.count(F.lit(1))
+    large = a.groupBy(key).agg(F.ceil(n / slice_rows).alias("_q_slices")).filter("_q_slices > 1")
+    slices = F.coalesce("_q_slices", F.lit(1))
+    dealt = a.join(large, key, "left").select(*a.columns, F.pmod(F.xxhash64(*a.columns), slices).alias("_q_slice"))
+    copied = b.join(large, key, "left").select(*b.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_q_slice"))
+    return dealt.join(copied, [key, "_q_slice"]).drop("_q_slice")

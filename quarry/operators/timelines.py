@@ -59,6 +59,19 @@ def latest(points: DataFrame, key: str, at: str, value: str, *, out: str,
             .drop(_PART, "_q_before"))
 
 
+def previous(points: DataFrame, key: str, at: str, value: str, *, out: str,
+             part_rows: int = PART_ROWS) -> DataFrame:
+    """``points`` with ``out``: the ``value`` (never null) of the point before, null at the first."""
+    points, cut = _in_parts(points, key, at, part_rows)
+    here = F.lag(value).over(Window.partitionBy(key, _PART).orderBy(at))
+    if not cut:
+        return points.withColumn(out, here).drop(_PART)
+    last = F.max_by(value, at).alias("_q_last")
+    before = F.last("_q_last").over(_earlier_parts(key)).alias("_q_before")
+    return (_carried(points, key, [last], [before]).withColumn(out, F.coalesce(here, "_q_before"))
+            .drop(_PART, "_q_before"))
+
+
 def running_sums(points: DataFrame, key: str, at: str, sums: dict[str, str], *,
                  part_rows: int = PART_ROWS) -> DataFrame:
     """``points`` with the sum of each column of ``sums`` so far, under the name it maps to."""

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import activity, analytics, corpus, customers, relations, retrieval, sales, star, table_work
-from quarry.streaming import payments
+from quarry.plans import (activity, analytics, corpus, customers, products, relations, retrieval, sales, star,
+                          table_work)
+from quarry.streaming import accounts, payments
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,6 +56,10 @@ JOBS: dict[str, Job] = {
     "daily_funnel": customers.daily_funnel,
     "order_reconciliation": customers.order_reconciliation,
     "product_affinity": customers.product_affinity,
+    "customer_groups": customers.customer_groups,
+    "demand_forecast": products.demand_forecast,
+    "product_rank": products.product_rank,
+    "read_account_totals": accounts.read_account_totals,
     "read_payment_status": payments.read_payment_status,
     "load_sales_facts": sales.load_sales_facts,
     "category_revenue": sales.category_revenue,

@@ -1,14 +1,19 @@
 """Jobs about how accounts and products develop: dated account details, returning
-accounts, the way from view to purchase, order totals against their lines, and products
-bought together."""
+accounts, the way from view to purchase, order totals against their lines, products
+bought together, and groups of similar accounts."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quarry.functions.money import exact_net_amount
+from quarry.functions.time import MICROS_PER_DAY, micros_between
+from quarry.operators.joins import pair_up
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 DETAILS = ["name", "nation_key", "balance", "segment"]
@@ -107,7 +112,40 @@ def product_affinity(spark: SparkSession, base_dir: str, min_orders: int = 10) -
     kept = bought.join(frequent, "sku")
     a = kept.select("order_id", F.col("sku").alias("sku_a"), F.col("n").alias("n_a"))
     b = kept.select("order_id", F.col("sku").alias("sku_b"), F.col("n").alias("n_b"))
-    pairs = (a.join(b, "order_id").filter("sku_a < sku_b").groupBy("sku_a", "sku_b", "n_a", "n_b")
+    pairs = (pair_up(a, b, "order_id").filter("sku_a < sku_b").groupBy("sku_a", "sku_b", "n_a", "n_b")
              .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= min_orders))
     lift = F.col("n_both").cast("double") * n / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("sku_a", "sku_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+def customer_groups(spark: SparkSession, base_dir: str, k: int = 5, starts: int = 4) -> DataFrame:
+    """Accounts in ``k`` groups by how recently, how often and for how much they order.
+
+    Groups come from k-means over the logarithms of the three measures, each scaled to the same
+    spread; of several random ``starts`` the one with the closest groups counts.  Group 1 spends
+    the most on average.  Where fewer than ``k`` accounts differ, there are fewer groups.
+    """
+    orders = read_table(spark, base_dir, "order_headers").filter("account_id is not null")
+    now = orders.agg(F.max("order_ts").alias("now"))
+    days = F.floor(micros_between("last", "now") / MICROS_PER_DAY).cast("int")
+    accounts = (orders.groupBy("account_id")
+                .agg(F.max("order_ts").alias("last"), F.count(F.lit(1)).alias("n_orders"),
+                     F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("spend"))
+                .crossJoin(F.broadcast(now))  # one row
+                .select("account_id", days.alias("days_since"), "n_orders", "spend"))
+    checkpoint_root(spark)
+    accounts = accounts.checkpoint(eager=True)
+    logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) for c in ("days_since", "n_orders", "spend")]
+    spread = accounts.agg(*[f(x) for x in logs for f in (F.avg, F.stddev_pop)]).first()
+    if spread[0] is None:
+        return accounts.withColumn("group_no", F.lit(None).cast("int"))
+    scaled = [(x - mean) / (sd or 1.0) for x, mean, sd in zip(logs, spread[::2], spread[1::2])]
+    points = accounts.withColumn("measures", array_to_vector(F.array(*scaled)))
+    # The solver for blocks fails where fewer than k accounts differ.
+    kmeans = KMeans(k=k, featuresCol="measures", predictionCol="cluster", maxIter=100, tol=1e-5, solver="row")
+    fits = [kmeans.copy({kmeans.seed: s}).fit(points) for s in range(1, starts + 1)]
+    grouped = min(fits, key=lambda m: m.summary.trainingCost).transform(points)
+    ranked = (grouped.groupBy("cluster").agg(F.avg(F.col("spend").cast("double")).alias("mean"))
+              .orderBy(F.desc("mean"), "cluster").collect())
+    number = F.array_position(F.array(*[F.lit(r.cluster) for r in ranked]), F.col("cluster"))
+    return grouped.select(*accounts.columns, number.cast("int").alias("group_no"))

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from quarry.plans import activity, analytics, customers, relations, retrieval, sales, star, statement, table_work
+from quarry.streaming.accounts import read_account_totals
 from quarry.streaming.payments import read_payment_status
 from tests.oracle import assert_same_rows, duckdb_over
 
@@ -59,6 +60,7 @@ JOBS = {
     "account_exposure": sales.account_exposure,
     "failed_visits": activity.failed_visits,
     "payment_status_stream": read_payment_status,
+    "account_totals_stream": read_account_totals,
 }
 
 SAMPLES = ["sf0.01", "odd"]
