@@ -59,17 +59,20 @@ def latest(points: DataFrame, key: str, at: str, value: str, *, out: str,
             .drop(_PART, "_q_before"))
 
 
-def previous(points: DataFrame, key: str, at: str, value: str, *, out: str,
-             part_rows: int = PART_ROWS) -> DataFrame:
-    """``points`` with ``out``: the ``value`` (never null) of the point before, null at the first."""
+def neighbours(points: DataFrame, key: str, at: str, value: str, *, before: str, after: str,
+               part_rows: int = PART_ROWS) -> DataFrame:
+    """``points`` with the ``value`` (never null) of the points before and after, null at the ends."""
     points, cut = _in_parts(points, key, at, part_rows)
-    here = F.lag(value).over(Window.partitionBy(key, _PART).orderBy(at))
+    here = Window.partitionBy(key, _PART).orderBy(at)
+    found = points.select("*", F.lag(value).over(here).alias(before), F.lead(value).over(here).alias(after))
     if not cut:
-        return points.withColumn(out, here).drop(_PART)
-    last = F.max_by(value, at).alias("_q_last")
-    before = F.last("_q_last").over(_earlier_parts(key)).alias("_q_before")
-    return (_carried(points, key, [last], [before]).withColumn(out, F.coalesce(here, "_q_before"))
-            .drop(_PART, "_q_before"))
+        return found.drop(_PART)
+    across = Window.partitionBy(key).orderBy(_PART)
+    ends = (points.groupBy(key, _PART).agg(F.min_by(value, at).alias("_q_first"), F.max_by(value, at).alias("_q_last"))
+            .select(key, _PART, F.lag("_q_last").over(across).alias("_q_before"),
+                    F.lead("_q_first").over(across).alias("_q_after")))
+    return (found.join(ends, [key, _PART]).withColumn(before, F.coalesce(before, "_q_before"))
+            .withColumn(after, F.coalesce(after, "_q_after")).drop(_PART, "_q_before", "_q_after"))
 
 
 def running_sums(points: DataFrame, key: str, at: str, sums: dict[str, str], *,

@@ -1,25 +1,10 @@
 """Ordered per-group computations that stay balanced when one group is huge.
 
-A plain ``Window.partitionBy(group)`` sends every row of a group to one task, so a
-group holding a third of the data would become one task holding a third of the data.
-These operators first count each group's rows (one narrow aggregation that combines
-map-side).  Groups with at most ``rows_per_task`` rows - nearly all of them - keep
-one window partition each.  A *hot* group is cut into time chunks whose width is
-chosen from its row count and time span so that a chunk holds about
-``rows_per_task`` rows, and the windows partition on ``(group, chunk)``.  What a row
-of a hot group needs from earlier chunks comes from small per-chunk summaries:
-
-* running counts and sums add the totals of all earlier chunks of the group;
-* trailing sums over a time horizon also see the tail of the previous chunk, copied
-  into the next chunk as context rows (chunks are at least one horizon wide, so one
-  previous chunk is enough);
-* neighbours across a chunk boundary come from the last row of the previous
-  non-empty chunk and the first row of the next.
-
-There are at most (rows / ``rows_per_task``) hot groups, so their list is small by
-construction; it is counted and broadcast only below ``broadcast_limit`` entries,
-and joined by shuffle beyond that.  Rows sharing one timestamp always stay in one
-chunk, as a range frame needs them together.
+A plain ``Window.partitionBy(group)`` sends every row of a group to one task.  That suits nearly all
+groups.  Groups with more than ``rows_per_task`` rows are set apart and treated as timelines
+(``operators.timelines``), whose parts are cut at quantiles of time and then of ``tiebreak``, so that
+many rows at one instant are spread as well.  ``tiebreak`` must be non-null and unique in its group.
+A null group is a group like any other.
 """
 
 from __future__ import annotations
@@ -28,173 +13,85 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_micros
+from quarry.operators.joins import pair_up
+from quarry.operators.timelines import neighbours, running_sums
 from quarry.session import checkpoint_root
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
-DEFAULT_BROADCAST_LIMIT = 200_000
-
-_T = "_q_t"
-_CHUNK = "_q_chunk"
-_OWN = "_q_own"
-_HOT = "_q_hot"
-
 
-def _null_safe_left_join(rows: DataFrame, other: DataFrame, keys: list[str],
-                         broadcast: bool = False) -> DataFrame:
-    """Left join on ``keys`` where a null key matches a null key (a null group is one
-    window partition)."""
-    renamed = other
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_q_r_{k}")
-    if broadcast:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(renamed[f"_q_r_{k}"])
-        cond = c if cond is None else cond & c
-    return rows.join(renamed, cond, "left").drop(*[f"_q_r_{k}" for k in keys])
+_T, _KEY, _AT = "_q_t", "_q_key", "_q_at"
 
 
-def _chunked(df: DataFrame, group: str, ts: str, min_width: int, rows_per_task: int,
-             broadcast_limit: int) -> tuple[DataFrame, bool]:
-    """``df`` with epoch microseconds and, when some group is hot, a chunk number
-    (0 for ordinary groups) and a flag for rows of hot groups; the bool says whether
-    any group is hot."""
-    spark = df.sparkSession
-    base = df.withColumn(_T, epoch_micros(ts))
-    checkpoint_root(spark)
-    stats = (base.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("_q_rows"), F.min(_T).alias("_q_first"),
-                  F.max(_T).alias("_q_last"))
-             .filter(F.col("_q_rows") > rows_per_task))
-    span = (F.col("_q_last") - F.col("_q_first") + 1).cast("double")
-    width = F.greatest(F.lit(min_width).cast("long"),
-                       F.floor(span * rows_per_task / F.col("_q_rows")).cast("long"))
-    hot = (stats.select(group, F.col("_q_first").alias("_q_origin"), width.alias("_q_width"))
-           .checkpoint(eager=True))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return base, False
-    marked = _null_safe_left_join(base, hot, [group], broadcast=n_hot <= broadcast_limit)
-    is_hot = F.col("_q_width").isNotNull()
-    chunk = F.when(is_hot, F.expr(f"({_T} - _q_origin) div _q_width")).otherwise(F.lit(0))
-    return marked.withColumn(_CHUNK, chunk.cast("long")).withColumn(_HOT, is_hot), True
+def _set_apart(df: DataFrame, group: str, ts: str, tiebreak: str,
+               rows_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of huge ones with a key and their place in time."""
+    checkpoint_root(df.sparkSession)
+    df = df.withColumn(_T, epoch_micros(ts))
+    huge = (df.groupBy(F.col(group).alias("_q_group")).agg(F.count(F.lit(1)).alias("_q_n"))
+            .filter(F.col("_q_n") > rows_per_task).select("_q_group").checkpoint(eager=True))
+    if huge.isEmpty():
+        return df, None
+    same = F.col(group).eqNullSafe(F.col("_q_group"))
+    # A struct is never null, even if the group in it is.
+    apart = df.join(huge, same, "left_semi").select("*", F.struct(group).alias(_KEY), F.struct(_T, tiebreak).alias(_AT))
+    return df.join(huge, same, "left_anti"), apart
 
 
 def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str,
                    horizon_micros: int, *, count_col: str = "cum_count",
                    sum_col: str = "cum_sum", trailing_col: str | None = "trailing_sum",
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Per group, in (ts, tiebreak) order, add three columns to every row.
 
     ``count_col``: rows up to and including this one.
-    ``sum_col``: sum of non-null ``value`` over the same rows, null while all are null.
+    ``sum_col``: sum of non-null ``value`` (an exact number) over the same rows, null while all are null.
     ``trailing_col``: sum of non-null ``value`` over the group's rows with ts in
     (ts - horizon, ts], ties in ts included whatever their tiebreak; null if all
-    such values are null.
-
-    With ``trailing_col=None`` the trailing sum and its context rows are skipped.
-
-    ``tiebreak`` must be non-null and unique within a group.
+    such values are null.  With ``trailing_col=None`` it is skipped.
     """
-    min_width = horizon_micros if trailing_col is not None else 1
-    base, any_hot = _chunked(df, group, ts, min_width, rows_per_task, broadcast_limit)
-    sum_type = base.select(F.sum(value)).schema[0].dataType
-
-    rows = base.withColumn(_OWN, F.lit(True))
-    if trailing_col is not None and any_hot:
-        # Rows near the end of a hot chunk are also needed, as context, by the next.
-        next_start = F.col("_q_origin") + (F.col(_CHUNK) + 1) * F.col("_q_width")
-        context = (base.filter(F.col(_HOT) & (F.col(_T) + F.lit(horizon_micros) > next_start))
-                       .withColumn(_CHUNK, F.col(_CHUNK) + 1)
-                       .withColumn(_OWN, F.lit(False)))
-        rows = rows.unionByName(context)
-
-    own_value = F.when(F.col(_OWN), F.col(value))
-    keys = [group, _CHUNK] if any_hot else [group]
-    upto = (Window.partitionBy(*keys).orderBy(_T, tiebreak)
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    trailing = (Window.partitionBy(*keys).orderBy(_T)
-                      .rangeBetween(-(horizon_micros - 1), Window.currentRow))
-    window_cols = [
-        F.sum(F.when(F.col(_OWN), 1).otherwise(0)).over(upto).alias("_q_ln"),
-        F.sum(own_value).over(upto).alias("_q_ls"),
-        F.count(own_value).over(upto).alias("_q_lc"),
-    ]
+    sum_type = df.select(F.sum(value)).schema[0].dataType
+    rows, apart = _set_apart(df, group, ts, tiebreak, rows_per_task)
+    upto = Window.partitionBy(group).orderBy(_T, tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = [F.count(F.lit(1)).over(upto).alias(count_col), F.sum(value).over(upto).alias(sum_col)]
     if trailing_col is not None:
-        window_cols += [F.sum(value).over(trailing).alias("_q_ts"),
-                        F.count(value).over(trailing).alias("_q_tc")]
-    local = rows.select("*", *window_cols).filter(F.col(_OWN))
-
-    if any_hot:
-        # Totals of all earlier chunks, for the chunks of hot groups only.
-        stats = (base.filter(F.col(_HOT)).groupBy(group, _CHUNK)
-                     .agg(F.count(F.lit(1)).alias("_q_n"), F.sum(value).alias("_q_s"),
-                          F.count(value).alias("_q_c")))
-        before = Window.partitionBy(group).orderBy(_CHUNK).rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = stats.select(group, _CHUNK,
-                               F.sum("_q_n").over(before).alias("_q_off_n"),
-                               F.sum("_q_s").over(before).alias("_q_off_s"),
-                               F.sum("_q_c").over(before).alias("_q_off_c"))
-        local = _null_safe_left_join(local, offsets, [group, _CHUNK])
-    else:
-        local = (local.withColumn("_q_off_n", F.lit(None).cast("long"))
-                      .withColumn("_q_off_s", F.lit(None).cast(sum_type))
-                      .withColumn("_q_off_c", F.lit(None).cast("long")))
-
-    off_n = F.coalesce(F.col("_q_off_n"), F.lit(0))
-    off_c = F.coalesce(F.col("_q_off_c"), F.lit(0))
-    total_sum = (F.coalesce(F.col("_q_off_s"), F.lit(0))
-                 + F.coalesce(F.col("_q_ls"), F.lit(0)))
-    result = (local
-              .withColumn(count_col, (off_n + F.col("_q_ln")).cast("long"))
-              .withColumn(sum_col, F.when(off_c + F.col("_q_lc") > 0, total_sum).cast(sum_type)))
+        trailing = Window.partitionBy(group).orderBy(_T).rangeBetween(-(horizon_micros - 1), Window.currentRow)
+        added.append(F.sum(value).over(trailing).alias(trailing_col))
+    result = rows.select("*", *added).drop(_T)
+    if apart is None:
+        return result
+
+    apart = apart.select("*", F.lit(1).alias("_q_one"), F.coalesce(value, F.lit(0)).cast(sum_type).alias("_q_v"),
+                         F.col(value).isNotNull().cast("int").alias("_q_has"))
+    sums = running_sums(apart, _KEY, _AT, {"_q_one": count_col, "_q_v": "_q_sum", "_q_has": "_q_seen"},
+                        part_rows=rows_per_task)
+    sums = sums.withColumn(sum_col, F.when(F.col("_q_seen") > 0, F.col("_q_sum")).cast(sum_type))
     if trailing_col is not None:
-        result = result.withColumn(
-            trailing_col, F.when(F.col("_q_tc") > 0, F.col("_q_ts")).cast(sum_type))
-    return result.drop(_T, _CHUNK, _OWN, _HOT, "_q_origin", "_q_width", "_q_ln", "_q_ls",
-                       "_q_lc", "_q_ts", "_q_tc", "_q_off_n", "_q_off_s", "_q_off_c")
+        # Each value counts from its own time until one horizon later, when it is taken off again.
+        expiry = apart.select(_KEY, (F.col(_T) + horizon_micros).alias(_T), (-F.col("_q_v")).alias("_q_v"),
+                              (-F.col("_q_has")).alias("_q_has"))
+        points = (apart.select(_KEY, _T, "_q_v", "_q_has").unionByName(expiry).groupBy(_KEY, _T)
+                  .agg(F.sum("_q_v").cast(sum_type).alias("_q_v"), F.sum("_q_has").alias("_q_has")))
+        level = running_sums(points, _KEY, _T, {"_q_v": "_q_level", "_q_has": "_q_held"}, part_rows=rows_per_task)
+        at_once = F.struct(_KEY, _T).alias("_q_instant")
+        sums = pair_up(sums.select("*", at_once), level.select(at_once, "_q_level", "_q_held"), "_q_instant",
+                       slice_rows=rows_per_task)
+        sums = sums.withColumn(trailing_col, F.when(F.col("_q_held") > 0, F.col("_q_level")).cast(sum_type))
+    return result.unionByName(sums.select(*result.columns))
 
 
 def neighbors(df: DataFrame, group: str, ts: str, tiebreak: str, *,
               prev_col: str = "prev_id", next_col: str = "next_id",
-              prev_ts_col: str = "prev_ts", rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+              prev_ts_col: str = "prev_ts", rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Per group, in (ts, tiebreak) order, add the previous and next row's ``tiebreak``
-    and the previous row's ``ts``; null at the ends.
-
-    ``tiebreak`` must be non-null and unique within a group.
-    """
-    base, any_hot = _chunked(df, group, ts, 1, rows_per_task, broadcast_limit)
-    keys = [group, _CHUNK] if any_hot else [group]
-    order = Window.partitionBy(*keys).orderBy(_T, tiebreak)
-    local = base.select(
-        "*",
-        F.lag(tiebreak).over(order).alias("_q_prev"),
-        F.lag(ts).over(order).alias("_q_prev_ts"),
-        F.lead(tiebreak).over(order).alias("_q_next"))
-
-    if any_hot:
-        edge = F.struct(F.col(_T).alias("t"), F.col(tiebreak).alias("k"),
-                        F.col(ts).alias("ts"))
-        edges = (base.filter(F.col(_HOT)).groupBy(group, _CHUNK)
-                     .agg(F.min(edge).alias("_q_first"), F.max(edge).alias("_q_last")))
-        across = Window.partitionBy(group).orderBy(_CHUNK)
-        edges = edges.select(group, _CHUNK,
-                             F.lag("_q_last").over(across).alias("_q_before"),
-                             F.lead("_q_first").over(across).alias("_q_after"))
-        joined = _null_safe_left_join(local, edges, [group, _CHUNK])
-        prev_k, prev_ts, next_k = (F.col("_q_before.k"), F.col("_q_before.ts"),
-                                   F.col("_q_after.k"))
-    else:
-        joined = local
-        prev_k = prev_ts = next_k = F.lit(None)
-
-    return (joined
-            .withColumn(prev_col, F.coalesce(F.col("_q_prev"), prev_k))
-            .withColumn(prev_ts_col, F.coalesce(F.col("_q_prev_ts"), prev_ts))
-            .withColumn(next_col, F.coalesce(F.col("_q_next"), next_k))
-            .drop(_T, _CHUNK, _HOT, "_q_origin", "_q_width", "_q_prev", "_q_prev_ts",
-                  "_q_next", "_q_before", "_q_after"))
+    and the previous row's ``ts``; null at the ends."""
+    rows, apart = _set_apart(df, group, ts, tiebreak, rows_per_task)
+    order = Window.partitionBy(group).orderBy(_T, tiebreak)
+    result = rows.select("*", F.lag(tiebreak).over(order).alias(prev_col), F.lag(ts).over(order).alias(prev_ts_col),
+                         F.lead(tiebreak).over(order).alias(next_col)).drop(_T)
+    if apart is None:
+        return result
+    apart = apart.withColumn("_q_row", F.struct(F.col(tiebreak).alias("id"), F.col(ts).alias("ts")))
+    found = neighbours(apart, _KEY, _AT, "_q_row", before="_q_prev", after="_q_next", part_rows=rows_per_task)
+    return result.unionByName(found.select(
+        *df.columns, F.col("_q_prev.id").alias(prev_col), F.col("_q_prev.ts").alias(prev_ts_col),
+        F.col("_q_next.id").alias(next_col)))

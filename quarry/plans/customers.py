@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 from quarry.functions.money import exact_net_amount
 from quarry.functions.time import MICROS_PER_DAY, micros_between
 from quarry.operators.joins import pair_up
+from quarry.operators.timelines import neighbours
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
@@ -34,13 +35,13 @@ def account_history(spark: SparkSession, base_dir: str) -> DataFrame:
     order = F.struct(F.col("change_id").isNotNull(), "change_id")
     versions = (snapshot.unionByName(changes).groupBy("account_id", "valid_from")
                 .agg(F.max_by(F.struct(*DETAILS), order).alias("details")))
-    in_time = Window.partitionBy("account_id").orderBy("valid_from")
-    periods = (versions.withColumn("before", F.lag("details").over(in_time))
-               .filter(~F.col("details").eqNullSafe(F.col("before"))))
-    valid_to = F.lead("valid_from").over(in_time)
-    return (periods.withColumn("valid_to", valid_to)
-            .select("account_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-                    "details.*"))
+    checkpoint_root(spark)
+    periods = (neighbours(versions.checkpoint(eager=True), "account_id", "valid_from", "details",
+                          before="before", after="after")
+               .filter(~F.col("details").eqNullSafe(F.col("before"))).drop("before", "after"))
+    dated = neighbours(periods, "account_id", "valid_from", "valid_from", before="before", after="valid_to")
+    return dated.select("account_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                        "details.*")
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph_rank import rank_nodes
 from quarry.operators.joins import pair_up
-from quarry.operators.timelines import previous
+from quarry.operators.timelines import neighbours
 from quarry.plans.sales import latest_lines
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
@@ -52,7 +52,7 @@ def product_rank(spark: SparkSession, base_dir: str) -> DataFrame:
         "account_id", "order_id", F.struct("order_ts", "order_id").alias("at"))
     used = bought.join(placed, "order_id").checkpoint(eager=True)
     orders = used.select("account_id", "order_id", "at").distinct()
-    steps = (previous(orders, "account_id", "at", "order_id", out="before").filter("before is not null")
+    steps = (neighbours(orders, "account_id", "at", "order_id", before="before", after="after").filter("before is not null")
              .select("order_id", "before"))
     source = used.select(F.col("order_id").alias("before"), F.col("sku").alias("source"))
     target = used.join(steps, "order_id").select("before", F.col("sku").alias("target"))

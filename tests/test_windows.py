@@ -92,20 +92,25 @@ def test_neighbors_match_brute_force(spark, seed, spread, rows_per_task):
         assert (r["prev_id"], r["next_id"], r["prev_ts"]) == want[r["k"]], r
 
 
-def test_hot_group_is_spread_over_bounded_chunks(spark):
-    from pyspark.sql import functions as F
-
-    from quarry.operators.windows import _chunked
+def test_burst_of_a_huge_group_is_spread(spark):
+    """Half of the huge group's rows share one instant; no part gets many more rows than asked for."""
+    from quarry.operators.timelines import _in_parts
+    from quarry.operators.windows import _set_apart
 
     start = dt.datetime(2024, 1, 1)
-    # one group with a third of all rows, spread over a year, and many small groups
-    hot = [(0, k, start + dt.timedelta(minutes=105 * k), Decimal("1.00")) for k in range(5000)]
+    hot = [(0, k, start + dt.timedelta(minutes=105 * max(k - 2500, 0)), Decimal("1.00")) for k in range(5000)]
     small = [(g, 10_000 + g * 10 + i, start + dt.timedelta(days=i * 30), Decimal("2.00"))
              for g in range(1, 1001) for i in range(10)]
-    df = spark.createDataFrame(hot + small, SCHEMA)
-    chunked, any_hot = _chunked(df, "g", "ts", MICROS_PER_DAY, 200, 1000)
-    assert any_hot
-    sizes = chunked.groupBy("g", "_q_chunk").count()
-    assert sizes.filter("g = 0").agg(F.max("count")).first()[0] <= 2 * 200
-    assert sizes.filter("g = 0").count() >= 5000 // 200
-    assert sizes.filter("g <> 0").agg(F.max("_q_chunk")).first()[0] == 0
+    ordinary, apart = _set_apart(spark.createDataFrame(hot + small, SCHEMA), "g", "ts", "k", 200)
+    assert ordinary.count() == len(small) and ordinary.filter("g = 0").isEmpty()
+    parts, cut = _in_parts(apart, "_q_key", "_q_at", 200)
+    sizes = [r["count"] for r in parts.groupBy("_q_part").count().collect()]
+    assert cut and sum(sizes) == 5000 and max(sizes) <= 2 * 200
+
+
+def test_totals_in_a_burst(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(1, k, start + dt.timedelta(hours=12 * (k % 10 if k % 3 == 0 else 4)), Decimal(k)) for k in range(150)]
+    got = running_totals(spark.createDataFrame(rows, SCHEMA), "g", "ts", "k", "v", MICROS_PER_DAY, rows_per_task=20)
+    want = _expected_running(rows, dt.timedelta(days=1))
+    assert {r["k"]: (r["cum_count"], r["cum_sum"], r["trailing_sum"]) for r in got.collect()} == want
