@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
+OUTDATED = "outdated"
 
 
 @dataclass
@@ -25,8 +26,8 @@ class UpsertPlan:
 
 def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
                 values: Sequence[str], changed_at: str, *,
-                created_col: str = "created_at",
-                updated_col: str = "updated_at") -> UpsertPlan:
+                created_col: str = "created_at", updated_col: str = "updated_at",
+                keep_newer: bool = False) -> UpsertPlan:
     """Apply a change batch to a snapshot.
 
     A change row is valid when its key is non-null and no other change row has the
@@ -35,7 +36,8 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
     ``updated_col`` to its ``changed_at``; ``created_col`` is kept.  A valid change for
     a new key inserts it with both timestamps set to ``changed_at``.  Keys without a
     valid change are unchanged.  Applying the same batch twice gives the same result
-    as applying it once.
+    as applying it once.  With ``keep_newer`` a change from before the stored row's
+    ``updated_col`` is rejected too, so a batch that arrives late undoes nothing.
 
     The per-key count and the value of a single change come from one aggregation,
     which combines map-side, so a heavily repeated key costs one small partial row
@@ -54,6 +56,12 @@ def plan_upsert(snapshot: DataFrame, changes: DataFrame, key: str,
                 .unionByName(changes.join(repeated, key, "left_semi")
                                     .select(*changes.columns)
                                     .withColumn("reason", F.lit(REPEATED_KEY))))
+    if keep_newer:
+        stored = snapshot.select(key, F.col(updated_col).alias("_q_stored"))
+        outdated = valid.join(stored, key).filter("_q_changed_at < _q_stored").select(key)
+        valid = valid.join(outdated, key, "left_anti")
+        rejected = rejected.unionByName(changes.join(outdated, key, "left_semi").select(*changes.columns)
+                                        .withColumn("reason", F.lit(OUTDATED)))
 
     present = snapshot.withColumn("_q_old", F.lit(True))
     merged = present.join(valid, key, "full_outer")

@@ -2,8 +2,9 @@
 
 Each file that lands in the folder is one change batch, applied with the same upsert as
 the batch job: valid changes replace or insert accounts, null and repeated keys go to
-quarantine.  Files are taken one at a time, oldest first, so the result doesn't depend on
-when they arrive or how many wait.  Every file gives a complete new snapshot version,
+quarantine.  So do changes from before an account's stored details, which a late file may
+hold; of changes made at the same time, the one in the later file counts.  Files are taken one
+at a time, so it doesn't matter how many wait.  Every file gives a complete new snapshot version,
 ``<out_root>/snapshots/v<n>``, read by the next one.  Version n+1 depends only on version n
 and file n, and a retried file overwrites its own version with the same rows.  The stream
 remembers the files it has applied in ``<out_root>/_checkpoint``, so a restart goes on from
@@ -43,7 +44,7 @@ def start_account_change_stream(spark: SparkSession, snapshot_path: str, changes
     def apply(batch: DataFrame, batch_id: int) -> None:
         source = snapshot_path if batch_id == 0 else snapshot_version_path(out_root, batch_id)
         plan = plan_upsert(spark.read.parquet(source), batch, "account_id",
-                           ACCOUNT_VALUES, "changed_at")
+                           ACCOUNT_VALUES, "changed_at", keep_newer=True)
         plan.snapshot.write.mode("overwrite").parquet(snapshot_version_path(out_root, batch_id + 1))
         plan.rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/batch={batch_id}")
         plan.report.write.mode("overwrite").json(f"{out_root}/reports/batch={batch_id}")

@@ -117,3 +117,19 @@ def test_changes_go_on_after_a_restart(spark):
             start_account_change_stream(spark, f"{root}/start", f"{root}/incoming", f"{root}/out").awaitTermination(120)
     last = {r.account_id: r.name for r in spark.read.parquet(snapshot_version_path(f"{root}/out", 3)).collect()}
     assert last == {1: "z", 5: "x", 6: "y", 7: "z"}
+
+
+def test_late_changes_undo_nothing(spark):
+    root = tempfile.mkdtemp(prefix="quarry-late-")
+    t = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(1, "old", None, None, None, t, t)], schemas.ACCOUNTS).write.parquet(f"{root}/snapshot")
+    os.makedirs(f"{root}/changes")
+    files = [[_change(1, 1, "newest", 50), _change(2, 2, "first", 10)],
+             [_change(3, 1, "late", 20), _change(4, 2, "second", 30), _change(5, 3, "new", 5)]]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.ACCOUNT_UPDATES).coalesce(1).write.mode("append").parquet(f"{root}/changes")
+        start_account_change_stream(spark, f"{root}/snapshot", f"{root}/changes", f"{root}/out").awaitTermination()
+    names = {r.account_id: r.name for r in spark.read.parquet(snapshot_version_path(f"{root}/out", 2)).collect()}
+    assert names == {1: "newest", 2: "second", 3: "new"}
+    rejected = spark.read.parquet(f"{root}/out/rejected/batch=1").collect()
+    assert [(r.change_id, r.reason) for r in rejected] == [(3, "outdated")]
