@@ -5,6 +5,9 @@ groups.  Groups with more than ``rows_per_task`` rows are set apart and treated
 (``operators.timelines``), whose parts are cut at quantiles of time and then of ``tiebreak``, so that
 many rows at one instant are spread as well.  ``tiebreak`` must be non-null and unique in its group.
 A null group is a group like any other.
+
+Sums over the time before a row are differences of two running sums, so each row is added once
+however many rows that time holds.
 """
 
 from __future__ import annotations
@@ -54,25 +57,30 @@ def running_totals(df: DataFrame, group: str, ts: str, tiebreak: str, value: str
     upto = Window.partitionBy(group).orderBy(_T, tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = [F.count(F.lit(1)).over(upto).alias(count_col), F.sum(value).over(upto).alias(sum_col)]
     if trailing_col is not None:
-        trailing = Window.partitionBy(group).orderBy(_T).rangeBetween(-(horizon_micros - 1), Window.currentRow)
-        added.append(F.sum(value).over(trailing).alias(trailing_col))
+        in_time = Window.partitionBy(group).orderBy(_T)
+        so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        expired = in_time.rangeBetween(Window.unboundedPreceding, -horizon_micros)
+        timed = F.col(_T).isNotNull()  # rows without a time never expire
+        gone = F.coalesce(F.when(timed, F.sum(value).over(expired)), F.lit(0).cast(sum_type))
+        held = F.count(value).over(so_far) - F.when(timed, F.count(value).over(expired)).otherwise(0)
+        added.append(F.when(held > 0, F.sum(value).over(so_far) - gone).cast(sum_type).alias(trailing_col))
     result = rows.select("*", *added).drop(_T)
     if apart is None:
         return result
 
     apart = apart.select("*", F.lit(1).alias("_q_one"), F.coalesce(value, F.lit(0)).cast(sum_type).alias("_q_v"),
                          F.col(value).isNotNull().cast("int").alias("_q_has"))
-    sums = running_sums(apart, _KEY, _AT, {"_q_one": count_col, "_q_v": "_q_sum", "_q_has": "_q_seen"},
+    sums = running_sums(apart, group, _AT, {"_q_one": count_col, "_q_v": "_q_sum", "_q_has": "_q_seen"},
                         part_rows=rows_per_task)
     sums = sums.withColumn(sum_col, F.when(F.col("_q_seen") > 0, F.col("_q_sum")).cast(sum_type))
     if trailing_col is not None:
         # Each value counts from its own time until one horizon later, when it is taken off again.
-        expiry = apart.select(_KEY, (F.col(_T) + horizon_micros).alias(_T), (-F.col("_q_v")).alias("_q_v"),
+        expiry = apart.select(group, (F.col(_T) + horizon_micros).alias(_T), (-F.col("_q_v")).alias("_q_v"),
                               (-F.col("_q_has")).alias("_q_has"))
-        points = (apart.select(_KEY, _T, "_q_v", "_q_has").unionByName(expiry).groupBy(_KEY, _T)
+        points = (apart.select(group, _T, "_q_v", "_q_has").unionByName(expiry).groupBy(group, _T)
                   .agg(F.sum("_q_v").cast(sum_type).alias("_q_v"), F.sum("_q_has").alias("_q_has")))
-        level = running_sums(points, _KEY, _T, {"_q_v": "_q_level", "_q_has": "_q_held"}, part_rows=rows_per_task)
-        at_once = F.struct(_KEY, _T).alias("_q_instant")
+        level = running_sums(points, group, _T, {"_q_v": "_q_level", "_q_has": "_q_held"}, part_rows=rows_per_task)
+        at_once = F.struct(group, _T).alias("_q_instant")
         sums = pair_up(sums.select("*", at_once), level.select(at_once, "_q_level", "_q_held"), "_q_instant",
                        slice_rows=rows_per_task)
         sums = sums.withColumn(trailing_col, F.when(F.col("_q_held") > 0, F.col("_q_level")).cast(sum_type))

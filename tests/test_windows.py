@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -114,3 +115,19 @@ def test_totals_in_a_burst(spark):
     got = running_totals(spark.createDataFrame(rows, SCHEMA), "g", "ts", "k", "v", MICROS_PER_DAY, rows_per_task=20)
     want = _expected_running(rows, dt.timedelta(days=1))
     assert {r["k"]: (r["cum_count"], r["cum_sum"], r["trailing_sum"]) for r in got.collect()} == want
+
+
+def test_rows_of_the_horizon_are_not_summed_again_for_every_row(spark):
+    """A frame that moves at its start is summed afresh at each row, which is quadratic in a busy week."""
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    plan = running_totals(df, "g", "ts", "k", "v", MICROS_PER_DAY)._jdf.queryExecution().optimizedPlan().toString()
+    starts = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)
+    assert starts and set(starts) == {"unboundedpreceding$()"}
+
+
+def test_rows_without_a_time_share_their_total(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(1, 1, None, Decimal(5)), (1, 2, None, Decimal(7)), (1, 3, start, Decimal(1)), (1, 4, start, None),
+            (1, 5, start + dt.timedelta(days=1), None)]
+    got = running_totals(spark.createDataFrame(rows, SCHEMA), "g", "ts", "k", "v", MICROS_PER_DAY).collect()
+    assert {r["k"]: r["trailing_sum"] for r in got} == {1: 12, 2: 12, 3: 1, 4: 1, 5: None}
