@@ -10,7 +10,9 @@ Phrases grow by one word at a time.  A phrase can only be frequent if the same p
 its last word and without its first word are, so each round extends only places where two
 frequent phrases overlap.  Texts are read once, into blocks of about ``BLOCK_WORDS`` words
 that number their words.  Each round, a block sends its stripes and gets back which of its own
-phrases are frequent in the whole corpus; no task holds the phrases of more than one block.
+phrases are frequent in the whole corpus.  Stripes travel packed, a few bytes for each entry, and
+are dealt by both prefix and following word, so that the long stripe of a common word is merged
+by many tasks.  No task holds more entries than a block has words.
 
 The word after a prefix is given as the phrase that ends in it and overlaps the rest of the
 prefix; for single words that is the word itself.
@@ -23,6 +25,7 @@ empty result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +51,13 @@ class _Numbers(dict):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype(np.int32).tobytes(), 1)
+    """Numbers below 2**32, all their lowest bytes first: the higher ones are mostly zero."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int32)
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +92,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlaps(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where two of a block's phrases follow one another, and both as one number."""
     at = np.flatnonzero((places[:-1] > 0) & (places[1:] > 0))
-    return at, places[at].astype(np.int64) * (size + 1) + places[at + 1]
+    return at, places[at] * (size + 1) + places[at + 1]
 
 
 def _per_row(fn: Callable[[dict], dict]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -98,16 +103,57 @@ def _per_row(fn: Callable[[dict], dict]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _stripes(block: dict) -> dict:
-    """The stripes of a block: a counter of following words for each of its phrases."""
+def _stripes(block: dict, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The entries of a block's stripes, as prefix, suffix and count, with the places where two
+    phrases overlap, the entry of each, and which entries belong to each of ``parts``."""
     ids = np.asarray(block["ids"].values)
-    _, found = _overlaps(_unpacked(block["places"].as_py()), len(ids))
-    pair, n = np.unique(found, return_counts=True)
-    prefix, last = np.divmod(pair, len(ids) + 1)
-    begin = np.flatnonzero(np.diff(prefix, prepend=0))
-    entries = pa.StructArray.from_arrays([pa.array(ids[last - 1]), pa.array(n)], ["suffix", "n"])
-    return {"block": pa.array(np.full(len(begin), block["block"].as_py())), "prefix": ids[prefix[begin] - 1],
-            "stripe": pa.ListArray.from_arrays(pa.array(np.append(begin, len(pair)), pa.int32()), entries)}
+    at, found = _overlaps(_unpacked(block["places"].as_py()), len(ids))
+    pair, entry, n = np.unique(found, return_inverse=True, return_counts=True)
+    prefix, suffix = (ids[k - 1] for k in np.divmod(pair, len(ids) + 1))
+    mixed = (prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    part = (mixed >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    dealt = np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64)))
+    return np.stack([prefix, suffix, n]), at, entry, dealt
+
+
+def _sent(block: dict, parts: int) -> dict:
+    """A block's stripes, packed for each part; prefixes are in order, so only their steps are kept."""
+    entries, _, _, dealt = _stripes(block, parts)
+    own = [k for k in range(parts) if len(dealt[k])]
+    packed = []
+    for k in own:
+        prefix, suffix, n = entries[:, dealt[k]]
+        packed.append(_packed(np.concatenate([np.diff(prefix, prepend=0), suffix, n])))
+    return {"part": pa.array(own, pa.int32()), "block": pa.array([block["block"].as_py()] * len(own), pa.int64()),
+            "entries": pa.array(packed, pa.binary())}
+
+
+_PHRASES = pa.list_(pa.struct([(c, pa.int64()) for c in ("id", "prefix", "suffix", "n")]))
+
+
+def _merge(part: int, parts: int, min_count: int, stripes: pa.Table) -> pa.Table:
+    """The frequent phrases of one part, and for each block the ids of its entries (0: not frequent)."""
+    sent = [_unpacked(e.as_py()).reshape(3, -1) for e in stripes["entries"]]
+    prefix = np.concatenate([np.cumsum(s[0]) for s in sent]).astype(np.uint64)
+    suffix, n = (np.concatenate([s[k] for s in sent]) for k in (1, 2))
+    pair, entry = np.unique(prefix << np.uint64(32) | suffix.astype(np.uint64), return_inverse=True)
+    total = np.zeros(len(pair), np.int64)
+    np.add.at(total, entry, n)
+    frequent = total >= min_count
+    ids = np.where(frequent, np.cumsum(frequent) * parts + part, 0)
+    if ids.max() >= 1 << 32:
+        raise OverflowError("more than four billion frequent phrases of one length")
+    pair = pair[frequent]
+    found = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (
+        ids[frequent], pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF), total[frequent])], ["id", "prefix", "suffix", "n"])
+    ends = np.cumsum([s.shape[1] for s in sent])[:-1]
+    answers = [_packed(own) for own in np.split(ids[entry], ends)]
+    phrases = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
+    return pa.table({"part": pa.array([part] * (len(sent) + 1), pa.int32()),
+                     "block": pa.array([*stripes["block"].to_pylist(), None], pa.int64()),
+                     "answer": pa.array([*answers, None], pa.binary()),
+                     "phrases": pa.concat_arrays([pa.nulls(len(sent), _PHRASES), phrases.cast(_PHRASES)])})
 
 
 def _numbered(block: dict, places: np.ndarray, ids: np.ndarray) -> dict:
@@ -128,27 +174,26 @@ def _frequent_words(block: dict) -> dict:
     return _numbered(block, new[_unpacked(block["places"].as_py())], ids)
 
 
-def _extended(block: dict) -> dict:
+def _extended(block: dict, parts: int) -> dict:
     """The block with its frequent phrases of one word more."""
-    ids = np.asarray(block["ids"].values)
-    prefix, suffix, longer = (np.asarray(block["known"].values.field(c)) for c in ("prefix", "suffix", "id"))
-    pair = (np.searchsorted(ids, prefix) + 1) * (len(ids) + 1) + np.searchsorted(ids, suffix) + 1
-    order = np.argsort(pair)
-    pair = pair[order]
-    places = _unpacked(block["places"].as_py())
-    at, found = _overlaps(places, len(ids))
-    where = np.minimum(np.searchsorted(pair, found), len(pair) - 1)
-    hit = pair[where] == found
-    out = np.zeros(len(places), np.int32)
-    out[at[hit]] = order[where[hit]] + 1
-    return _numbered(block, out, longer)
+    entries, at, entry, dealt = _stripes(block, parts)
+    ids = np.zeros(entries.shape[1], np.int64)
+    for known in block["known"].as_py():
+        ids[dealt[known["part"]]] = _unpacked(known["answer"])
+    frequent = ids > 0
+    places = np.zeros(len(_unpacked(block["places"].as_py())), np.int64)
+    places[at] = np.where(frequent, np.cumsum(frequent), 0)[entry]
+    return _numbered(block, places, ids[frequent])
 
 
 _BLOCK = "block long, ids array<long>, places binary"
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:
-    return materialize(rows).withColumn("id", F.monotonically_increasing_id())
+    """``rows`` with a small number for each."""
+    rows = materialize(rows.withColumn("id", F.monotonically_increasing_id()))  # partition and row in it
+    parts = (rows.agg(F.max(F.shiftright("id", 33))).first()[0] or 0) + 1
+    return rows.withColumn("id", F.col("id").bitwiseAND((1 << 33) - 1) * parts + F.shiftright("id", 33))
 
 
 def _given_back(blocks: DataFrame, own: DataFrame, columns: list[str], step: Callable[[dict], dict]) -> DataFrame:
@@ -179,10 +224,14 @@ def frequent(docs: DataFrame, *, lang: str = "lang", text: str = "text", max_wor
     levels = [shorter]
     blocks = _given_back(blocks.select("block", "counts", "places"), words.join(shorter, ["lang", "phrase"]),
                          ["number", "id"], _frequent_words)
+    n_words = totals.agg(F.sum("n_words")).first()[0] or 0
+    parts = 1 + 2 * n_words // BLOCK_WORDS
     for size in range(2, max_words + 1):
-        stripes = blocks.mapInArrow(_per_row(_stripes), "block long, prefix long, stripe array<struct<suffix:long,n:long>>")
-        entries = stripes.select("block", "prefix", F.inline("stripe"))
-        merged = _with_ids(entries.groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
+        stripes = blocks.mapInArrow(_per_row(partial(_sent, parts=parts)), "part int, block long, entries binary")
+        answers = materialize(stripes.groupBy("part").applyInArrow(
+            lambda key, rows: _merge(key[0].as_py(), parts, min_count, rows),
+            "part int, block long, answer binary, phrases array<struct<id:long,prefix:long,suffix:long,n:long>>"))
+        merged = answers.select(F.inline("phrases"))
         first = shorter.select(F.col("id").alias("prefix"), "lang", "phrase", "starts")
         rest = shorter.select(F.col("id").alias("suffix"), "last", "rests")
         longer = materialize(merged.join(first, "prefix").join(rest, "suffix").select(
@@ -191,8 +240,8 @@ def frequent(docs: DataFrame, *, lang: str = "lang", text: str = "text", max_wor
             "prefix", "suffix"))
         levels.append(longer)
         if size < max_words:
-            own = entries.drop("n").join(merged.drop("n"), ["prefix", "suffix"])
-            blocks = _given_back(blocks, own, ["prefix", "suffix", "id"], _extended)
+            blocks = _given_back(blocks, answers.filter("block IS NOT NULL"), ["part", "answer"],
+                                 partial(_extended, parts=parts))
             shorter = longer
     return totals, levels
 

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from quarry.llm import phrases
 
 
@@ -61,6 +64,18 @@ def test_large_numbers_stay_exact(spark):
     assert cut.score == 1000 * big * (10 ** 14 + 3) // ((big + 7) * (big + 9))
 
 
+def test_stripes_are_small_and_a_long_one_is_spread():
+    """A common word before 20,000 others: few bytes for each entry, and every part merges its share."""
+    ids = np.arange(1, 20_002) * 3
+    places = np.ravel(np.column_stack([np.ones(20_000, int), np.arange(2, 20_002), np.zeros(20_000, int)]))
+    block = {"block": pa.scalar(5), "ids": pa.scalar(ids.tolist()), "places": pa.scalar(phrases._packed(places))}
+    sent = phrases._sent(block, 8)
+    assert sent["part"].to_pylist() == list(range(8))
+    sizes = [len(phrases._unpacked(e.as_py())) // 3 for e in sent["entries"]]
+    assert sum(sizes) == 20_000 and max(sizes) < 3_000
+    assert sum(len(e.as_py()) for e in sent["entries"]) < 5 * 20_000
+
+
 def test_nothing_frequent_and_empty_table(spark):
     assert _found(spark, [(1, "en", "only once"), (2, None, None)]) == []
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
