@@ -18,9 +18,8 @@ from quarry.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that score as toxic."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    scored = toxicity.score(rows, jobs.fitted_grammar(spark, sf_dir), keep=["row"])
-    return scored.filter(F.col("score") < jobs.TOXIC_AT).select("row.*")
+    scored = toxicity.score(docs, jobs.fitted_grammar(spark, sf_dir), out="_q_score")
+    return scored.filter(F.col("_q_score") < jobs.TOXIC_AT).drop("_q_score")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ import codecs
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -33,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from quarry.llm.tables import Recent, map_batches
+from quarry.llm.tables import Recent, map_batches, one_model
 
 # The split pattern of byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -193,10 +192,9 @@ class BytePairCodec:
         return self._bytes[np.arange(end[-1]) + np.repeat(start - end + length, length)].tobytes()
 
 
-@lru_cache(maxsize=2)
 def codec(vocabulary_json: str) -> BytePairCodec:
-    """One codec per Python worker and vocabulary."""
-    return BytePairCodec(vocabulary_json)
+    """The codec of a vocabulary, built once per Python worker."""
+    return one_model(BytePairCodec, vocabulary_json)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:

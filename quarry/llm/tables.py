@@ -37,6 +37,21 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None],
     return df.mapInArrow(run, schema)
 
 
+_model: dict = {}
+
+
+def one_model(build: Callable, source):
+    """``build(source)``, made once and kept until this Python worker needs another model.
+
+    Workers are reused from job to job, and what each job keeps for its words would add up.
+    """
+    key = build, source
+    if key not in _model:
+        _model.clear()
+        _model[key] = build(source)
+    return _model[key]
+
+
 def strings(column: pa.Array) -> list[str]:
     """A text column as Python strings; null counts as empty."""
     return ["" if t is None else t for t in column.to_pylist()]

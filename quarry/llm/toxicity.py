@@ -33,7 +33,6 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.llm.tables import Recent, map_batches, strings
+from quarry.llm.tables import Recent, map_batches, one_model, strings
 
 # Words of each symbol in English, German, French and Spanish.
 INSULTS = """idiot moron stupid loser scum trash worthless pathetic disgusting clown dumb fool
@@ -91,7 +90,7 @@ class Grammar:
 
     def symbols(self, text: str) -> str:
         """The text as one symbol per word and end of sentence."""
-        return "".join(map(_lexicon(self).__getitem__, _TOKEN.findall(text)))
+        return "".join(map(one_model(_lexicon, self).__getitem__, _TOKEN.findall(text)))
 
     def clauses(self, text: str) -> list[int]:
         """How often each kind of clause matches in ``text``."""
@@ -113,7 +112,6 @@ class Grammar:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
 
-@lru_cache(maxsize=4)
 def _lexicon(grammar: Grammar) -> Recent:
     """The symbol of every word, found once for each."""
     symbol = {w: c for c, words in (("y", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("i", grammar.insults),
@@ -224,11 +222,13 @@ def score(docs: DataFrame, grammar: Grammar, *, text: str = "text", out: str = "
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c != out]
     schema = StructType([*(docs.schema[c] for c in kept), StructField(out, DoubleType())])
-    n = len(kept)
+    n = kept.index(text) if text in kept else len(kept)
 
     def run(batch: pa.RecordBatch) -> dict:
         scores = [grammar.score(t) for t in strings(batch.column(n))]
-        return dict(zip([*kept, out], [*batch.columns[:n], pa.array(scores, pa.float64())]))
+        return dict(zip([*kept, out], [*batch.columns[:len(kept)], pa.array(scores, pa.float64())]))
 
     cols = [F.col(f"`{c}`") for c in kept]
-    return map_batches(docs.select(*cols, F.col(f"`{text}`").alias("\0text")), run, schema)
+    if n == len(kept):
+        cols.append(F.col(f"`{text}`").alias("\0text"))
+    return map_batches(docs.select(*cols), run, schema)

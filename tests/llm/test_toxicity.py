@@ -57,3 +57,31 @@ def test_learns_from_labels(spark):
     scored = toxicity.score(docs, grammar).filter("doc_id is not null").collect()
     assert all((r.score >= 0.3) == (r.toxic == 1) for r in scored)
     assert toxicity.fit(docs.limit(0), docs.limit(0)) == toxicity.Grammar()
+
+
+def test_a_worker_keeps_one_model_at_a_time():
+    import gc
+    import weakref
+
+    from quarry.llm.tables import one_model
+
+    class Model:
+        def __init__(self, source):
+            self.source = source
+
+    first = one_model(Model, "a")
+    assert one_model(Model, "a") is first
+    gone = weakref.ref(first)
+    del first
+    toxicity.Grammar().score("good morning")
+    gc.collect()
+    assert gone() is None
+
+
+def test_text_is_sent_to_the_workers_once(spark):
+    docs = spark.createDataFrame([(1, "you are an idiot", 0.5), (2, None, 0.1)], "doc_id long, text string, score double")
+    scored = toxicity.score(docs, toxicity.Grammar(), out="toxic")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "\0text" not in plan
+    rows = {r.doc_id: r for r in scored.collect()}
+    assert rows[1].text == "you are an idiot" and rows[1].score == 0.5 and rows[1].toxic > rows[2].toxic
