@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -48,6 +49,7 @@ def one_model(build: Callable, source):
     key = build, source
     if key not in _model:
         _model.clear()
+        gc.collect()  # a model and its memos refer to each other
         _model[key] = build(source)
     return _model[key]
 

@@ -78,6 +78,28 @@ def test_a_worker_keeps_one_model_at_a_time():
     assert gone() is None
 
 
+def test_a_replaced_model_frees_its_memory_at_once():
+    import gc
+    import weakref
+
+    from quarry.llm.tables import Recent, one_model
+
+    class Model:
+        def __init__(self, source):
+            self.memo = Recent(self.find, 10)  # refers back to the model
+
+        def find(self, word):
+            return word
+
+    gc.disable()
+    try:
+        gone = weakref.ref(one_model(Model, "a"))
+        one_model(Model, "b")
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_text_is_sent_to_the_workers_once(spark):
     docs = spark.createDataFrame([(1, "you are an idiot", 0.5), (2, None, 0.1)], "doc_id long, text string, score double")
     scored = toxicity.score(docs, toxicity.Grammar(), out="toxic")
