@@ -9,8 +9,8 @@ are those of all its beginnings.
 Phrases grow by one word at a time.  A phrase can only be frequent if the same phrase without
 its last word and without its first word are, so each round extends only places where two
 frequent phrases overlap.  Texts are read once, into blocks of about ``BLOCK_WORDS`` words
-that number their words.  Each round, a block sends its stripes and gets back which of its own
-phrases are frequent in the whole corpus.  Stripes travel packed, a few bytes for each entry, and
+that number their words.  Each round, the first for single words, a block sends its counts and
+gets back which of its own phrases are frequent in the whole corpus.  Stripes travel packed, a few bytes for each entry, and
 are dealt by both prefix and following word, so that the long stripe of a common word is merged
 by many tasks.  No task holds more entries than a block has words.
 
@@ -26,6 +26,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -60,18 +62,28 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
+def _joined(words: list[bytes]) -> bytes:
+    return zstandard.compress(b" ".join(words), 1)
+
+
+def _split(joined: bytes) -> list[bytes]:
+    return zstandard.decompress(joined).split()
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as blocks of one language each: their ``words`` with counts, and ``places``, the
-    number of the word at every place (from 1; 0 is a break)."""
+    """Texts as blocks of one language each: their ``words`` with ``counts``, and ``places``, the
+    number of the word at every place (from 1; 0 is a break); all packed."""
     open_: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
     size = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         for lang, (numbers, parts) in open_.items():
             places = np.concatenate(parts)
+            counts = np.bincount(places, minlength=len(numbers))[1:]
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang], "words": pa.array([list(numbers)[1:]], pa.list_(pa.binary())),
-                "counts": pa.array([np.bincount(places, minlength=len(numbers))[1:]]),
+                "lang": [lang], "n_words": pa.array([counts.sum()], pa.int64()),
+                "words": pa.array([_joined(list(numbers)[1:])], pa.binary()),
+                "counts": pa.array([_packed(counts)], pa.binary()),
                 "places": pa.array([_packed(places)], pa.binary())})
         open_.clear()
 
@@ -103,6 +115,27 @@ def _per_row(fn: Callable[[dict], dict]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def _dealt(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    """Which entries belong to each of ``parts``."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=part.dtype)))
+
+
+def _dealt_words(words: list[bytes], parts: int) -> list[np.ndarray]:
+    return _dealt(np.fromiter(map(crc32, words), np.int64, len(words)) % parts, parts)
+
+
+def _sent_words(block: dict, parts: int) -> dict:
+    """A block's words and their counts, packed for each part."""
+    words, counts = _split(block["words"].as_py()), _unpacked(block["counts"].as_py())
+    dealt = _dealt_words(words, parts)
+    own = [k for k in range(parts) if len(dealt[k])]
+    return {"part": pa.array(own, pa.int32()), "block": pa.array([block["block"].as_py()] * len(own), pa.int64()),
+            "lang": pa.array([block["lang"].as_py()] * len(own), pa.string()),
+            "words": pa.array([_joined([words[i] for i in dealt[k]]) for k in own], pa.binary()),
+            "counts": pa.array([_packed(counts[dealt[k]]) for k in own], pa.binary())}
+
+
 def _stripes(block: dict, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """The entries of a block's stripes, as prefix, suffix and count, with the places where two
     phrases overlap, the entry of each, and which entries belong to each of ``parts``."""
@@ -112,9 +145,7 @@ def _stripes(block: dict, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     prefix, suffix = (ids[k - 1] for k in np.divmod(pair, len(ids) + 1))
     mixed = (prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
     part = (mixed >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    dealt = np.split(order, np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64)))
-    return np.stack([prefix, suffix, n]), at, entry, dealt
+    return np.stack([prefix, suffix, n]), at, entry, _dealt(part, parts)
 
 
 def _sent(block: dict, parts: int) -> dict:
@@ -129,31 +160,54 @@ def _sent(block: dict, parts: int) -> dict:
             "entries": pa.array(packed, pa.binary())}
 
 
-_PHRASES = pa.list_(pa.struct([(c, pa.int64()) for c in ("id", "prefix", "suffix", "n")]))
-
-
-def _merge(part: int, parts: int, min_count: int, stripes: pa.Table) -> pa.Table:
-    """The frequent phrases of one part, and for each block the ids of its entries (0: not frequent)."""
-    sent = [_unpacked(e.as_py()).reshape(3, -1) for e in stripes["entries"]]
-    prefix = np.concatenate([np.cumsum(s[0]) for s in sent]).astype(np.uint64)
-    suffix, n = (np.concatenate([s[k] for s in sent]) for k in (1, 2))
-    pair, entry = np.unique(prefix << np.uint64(32) | suffix.astype(np.uint64), return_inverse=True)
-    total = np.zeros(len(pair), np.int64)
+def _counted(part: int, parts: int, min_count: int, entries: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different entries that are frequent, their ids and counts, and the id of every entry
+    (0: not frequent)."""
+    different, entry = np.unique(entries, return_inverse=True)
+    total = np.zeros(len(different), np.int64)
     np.add.at(total, entry, n)
     frequent = total >= min_count
     ids = np.where(frequent, np.cumsum(frequent) * parts + part, 0)
     if ids.max() >= 1 << 32:
         raise OverflowError("more than four billion frequent phrases of one length")
-    pair = pair[frequent]
-    found = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (
-        ids[frequent], pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF), total[frequent])], ["id", "prefix", "suffix", "n"])
-    ends = np.cumsum([s.shape[1] for s in sent])[:-1]
-    answers = [_packed(own) for own in np.split(ids[entry], ends)]
-    phrases = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
-    return pa.table({"part": pa.array([part] * (len(sent) + 1), pa.int32()),
-                     "block": pa.array([*stripes["block"].to_pylist(), None], pa.int64()),
+    return different[frequent], ids[frequent], total[frequent], ids[entry]
+
+
+def _answers(part: int, blocks: pa.ChunkedArray, sizes: list[int], ids: np.ndarray, found: dict[str, pa.Array]) -> pa.Table:
+    """A row for each block with the ids of its entries, and one with the phrases found."""
+    answers = [_packed(own) for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    rows = pa.StructArray.from_arrays(list(found.values()), list(found))
+    phrases = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
+    return pa.table({"part": pa.array([part] * (len(sizes) + 1), pa.int32()),
+                     "block": pa.array([*blocks.to_pylist(), None], pa.int64()),
                      "answer": pa.array([*answers, None], pa.binary()),
-                     "phrases": pa.concat_arrays([pa.nulls(len(sent), _PHRASES), phrases.cast(_PHRASES)])})
+                     "phrases": pa.concat_arrays([pa.nulls(len(sizes), phrases.type), phrases])})
+
+
+def _merge_words(part: int, parts: int, min_count: int, sent: pa.Table) -> pa.Table:
+    """The frequent words of one part in each language, and for each block the ids of its words."""
+    own = [_split(w.as_py()) for w in sent["words"]]
+    sizes = [len(w) for w in own]
+    words = pa.array(chain.from_iterable(own), pa.binary()).dictionary_encode()
+    langs = sent["lang"].combine_chunks().dictionary_encode()
+    entries = np.asarray(words.indices).astype(np.int64) * len(langs.dictionary) + np.repeat(np.asarray(langs.indices), sizes)
+    n = np.concatenate([_unpacked(c.as_py()) for c in sent["counts"]])
+    different, ids, total, all_ids = _counted(part, parts, min_count, entries, n)
+    word, lang = np.divmod(different, len(langs.dictionary))
+    return _answers(part, sent["block"], sizes, all_ids, {
+        "id": pa.array(ids), "lang": langs.dictionary.take(pa.array(lang)),
+        "phrase": words.dictionary.take(pa.array(word)).cast(pa.string()), "n": pa.array(total)})
+
+
+def _merge(part: int, parts: int, min_count: int, stripes: pa.Table) -> pa.Table:
+    """The frequent phrases of one part, and for each block the ids of its entries."""
+    sent = [_unpacked(e.as_py()).reshape(3, -1) for e in stripes["entries"]]
+    prefix = np.concatenate([np.cumsum(s[0]) for s in sent]).astype(np.uint64)
+    suffix, n = (np.concatenate([s[k] for s in sent]) for k in (1, 2))
+    pair, ids, total, all_ids = _counted(part, parts, min_count, prefix << np.uint64(32) | suffix.astype(np.uint64), n)
+    return _answers(part, stripes["block"], [s.shape[1] for s in sent], all_ids, {
+        "id": pa.array(ids), "prefix": pa.array((pair >> np.uint64(32)).astype(np.int64)),
+        "suffix": pa.array((pair & np.uint64(0xFFFFFFFF)).astype(np.int64)), "n": pa.array(total)})
 
 
 def _numbered(block: dict, places: np.ndarray, ids: np.ndarray) -> dict:
@@ -167,19 +221,26 @@ def _numbered(block: dict, places: np.ndarray, ids: np.ndarray) -> dict:
             "places": pa.array([_packed(kept)], pa.binary())}
 
 
-def _frequent_words(block: dict) -> dict:
-    number, ids = (np.asarray(block["known"].values.field(c)) for c in ("number", "id"))
-    new = np.zeros(len(block["counts"].values) + 1, np.int32)
-    new[number + 1] = np.arange(1, len(ids) + 1)
-    return _numbered(block, new[_unpacked(block["places"].as_py())], ids)
+def _known_ids(block: dict, dealt: list[np.ndarray]) -> np.ndarray:
+    """The ids of a block's entries, from the answers of all parts."""
+    ids = np.zeros(sum(map(len, dealt)), np.int64)
+    for known in block["known"].as_py():
+        ids[dealt[known["part"]]] = _unpacked(known["answer"])
+    return ids
+
+
+def _frequent_words(block: dict, parts: int) -> dict:
+    """The block with its frequent words."""
+    ids = _known_ids(block, _dealt_words(_split(block["words"].as_py()), parts))
+    frequent = ids > 0
+    new = np.append(0, np.where(frequent, np.cumsum(frequent), 0))
+    return _numbered(block, new[_unpacked(block["places"].as_py())], ids[frequent])
 
 
 def _extended(block: dict, parts: int) -> dict:
     """The block with its frequent phrases of one word more."""
-    entries, at, entry, dealt = _stripes(block, parts)
-    ids = np.zeros(entries.shape[1], np.int64)
-    for known in block["known"].as_py():
-        ids[dealt[known["part"]]] = _unpacked(known["answer"])
+    _, at, entry, dealt = _stripes(block, parts)
+    ids = _known_ids(block, dealt)
     frequent = ids > 0
     places = np.zeros(len(_unpacked(block["places"].as_py())), np.int64)
     places[at] = np.where(frequent, np.cumsum(frequent), 0)[entry]
@@ -189,16 +250,18 @@ def _extended(block: dict, parts: int) -> dict:
 _BLOCK = "block long, ids array<long>, places binary"
 
 
-def _with_ids(rows: DataFrame) -> DataFrame:
-    """``rows`` with a small number for each."""
-    rows = materialize(rows.withColumn("id", F.monotonically_increasing_id()))  # partition and row in it
-    parts = (rows.agg(F.max(F.shiftright("id", 33))).first()[0] or 0) + 1
-    return rows.withColumn("id", F.col("id").bitwiseAND((1 << 33) - 1) * parts + F.shiftright("id", 33))
+def _merged(sent: DataFrame, merge: Callable[[int, int, int, pa.Table], pa.Table], parts: int, min_count: int,
+            phrase: str) -> DataFrame:
+    """What every part answers, with the columns of a ``phrase``."""
+    return materialize(sent.groupBy("part").applyInArrow(
+        lambda key, rows: merge(key[0].as_py(), parts, min_count, rows),
+        f"part int, block long, answer binary, phrases array<struct<{phrase}>>"))
 
 
-def _given_back(blocks: DataFrame, own: DataFrame, columns: list[str], step: Callable[[dict], dict]) -> DataFrame:
-    """The next blocks, from what each block's ``own`` rows say is frequent."""
-    known = own.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("known"))
+def _given_back(blocks: DataFrame, answers: DataFrame, step: Callable[[dict], dict]) -> DataFrame:
+    """The next blocks, from what all parts answer each block."""
+    known = (answers.filter("block IS NOT NULL").groupBy("block")
+             .agg(F.collect_list(F.struct("part", "answer")).alias("known")))
     return materialize(blocks.join(known, "block").mapInArrow(_per_row(step), _BLOCK))
 
 
@@ -213,24 +276,21 @@ def frequent(docs: DataFrame, *, lang: str = "lang", text: str = "text", max_wor
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
     blocks = materialize(texts.mapInArrow(
-        _read, "lang string, words array<binary>, counts array<long>, places binary")).withColumn(
+        _read, "lang string, n_words long, words binary, counts binary, places binary")).withColumn(
         "block", F.monotonically_increasing_id())
-    words = (blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "word"))
-             .select("block", "lang", "number", F.col("word.words").cast("string").alias("phrase"), "word.counts"))
-    totals = materialize(words.groupBy("lang").agg(F.sum("counts").alias("n_words")))
-    shorter = _with_ids(words.groupBy("lang", "phrase").agg(F.sum("counts").alias("n")).filter(F.col("n") >= min_count))
-    shorter = shorter.select("id", "lang", "phrase", F.col("phrase").alias("last"), "n",
-                             F.array("n").alias("starts"), F.array("n").alias("rests"))
-    levels = [shorter]
-    blocks = _given_back(blocks.select("block", "counts", "places"), words.join(shorter, ["lang", "phrase"]),
-                         ["number", "id"], _frequent_words)
+    totals = materialize(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words")).filter("n_words > 0"))
     n_words = totals.agg(F.sum("n_words")).first()[0] or 0
     parts = 1 + 2 * n_words // BLOCK_WORDS
+    words = blocks.select("block", "lang", "words", "counts").mapInArrow(
+        _per_row(partial(_sent_words, parts=parts)), "part int, block long, lang string, words binary, counts binary")
+    answers = _merged(words, _merge_words, parts, min_count, "id:long,lang:string,phrase:string,n:long")
+    shorter = answers.select(F.inline("phrases")).select(
+        "id", "lang", "phrase", F.col("phrase").alias("last"), "n", F.array("n").alias("starts"), F.array("n").alias("rests"))
+    levels = [shorter]
+    blocks = _given_back(blocks.select("block", "words", "places"), answers, partial(_frequent_words, parts=parts))
     for size in range(2, max_words + 1):
         stripes = blocks.mapInArrow(_per_row(partial(_sent, parts=parts)), "part int, block long, entries binary")
-        answers = materialize(stripes.groupBy("part").applyInArrow(
-            lambda key, rows: _merge(key[0].as_py(), parts, min_count, rows),
-            "part int, block long, answer binary, phrases array<struct<id:long,prefix:long,suffix:long,n:long>>"))
+        answers = _merged(stripes, _merge, parts, min_count, "id:long,prefix:long,suffix:long,n:long")
         merged = answers.select(F.inline("phrases"))
         first = shorter.select(F.col("id").alias("prefix"), "lang", "phrase", "starts")
         rest = shorter.select(F.col("id").alias("suffix"), "last", "rests")
@@ -240,8 +300,7 @@ def frequent(docs: DataFrame, *, lang: str = "lang", text: str = "text", max_wor
             "prefix", "suffix"))
         levels.append(longer)
         if size < max_words:
-            blocks = _given_back(blocks, answers.filter("block IS NOT NULL"), ["part", "answer"],
-                                 partial(_extended, parts=parts))
+            blocks = _given_back(blocks, answers, partial(_extended, parts=parts))
             shorter = longer
     return totals, levels
 

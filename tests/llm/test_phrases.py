@@ -76,6 +76,21 @@ def test_stripes_are_small_and_a_long_one_is_spread():
     assert sum(len(e.as_py()) for e in sent["entries"]) < 5 * 20_000
 
 
+def test_words_are_not_joined_one_by_one(spark, monkeypatch):
+    """Blocks get their frequent words back packed, not as a row for each word and block."""
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 300)
+    made = []
+    given_back = phrases._given_back
+    monkeypatch.setattr(phrases, "_given_back", lambda blocks, own, *more: made.append(
+        (blocks.count(), own.filter("block IS NOT NULL").count())) or given_back(blocks, own, *more))
+    rows = [("en", " ".join(f"w{i}" for i in range(250)))] * 12
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "lang string, text string")
+    _, levels = phrases.frequent(docs, max_words=2, min_count=12)
+    blocks, answers = made[0]
+    assert levels[0].count() == 250 and blocks == 6
+    assert answers <= blocks * 21  # 3,000 words make 21 parts
+
+
 def test_nothing_frequent_and_empty_table(spark):
     assert _found(spark, [(1, "en", "only once"), (2, None, None)]) == []
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
