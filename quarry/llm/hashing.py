@@ -5,11 +5,11 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from quarry.llm.tables import Recent
+from quarry.llm.tables import Recent, one_model
 
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _INVERSE = pow(_FACTOR, -1, 2 ** 64)
-_word_hash = Recent(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")), 100_000)
+KEPT_WORDS = 100_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,10 +26,14 @@ def powers(factor: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _word_hash(limit: int) -> Recent:
+    return Recent(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")), limit)
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word; words are what white space separates."""
     words = text.split()
-    return np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(one_model(_word_hash, KEPT_WORDS).__getitem__, words), np.uint64, len(words))
 
 
 class _Powers:

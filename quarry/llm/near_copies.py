@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quarry.llm.hashing import mix, window_hashes, word_hashes
-from quarry.llm.tables import map_batches, materialize, strings
+from quarry.llm.tables import map_batches, materialize, release_memory, strings
 
 WINDOW = 5
 BANDS, BAND_SLOTS = 25, 5
@@ -119,13 +119,17 @@ def similarity_of(a: str, b: str) -> float:
 
 @F.arrow_udf(DoubleType())
 def _text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([similarity_of(x, y) for x, y in zip(strings(a), strings(b))], pa.float64())
+    alike = pa.array((similarity_of(x.as_py() or "", y.as_py() or "") for x, y in zip(a, b)), pa.float64())
+    release_memory()
+    return alike
 
 
 @F.arrow_udf(DoubleType())
 def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(len(c), SLOTS) for c in (a, b))
-    return pa.array((x == y).mean(1))
+    share = pa.array((x == y).mean(1))
+    release_memory()
+    return share
 
 
 def text_key(text: str) -> Column:

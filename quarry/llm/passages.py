@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quarry.llm.hashing import _FACTOR, mix, powers, window_hashes, word_hashes
-from quarry.llm.tables import map_batches, materialize, strings
+from quarry.llm.tables import map_batches, map_stream, materialize, release_memory, strings
 
 LENGTH = 50
 CORE = 20
@@ -196,7 +196,7 @@ def repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> D
                 carry = table.slice(max(0, table.num_rows - NEIGHBOURS))
 
     schema = f"doc long, id {id_type}, start int, end int, source {id_type}, stretch long"
-    found = materialize(ordered.mapInArrow(match, schema))
+    found = materialize(map_stream(ordered, match, schema))
     open_ = found.filter("stretch is not null")
     first = (open_.groupBy("stretch").agg(F.min(F.struct("doc", "start", "id")).alias("first"),
                                           F.count("*").alias("n")).filter("n > 1"))
@@ -241,10 +241,15 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     @F.arrow_udf(StringType())
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t if s is None else without(t, [(x["start_word"], x["end_word"]) for x in s])
-                         for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
-
-    left = rows.join(cuts, "doc", "left").withColumn("left", cut(F.col(f"row.`{text}`"), "spans"))
+        left = pa.array((t.as_py() if not s.is_valid else
+                         without(t.as_py(), [(x["start_word"], x["end_word"]) for x in s.as_py()])
+                         for t, s in zip(texts, spans)), pa.string())
+        release_memory()
+        return left
+
+    # If Spark could repeat the call, the filter below would cut every text again, in a second worker.
+    once = cut.asNondeterministic()
+    left = rows.join(cuts, "doc", "left").withColumn("left", once(F.col(f"row.`{text}`"), "spans"))
     return (left.filter(F.col("spans").isNull() | (F.trim("left") != ""))
             .select(*[F.col("left").alias(c) if c == text else F.col(f"row.`{c}`")
                       for c in docs.columns]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from quarry.session import checkpoint_root
 
 SLICE_ROWS = 500
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # only some C libraries have it
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,6 +23,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_memory() -> None:
+    """Give memory that is no longer in use back to the machine.
+
+    Python workers outlive their tasks.  Without this, an idle one keeps the most that it
+    ever needed, beside the workers and the shuffles of later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None],
                 schema: StructType | str) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``, ``SLICE_ROWS`` rows at a time, which
@@ -35,6 +48,15 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None],
                 out = fn(batch.slice(start, SLICE_ROWS))
                 if out is not None:
                     yield pa.RecordBatch.from_pydict(out)
+    return map_stream(df, run, schema)
+
+
+def map_stream(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow``, after which the worker gives back the memory that ``fn`` took."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        release_memory()
     return df.mapInArrow(run, schema)
 
 

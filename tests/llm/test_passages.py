@@ -1,11 +1,13 @@
 """Marked words are exactly those in a stretch of 50 words that occurs earlier."""
 
 import random
+import weakref
 from collections import defaultdict
 
 import pytest
 
-from quarry.llm import passages
+from quarry.llm import hashing, passages
+from quarry.llm.tables import one_model
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -56,3 +58,20 @@ def test_removal_keeps_one_copy(spark):
     assert {4, 5} <= set(out) and out[4].text is None and out[4].doc == "d"
     assert out[1].text.replace(passage, "").split() == ["one", "end"]
     assert passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_each_text_is_cut_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    capsys.readouterr()
+    passages.remove_repeats(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_word_hashes_are_freed_for_the_next_model():
+    assert len(hashing.word_hashes("one two one")) == 3
+    kept = one_model(hashing._word_hash, hashing.KEPT_WORDS)
+    assert set(kept) >= {"one", "two"}
+    gone = weakref.ref(kept)
+    del kept
+    one_model(dict, ())
+    assert gone() is None
