sales_fact_load: return the facts of a first load as written

Symptom: a first load shuffled over five times as many bytes as it read, a third of them only to return the table.
Evidence: on 0.11 GB the last step sent all 3,576,451 new facts through a 197 MB shuffle to look for older versions of a line; a single load has one version of each.
Fix: when the fact table was empty before the load, return the written facts directly; later loads still pick the newest version of each line.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 641 s, shuffle 6.10 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4522 -> 3413 s, shuffle 43.31 -> 28.39 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 11.86 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 945 -> 759 s, shuffle 7.01 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -75,9 +75,12 @@ def load_sales_facts(spark: SparkSession, base_dir: str, out_dir: str | None = N
     known = facts.unionByName(rejected).select("line_id", F.coalesce("reason", F.lit("")).alias("outcome")).distinct()
     new = (lines.withColumn("outcome", F.coalesce("reason", F.lit(""))).join(known, ["line_id", "outcome"], "left_anti")
            .drop("outcome").checkpoint(eager=True))
+    first_load = facts.isEmpty()
     new.filter("reason is null").write.mode("append").parquet(f"{out_dir}/facts")
     new.filter("reason is not null").write.mode("append").parquet(f"{out_dir}/rejected")
     facts = spark.read.schema(schema).parquet(f"{out_dir}/facts").select(*FACTS)
+    if first_load:
+        return facts  # one load has one version of each line
     others = [c for c in FACTS if c not in ("order_id", "line_no")]
     return (facts.groupBy("order_id", "line_no").agg(F.max(F.struct(*others)).alias("line"))
             .select("order_id", "line_no", "line.*").select(*FACTS))
