sales_fact_load: bring order times together in one shuffle

Symptom: the order times of each account were shuffled twice in a row before they met the account's periods.
Evidence: the plan removed repeated times in one shuffle and grouped times and periods by the same account and time in the next, 12 MB each on 0.11 GB; all of this runs twice, as points are counted first.
Fix: leave out the separate removal; the grouping merges equal times anyway, before it sends them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 931 -> 641 s, shuffle 6.10 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4522 -> 3413 s, shuffle 43.31 -> 28.39 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 11.86 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 945 -> 759 s, shuffle 7.01 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -38,7 +38,7 @@ def sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     # Each account's order times and periods on one line; a time with many orders is one point.
     times = orders.filter("account_id is not null").select(
         "account_id", F.col("order_ts").alias("at"), F.lit(None).cast(periods.schema["details"].dataType).alias("details"))
-    points = periods.union(times.distinct()).groupBy("account_id", "at").agg(F.max("details").alias("details"))
+    points = periods.union(times).groupBy("account_id", "at").agg(F.max("details").alias("details"))
     then = (latest(points, "account_id", "at", "details", out="then").join(first, "account_id")
             .select("account_id", F.col("at").alias("order_ts"), F.coalesce("then", "first").alias("owner")))
     placed = orders.join(then, ["account_id", "order_ts"], "left").withColumn("known", F.lit(True))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -70,3 +71,17 @@ def test_first_load_is_returned_as_written(spark):
     later = sales.load_sales_facts(spark, _folder(spark, new, headers, accounts), out)
     assert got(later) == [(3, None, 2), (8, "q", 6), (9, "s", 8)]
     assert spark.read.parquet(f"{out}/facts").count() == 5
+
+
+def test_owner_details_of_many_orders_at_once(spark):
+    headers = [(k, 7, DAY[4]) for k in range(50)] + [(60, 7, DAY[0]), (61, 7, DAY[6]), (62, None, DAY[4]), (63, 9, DAY[4]),
+                                                    (64, 8, DAY[4])]
+    accounts = [(7, DAY[1], "a", 1, None, "x"), (8, DAY[1], "b", None, None, None)]
+    folder = _folder(spark, [(o[0], o[0], 1, "p", 1) for o in headers], headers, accounts,
+                     [(1, 7, DAY[4], "a", 2, None, None), (2, None, DAY[4], "a", 3, None, "z")])
+    lines = sales.sales_lines(spark, folder)
+    # the order times meet the periods in one shuffle, in which equal times become one
+    assert len(re.findall(r"Exchange hashpartitioning\(account_id#\d+L?, at#", _plan(lines))) == 1
+    got = {r.order_id: (r.segment, r.nation_key, r.reason) for r in lines.collect()}
+    assert got == {**{k: (None, 2, None) for k in range(50)}, 60: ("x", 1, None), 61: (None, 2, None),
+                   62: (None, None, "no_account"), 63: (None, None, "no_account"), 64: (None, None, None)}
