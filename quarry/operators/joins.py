product_affinity: join small orders directly

Symptom: finding products bought together shuffled over three times as many bytes as it read.
Evidence: on 0.08 GB, purchases were counted per order, joined with the few orders too large for one task, and then dealt to tasks once more for each side of the pairs (41 MB each), though no order was too large.
Fix: the job already counts the orders; it now also takes the longest order from that pass, and pair_up joins by order alone if this one fits a task. With a larger order anywhere, pairs are dealt to several tasks as before, at the former cost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 577 s, shuffle 2.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.44 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 554 -> 688 MB; at 6 GB of input CPU 3353 -> 2466 s, shuffle 16.94 -> 8.12 GB, spill 1.17 -> 0.07 GB, read 3.99 -> 2.66 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 789 -> 531 s, shuffle 2.66 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 755 -> 688 MB.

@@ -42,12 +42,16 @@ def presence_counts(parent: DataFrame, child: DataFrame, key: str, child_id: str
                          F.coalesce(F.col("_q_cnt"), F.lit(0)).cast("long").alias(count_col))
 
 
-def pair_up(a: DataFrame, b: DataFrame, key: str, *, slice_rows: int = 1000) -> DataFrame:
+def pair_up(a: DataFrame, b: DataFrame, key: str, *, slice_rows: int = 1000, most_rows: int | None = None) -> DataFrame:
     """Inner join of ``a`` and ``b`` by ``key`` for keys with many rows on both sides.
 
     The rows of ``a`` of a key with more than ``slice_rows`` are dealt to several slices, and
     each slice meets the key's rows of ``b``, so the pairs of one key are made by many tasks.
+    Where it is known that no key of ``a`` has more than ``most_rows``, and this fits one slice,
+    they are joined without counting and dealing.
     """
+    if most_rows is not None and most_rows <= slice_rows:
+        return a.join(b, key)
     n = F.count(F.lit(1))
     large = a.groupBy(key).agg(F.ceil(n / slice_rows).alias("_q_slices")).filter("_q_slices > 1")
     slices = F.coalesce("_q_slices", F.lit(1))

@@ -106,15 +106,17 @@ def product_affinity(spark: SparkSession, base_dir: str, min_orders: int = 10) -
     """Pairs of products that are together in at least ``min_orders`` orders, and how much
     more often than chance (``lift``).  Products in fewer orders are left out before
     orders are joined with themselves."""
-    bought = (read_table(spark, base_dir, "order_lines").filter("sku is not null")
-              .select("order_id", "sku").distinct())
-    n = bought.select("order_id").distinct().count()
+    lines = read_table(spark, base_dir, "order_lines").filter("sku is not null").select("order_id", "sku")
+    bought = lines.distinct()
+    orders = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    n, most_lines = orders.agg(F.count(F.lit(1)), F.max("n_lines")).first()
     frequent = bought.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
     kept = bought.join(frequent, "sku")
     a = kept.select("order_id", F.col("sku").alias("sku_a"), F.col("n").alias("n_a"))
     b = kept.select("order_id", F.col("sku").alias("sku_b"), F.col("n").alias("n_b"))
-    pairs = (pair_up(a, b, "order_id").filter("sku_a < sku_b").groupBy("sku_a", "sku_b", "n_a", "n_b")
-             .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= min_orders))
+    pairs = (pair_up(a, b, "order_id", most_rows=most_lines).filter("sku_a < sku_b")
+             .groupBy("sku_a", "sku_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_both"))
+             .filter(F.col("n_both") >= min_orders))
     lift = F.col("n_both").cast("double") * n / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("sku_a", "sku_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 

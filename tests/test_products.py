@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import random
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from quarry.operators.joins import pair_up
-from quarry.plans import products
+from quarry.plans import customers, products
 
 LINES = "line_id long, order_id long, line_no int, sku string, qty int"
 HEADERS = "order_id long, account_id long, order_ts timestamp_ntz"
@@ -33,6 +34,29 @@ def test_pairs_of_a_large_key(spark):
         (k, x, y) for k, x in a for j, y in b if k == j and k)
 
 
+def _affinity(lines, min_orders):
+    orders = defaultdict(set)
+    for _, order, _, sku, _ in lines:
+        if sku is not None:
+            orders[order].add(sku)
+    n = Counter(sku for skus in orders.values() for sku in skus)
+    both = Counter(p for order, skus in orders.items() if order is not None for p in combinations(sorted(skus), 2))
+    return {(a, b, k, n[a], n[b], k * len(orders) / (n[a] * n[b])) for (a, b), k in both.items() if k >= min_orders}
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_product_affinity_joins_small_orders_directly(spark, large):
+    rng = random.Random(3)
+    lines = [(k, rng.choice([None, *range(40)]), 1, rng.choice([None, "", *"abcdeé"]), 1) for k in range(300)]
+    lines += lines[:50] + [(400, 50, 1, "a", 1)]
+    if large:
+        lines += [(1000 + k, 60, k, f"{k % 600}", 1) for k in range(1100)] + [(3000 + k, 60, k, c, 1) for k, c in enumerate("abc")]
+    found = customers.product_affinity(spark, _folder(spark, lines, []), min_orders=3)
+    # only orders too large for one task are counted and dealt to several
+    assert ("_q_slice" in found._jdf.queryExecution().executedPlan().toString()) == large
+    assert set(map(tuple, found.collect())) == _affinity(lines, 3)
+
+
 def test_product_rank_equals_dense_solution(spark):
     rng, day = random.Random(5), dt.datetime(2024, 1, 1)
     headers = [(o, rng.choice([1, 1, 1, 2, 3, None]), day + dt.timedelta(days=rng.randint(0, 20))) for o in range(80)]
