product_affinity: remove repeated purchases in one shuffle

Symptom: the distinct purchases were read, grouped and shuffled twice, once to count products and once to pair them.
Evidence: Spark leaves lines without an order id out of the pairs but not out of the counts, so the two inputs differed and each had its own 40 MB shuffle on 0.08 GB.
Fix: handle lines without an order id apart, still as one order; the counts then reuse the shuffle of the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 577 s, shuffle 2.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.44 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 554 -> 688 MB; at 6 GB of input CPU 3353 -> 2466 s, shuffle 16.94 -> 8.12 GB, spill 1.17 -> 0.07 GB, read 3.99 -> 2.66 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 789 -> 531 s, shuffle 2.66 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 755 -> 688 MB.

@@ -107,10 +107,14 @@ def product_affinity(spark: SparkSession, base_dir: str, min_orders: int = 10) -
     more often than chance (``lift``).  Products in fewer orders are left out before
     orders are joined with themselves."""
     lines = read_table(spark, base_dir, "order_lines").filter("sku is not null").select("order_id", "sku")
-    bought = lines.distinct()
+    # Apart from lines without an order id, which count as one order, so that the counts and
+    # the pairs read the same rows and share their shuffle.
+    bought = lines.filter("order_id is not null").distinct()
+    no_order = lines.filter("order_id is null").distinct()
     orders = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"))
     n, most_lines = orders.agg(F.count(F.lit(1)), F.max("n_lines")).first()
-    frequent = bought.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders)
+    frequent = (bought.union(no_order).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= min_orders))
     kept = bought.join(frequent, "sku")
     a = kept.select("order_id", F.col("sku").alias("sku_a"), F.col("n").alias("n_a"))
     b = kept.select("order_id", F.col("sku").alias("sku_b"), F.col("n").alias("n_b"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -57,6 +58,15 @@ def test_product_affinity_joins_small_orders_directly(spark, large):
     assert set(map(tuple, found.collect())) == _affinity(lines, 3)
 
 
+def test_product_affinity_shuffles_purchases_once(spark):
+    lines = [(k, k // 4, 1, "abcdefg"[k % 7], 1) for k in range(200)]
+    found = customers.product_affinity(spark, _folder(spark, lines, []), min_orders=3)
+    assert set(map(tuple, found.collect())) == _affinity(lines, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # the counts of products use the shuffle again that removes repeated purchases for the pairs
+    assert len(re.findall(r"[+:]- Exchange hashpartitioning\(order_id#\d+L, sku#\d+,", plan)) == 1
+
+
 def test_product_rank_equals_dense_solution(spark):
     rng, day = random.Random(5), dt.datetime(2024, 1, 1)
     headers = [(o, rng.choice([1, 1, 1, 2, 3, None]), day + dt.timedelta(days=rng.randint(0, 20))) for o in range(80)]
